@@ -79,13 +79,16 @@ def bfs_levels(seeds: DataFrame, edges: DataFrame, forward: bool, max_rounds: in
     ``seeds(id, seed)`` start at 0 hops.  With ``forward`` a hop goes from ``src`` to
     ``dst``; otherwise it goes backwards, which gives the hops *to* each seed.  Returns
     ``(id, seed, hops)`` for every reached pair.  Parallel edges and self-loops never
-    change a distance, so the hop table is the distinct non-loop pairs.
+    change a distance, so the hop table is the distinct non-loop pairs.  Each round is
+    one join against the newest level, an anti-join against everything reached, and one
+    checkpoint; the stop test reads that checkpoint.
     """
     frm, to = ("src", "dst") if forward else ("dst", "src")
-    hop = cut(edges.where(F.col("src") != F.col("dst")).select(F.col(frm).alias("_from"), F.col(to).alias("_to")).distinct())
+    hop = cut(edges.where(F.col("src") != F.col("dst"))
+              .select(F.col(frm).alias("_from"), F.col(to).alias("_to")).distinct())
     visited = cut(seeds.select("id", "seed").distinct().withColumn("hops", F.lit(0)))
-    frontier = visited.select("id", "seed")
     for level in range(1, max_rounds + 1):
+        frontier = visited.where(F.col("hops") == F.lit(level - 1))
         if is_empty(frontier):
             return visited
         reached = (
@@ -93,8 +96,7 @@ def bfs_levels(seeds: DataFrame, edges: DataFrame, forward: bool, max_rounds: in
             .select(F.col("_to").alias("id"), "seed").distinct()
             .join(visited.select("id", "seed"), ["id", "seed"], "left_anti")
         )
-        frontier = cut(reached)
-        visited = cut(visited.unionByName(frontier.withColumn("hops", F.lit(level))))
+        visited = cut(visited.unionByName(reached.withColumn("hops", F.lit(level))))
     raise NoConvergence(f"breadth-first search did not finish in {max_rounds} rounds")
 
 
@@ -128,25 +130,39 @@ def pagerank(vertices: DataFrame, edges: DataFrame, reset: float = 0.17, tol: fl
     counted); a vertex's new delta is ``(1 - reset)`` times what it received and is
     added to its rank.  The loop stops when no vertex sends.  Vertices without
     out-edges keep their rank.
+
+    A round is one join of the senders with the collapsed edge table and one
+    aggregation that merges the messages into the state (no second join), followed by a
+    checkpoint; only a stop flag and, at the end, the rank total reach the driver.
     """
     weights = cut(edge_weights(edges).select("src", "dst", "share"))
-    state = cut(vertices.select("id").distinct().select(
-        "id", F.lit(float(reset)).alias("rank"), F.lit(float(reset)).alias("delta")))
+    senders_ids = weights.select(F.col("src").alias("id")).distinct().withColumn("has_out", F.lit(True))
+    state = cut(
+        vertices.select("id").distinct().join(senders_ids, "id", "left").select(
+            "id",
+            F.lit(float(reset)).alias("rank"),
+            F.lit(float(reset)).alias("delta"),
+            F.coalesce(F.col("has_out"), F.lit(False)).alias("has_out"),
+        )
+    )
     damping = 1.0 - float(reset)
+    sending = (F.col("delta") > F.lit(float(tol))) & F.col("has_out")
     for _ in range(max_rounds):
-        senders = state.where(F.col("delta") > F.lit(float(tol))).select(F.col("id").alias("src"), "delta")
-        if is_empty(senders.join(weights.select("src").distinct(), "src", "left_semi")):
+        if is_empty(state.where(sending)):
             total = state.agg(F.sum("rank")).first()[0]
             count = state.count()
             scale = count / total if total else 0.0
             return state.select("id", (F.col("rank") * F.lit(scale)).alias("pagerank"))
-        received = (
-            senders.join(weights, "src")
-            .groupBy("dst").agg(F.sum(F.col("delta") * F.col("share")).alias("received"))
-        )
-        new_delta = F.lit(damping) * F.coalesce(F.col("received"), F.lit(0.0))
-        state = cut(
-            state.join(received, state["id"] == received["dst"], "left")
-            .select("id", (F.col("rank") + new_delta).alias("rank"), new_delta.alias("delta"))
+        messages = (
+            state.where(sending).select(F.col("id").alias("src"), "delta")
+            .join(weights, "src")
+            .select(F.col("dst").alias("id"), F.lit(None).cast("double").alias("rank"),
+                    F.lit(None).cast("boolean").alias("has_out"),
+                    (F.col("delta") * F.col("share")).alias("received"))
         )
+        carried = state.select("id", "rank", "has_out", F.lit(0.0).alias("received"))
+        merged = carried.unionByName(messages).groupBy("id").agg(
+            F.max("rank").alias("rank"), F.max("has_out").alias("has_out"), F.sum("received").alias("received"))
+        new_delta = F.lit(damping) * F.col("received")
+        state = cut(merged.select("id", (F.col("rank") + new_delta).alias("rank"), new_delta.alias("delta"), "has_out"))
     raise NoConvergence(f"PageRank did not converge in {max_rounds} rounds")

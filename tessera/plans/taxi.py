@@ -205,3 +205,137 @@ def monthly_payment_totals(trips: DataFrame, year: int = 2023, pickup: str = YEL
             exact_dollar_sum("total_amount").alias("total_amount"),
         )
     )
+
+
+# DuckDB SQL stating the same results over tables registered under their own names.
+
+TRIPS_WITH_ZONES_SQL = """
+SELECT t.* EXCLUDE (PULocationID, DOLocationID),
+       pz.Borough AS pickup_borough, pz.Zone AS pickup_zone, pz.service_zone AS pickup_service_zone,
+       dz.Borough AS dropoff_borough, dz.Zone AS dropoff_zone, dz.service_zone AS dropoff_service_zone
+FROM yellow_trips t
+JOIN taxi_zones pz ON t.PULocationID = pz.LocationID
+JOIN taxi_zones dz ON t.DOLocationID = dz.LocationID
+"""
+
+TRIPS_WITH_ROUTE_SQL = f"""
+SELECT *, concat_ws(' to ', pickup_borough, dropoff_borough) AS route,
+       CAST(month(tpep_pickup_datetime) AS INTEGER) AS month
+FROM ({TRIPS_WITH_ZONES_SQL})
+"""
+
+ROUTE_MONTH_TIPS_SQL = f"""
+SELECT month, route, count(*) AS trip_count,
+       CAST(sum(CAST(tip_amount AS DECIMAL(12,2))) AS DECIMAL(22,2)) AS total_tip_amount,
+       CAST(CAST(sum(CAST(tip_amount AS DECIMAL(12,2))) AS DECIMAL(22,2)) AS DOUBLE) / count(*) AS average_tip_per_trip
+FROM ({TRIPS_WITH_ROUTE_SQL})
+GROUP BY month, route
+"""
+
+ZERO_TIP_ROUTES_SQL = f"SELECT * FROM ({ROUTE_MONTH_TIPS_SQL}) WHERE average_tip_per_trip = 0"
+
+TOP_TIP_ROUTES_SQL = f"""
+SELECT * FROM ({ROUTE_MONTH_TIPS_SQL})
+ORDER BY average_tip_per_trip DESC NULLS LAST, month, route LIMIT 10
+"""
+
+YELLOW_TRIP_COUNT_SQL = "SELECT count(*) AS n_rows FROM yellow_trips"
+
+GREEN_TRIP_COUNT_SQL = "SELECT count(*) AS n_rows FROM green_trips"
+
+SHORT_EXPENSIVE_TRIPS_DAILY_SQL = """
+SELECT CAST(tpep_pickup_datetime AS DATE) AS pickup_date, count(*) AS trip_count
+FROM yellow_trips
+WHERE fare_amount > 50 AND trip_distance < 1
+  AND tpep_pickup_datetime >= TIMESTAMP '2023-02-01 00:00:00'
+  AND tpep_pickup_datetime < TIMESTAMP '2023-02-07 00:00:00'
+GROUP BY 1
+"""
+
+TRIP_QUARANTINE_SQL = """
+SELECT * FROM (
+  SELECT t.*,
+         CASE WHEN pz.LocationID IS NULL THEN 'unknown_pickup_zone'
+              WHEN dz.LocationID IS NULL THEN 'unknown_dropoff_zone'
+              WHEN t.tpep_pickup_datetime IS NULL
+                   OR t.tpep_pickup_datetime < TIMESTAMP '2023-01-01 00:00:00'
+                   OR t.tpep_pickup_datetime >= TIMESTAMP '2024-01-01 00:00:00' THEN 'pickup_out_of_range'
+              WHEN t.tpep_dropoff_datetime IS NULL
+                   OR t.tpep_dropoff_datetime < t.tpep_pickup_datetime THEN 'dropoff_before_pickup'
+         END AS reason
+  FROM yellow_trips t
+  LEFT JOIN taxi_zones pz ON t.PULocationID = pz.LocationID
+  LEFT JOIN taxi_zones dz ON t.DOLocationID = dz.LocationID
+) WHERE reason IS NOT NULL
+"""
+
+GREEN_TRIPS_WITH_ZONES_SQL = """
+SELECT t.* EXCLUDE (PULocationID, DOLocationID),
+       pz.Borough AS pickup_borough, pz.Zone AS pickup_zone, pz.service_zone AS pickup_service_zone,
+       dz.Borough AS dropoff_borough, dz.Zone AS dropoff_zone, dz.service_zone AS dropoff_service_zone
+FROM green_trips t
+JOIN taxi_zones pz ON t.PULocationID = pz.LocationID
+JOIN taxi_zones dz ON t.DOLocationID = dz.LocationID
+"""
+
+GREEN_ROUTE_MONTH_TIPS_SQL = f"""
+SELECT CAST(month(lpep_pickup_datetime) AS INTEGER) AS month,
+       concat_ws(' to ', pickup_borough, dropoff_borough) AS route, count(*) AS trip_count,
+       CAST(sum(CAST(tip_amount AS DECIMAL(12,2))) AS DECIMAL(22,2)) AS total_tip_amount,
+       CAST(CAST(sum(CAST(tip_amount AS DECIMAL(12,2))) AS DECIMAL(22,2)) AS DOUBLE) / count(*) AS average_tip_per_trip
+FROM ({GREEN_TRIPS_WITH_ZONES_SQL})
+GROUP BY 1, 2
+"""
+
+DAILY_TRIP_COUNTS_SQL = """
+SELECT CAST(tpep_pickup_datetime AS DATE) AS pickup_date, count(*) AS trip_count,
+       CAST(sum(CAST(fare_amount AS DECIMAL(12,2))) AS DECIMAL(22,2)) AS total_fare,
+       CAST(sum(CAST(tip_amount AS DECIMAL(12,2))) AS DECIMAL(22,2)) AS total_tip
+FROM yellow_trips GROUP BY 1
+"""
+
+ZONE_PICKUP_COUNTS_SQL = """
+SELECT c.location_id, z.Borough AS borough, z.Zone AS zone, z.service_zone AS service_zone, c.trip_count
+FROM (SELECT PULocationID AS location_id, count(*) AS trip_count FROM yellow_trips
+      WHERE PULocationID IS NOT NULL GROUP BY 1) c
+LEFT JOIN taxi_zones z ON c.location_id = z.LocationID
+"""
+
+TOP_PICKUP_ZONES_SQL = f"""
+SELECT * FROM ({ZONE_PICKUP_COUNTS_SQL})
+WHERE location_id IN (SELECT LocationID FROM taxi_zones)
+ORDER BY trip_count DESC, location_id LIMIT 10
+"""
+
+BOROUGH_FLOW_MATRIX_SQL = """
+SELECT CAST(month(t.tpep_pickup_datetime) AS INTEGER) AS month, pz.Borough AS pickup_borough,
+       dz.Borough AS dropoff_borough, 'yellow' AS color, count(*) AS trip_count
+FROM yellow_trips t JOIN taxi_zones pz ON t.PULocationID = pz.LocationID
+JOIN taxi_zones dz ON t.DOLocationID = dz.LocationID GROUP BY 1, 2, 3
+UNION ALL
+SELECT CAST(month(t.lpep_pickup_datetime) AS INTEGER), pz.Borough, dz.Borough, 'green', count(*)
+FROM green_trips t JOIN taxi_zones pz ON t.PULocationID = pz.LocationID
+JOIN taxi_zones dz ON t.DOLocationID = dz.LocationID GROUP BY 1, 2, 3
+"""
+
+DUPLICATE_TRIP_ROWS_SQL = """
+SELECT tpep_pickup_datetime, tpep_dropoff_datetime, PULocationID, DOLocationID, fare_amount, total_amount, copies
+FROM (SELECT *, count(*) AS copies FROM yellow_trips GROUP BY ALL HAVING count(*) > 1)
+"""
+
+MONTHLY_PAYMENT_TOTALS_SQL = """
+SELECT CAST(month(tpep_pickup_datetime) AS INTEGER) AS month, payment_type, count(*) AS trip_count,
+       CAST(sum(CAST(fare_amount AS DECIMAL(12,2))) AS DECIMAL(22,2)) AS total_fare,
+       CAST(sum(CAST(tip_amount AS DECIMAL(12,2))) AS DECIMAL(22,2)) AS total_tip,
+       CAST(sum(CAST(total_amount AS DECIMAL(12,2))) AS DECIMAL(22,2)) AS total_amount
+FROM yellow_trips
+WHERE tpep_pickup_datetime >= TIMESTAMP '2023-01-01 00:00:00' AND tpep_pickup_datetime < TIMESTAMP '2024-01-01 00:00:00'
+GROUP BY 1, 2
+"""
+
+CSV_ROUNDTRIP_SQL = "SELECT * FROM yellow_trips"
+
+ZONE_LOOKUP_SQL = """
+SELECT LocationID AS location_id, Borough AS borough, Zone AS zone, service_zone
+FROM taxi_zones WHERE LocationID IS NOT NULL
+"""

@@ -23,6 +23,15 @@ def table_path(root: str, name: str) -> str:
     return f"{root.rstrip('/')}/{name}.parquet"
 
 
+def table_pattern(root: str, name: str) -> str:
+    """A glob that matches exactly table ``name`` (a file or a folder) under ``root``.
+
+    File stream sources need a folder or a glob, not a single file path; a one-letter
+    character class turns the table path into a glob without widening what it matches.
+    """
+    return f"{root.rstrip('/')}/[{name[0]}]{name[1:]}.parquet"
+
+
 def conform(df: DataFrame, schema: T.StructType) -> DataFrame:
     """Select the declared columns by name, casting with ``try_cast`` where types differ.
 

@@ -1,0 +1,68 @@
+"""Compare a Spark DataFrame with DuckDB SQL over the same Parquet tables."""
+
+from __future__ import annotations
+
+import datetime as dt
+import decimal
+import math
+import os
+
+import duckdb
+
+TABLE_NAMES = ("taxi_zones", "yellow_trips", "green_trips", "eth_blocks", "eth_transactions", "log_lines")
+
+
+def data_dir(name: str) -> str:
+    """Folder of one test data set (``sf0.01``, ``odd`` ...) under ``TEST_DATA_DIR``."""
+    return os.path.join(os.environ["TEST_DATA_DIR"], name)
+
+
+def duckdb_rows(tables_dir: str, sql: str) -> tuple[list[str], list[tuple]]:
+    con = duckdb.connect()
+    con.execute("SET TimeZone = 'UTC'")
+    for name in TABLE_NAMES:
+        con.execute(f"CREATE VIEW {name} AS SELECT * FROM read_parquet('{tables_dir}/{name}.parquet')")
+    cur = con.execute(sql)
+    cols = [d[0] for d in cur.description]
+    return cols, cur.fetchall()
+
+
+def _norm(v):
+    if isinstance(v, float):
+        if math.isnan(v):
+            return "nan"
+        return float(f"{v:.12g}")
+    if isinstance(v, dt.datetime):
+        if v.tzinfo is not None:
+            v = v.astimezone(dt.timezone.utc).replace(tzinfo=None)
+        return v
+    if isinstance(v, decimal.Decimal):
+        return v
+    return v
+
+
+def _key(row):
+    return tuple((x is None, str(type(x)), x if x is not None else 0) for x in row)
+
+
+def normalized(rows) -> list[tuple]:
+    return sorted((tuple(_norm(v) for v in r) for r in rows), key=_key)
+
+
+def spark_rows(df) -> tuple[list[str], list[tuple]]:
+    return df.columns, [tuple(r) for r in df.collect()]
+
+
+def assert_same(df, tables_dir: str, sql: str, ordered: bool = False) -> None:
+    """Same column names and the same multiset of rows (rows in the same order if ``ordered``)."""
+    s_cols, s_rows = spark_rows(df)
+    d_cols, d_rows = duckdb_rows(tables_dir, sql)
+    assert s_cols == d_cols, (s_cols, d_cols)
+    if ordered:
+        a = [tuple(_norm(v) for v in r) for r in s_rows]
+        b = [tuple(_norm(v) for v in r) for r in d_rows]
+    else:
+        a, b = normalized(s_rows), normalized(d_rows)
+    assert len(a) == len(b), (len(a), len(b))
+    diffs = [(x, y) for x, y in zip(a, b) if x != y]
+    assert not diffs, diffs[:5]
