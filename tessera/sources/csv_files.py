@@ -1,8 +1,9 @@
-"""Headered CSV files: typed reads with a header check, and writes into run-stamped folders.
+r"""Headered CSV files: typed reads with a header check, and writes into run-stamped folders.
 
-The options below make a write followed by a read an exact round trip: NULL and the
-empty string stay distinct, quotes are doubled as in RFC 4180, and timestamps keep
-their microseconds.
+The options below make a write followed by a read an exact round trip: NULL is written
+as ``\N`` and the empty string as a quoted empty field, so the two stay distinct (a text
+value that is exactly ``\N`` reads back as NULL); quotes are doubled as in RFC 4180;
+timestamps keep their microseconds.
 """
 
 from __future__ import annotations
@@ -14,8 +15,7 @@ CSV_OPTIONS = {
     "header": "true",
     "quote": '"',
     "escape": '"',
-    "nullValue": "",
-    "emptyValue": '""',
+    "nullValue": "\\N",
     "timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX",
     "timestampNTZFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSS",
     "dateFormat": "yyyy-MM-dd",
