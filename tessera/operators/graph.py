@@ -17,6 +17,10 @@ from tessera.operators.joins import sized_for_broadcast
 from tessera.operators.lineage import cut, is_empty
 
 MAX_ROUNDS = 10_000
+# Rounds planned lazily between two checkpoints.  Extra rounds after convergence change
+# nothing (an empty frontier reaches nothing; no sender means no change), so the stop
+# test only needs to run at checkpoints.
+ROUNDS_PER_CHECKPOINT = 4
 
 
 class NoConvergence(RuntimeError):
@@ -80,23 +84,27 @@ def bfs_levels(seeds: DataFrame, edges: DataFrame, forward: bool, max_rounds: in
     ``dst``; otherwise it goes backwards, which gives the hops *to* each seed.  Returns
     ``(id, seed, hops)`` for every reached pair.  Parallel edges and self-loops never
     change a distance, so the hop table is the distinct non-loop pairs.  Each round is
-    one join against the newest level, an anti-join against everything reached, and one
-    checkpoint; the stop test reads that checkpoint.
+    one join against the newest level and an anti-join against everything reached;
+    state is checkpointed every few rounds and the stop test reads the checkpoint.
     """
     frm, to = ("src", "dst") if forward else ("dst", "src")
     hop = cut(edges.where(F.col("src") != F.col("dst"))
               .select(F.col(frm).alias("_from"), F.col(to).alias("_to")).distinct())
     visited = cut(seeds.select("id", "seed").distinct().withColumn("hops", F.lit(0)))
-    for level in range(1, max_rounds + 1):
-        frontier = visited.where(F.col("hops") == F.lit(level - 1))
-        if is_empty(frontier):
+    level = 0
+    while level < max_rounds:
+        if is_empty(visited.where(F.col("hops") == F.lit(level))):
             return visited
-        reached = (
-            frontier.join(hop, frontier["id"] == hop["_from"])
-            .select(F.col("_to").alias("id"), "seed").distinct()
-            .join(visited.select("id", "seed"), ["id", "seed"], "left_anti")
-        )
-        visited = cut(visited.unionByName(reached.withColumn("hops", F.lit(level))))
+        for _ in range(ROUNDS_PER_CHECKPOINT):
+            level += 1
+            frontier = visited.where(F.col("hops") == F.lit(level - 1))
+            reached = (
+                frontier.join(hop, frontier["id"] == hop["_from"])
+                .select(F.col("_to").alias("id"), "seed").distinct()
+                .join(visited.select("id", "seed"), ["id", "seed"], "left_anti")
+            )
+            visited = visited.unionByName(reached.withColumn("hops", F.lit(level)))
+        visited = cut(visited)
     raise NoConvergence(f"breadth-first search did not finish in {max_rounds} rounds")
 
 
@@ -132,8 +140,9 @@ def pagerank(vertices: DataFrame, edges: DataFrame, reset: float = 0.17, tol: fl
     out-edges keep their rank.
 
     A round is one join of the senders with the collapsed edge table and one
-    aggregation that merges the messages into the state (no second join), followed by a
-    checkpoint; only a stop flag and, at the end, the rank total reach the driver.
+    aggregation that merges the messages into the state (no second join).  The state is
+    checkpointed every few rounds; only a stop flag and, at the end, the rank total
+    reach the driver.
     """
     weights = cut(edge_weights(edges).select("src", "dst", "share"))
     senders_ids = weights.select(F.col("src").alias("id")).distinct().withColumn("has_out", F.lit(True))
@@ -147,22 +156,26 @@ def pagerank(vertices: DataFrame, edges: DataFrame, reset: float = 0.17, tol: fl
     )
     damping = 1.0 - float(reset)
     sending = (F.col("delta") > F.lit(float(tol))) & F.col("has_out")
-    for _ in range(max_rounds):
+    rounds = 0
+    while rounds < max_rounds:
         if is_empty(state.where(sending)):
             total = state.agg(F.sum("rank")).first()[0]
             count = state.count()
             scale = count / total if total else 0.0
             return state.select("id", (F.col("rank") * F.lit(scale)).alias("pagerank"))
-        messages = (
-            state.where(sending).select(F.col("id").alias("src"), "delta")
-            .join(weights, "src")
-            .select(F.col("dst").alias("id"), F.lit(None).cast("double").alias("rank"),
-                    F.lit(None).cast("boolean").alias("has_out"),
-                    (F.col("delta") * F.col("share")).alias("received"))
-        )
-        carried = state.select("id", "rank", "has_out", F.lit(0.0).alias("received"))
-        merged = carried.unionByName(messages).groupBy("id").agg(
-            F.max("rank").alias("rank"), F.max("has_out").alias("has_out"), F.sum("received").alias("received"))
-        new_delta = F.lit(damping) * F.col("received")
-        state = cut(merged.select("id", (F.col("rank") + new_delta).alias("rank"), new_delta.alias("delta"), "has_out"))
+        for _ in range(ROUNDS_PER_CHECKPOINT):
+            rounds += 1
+            messages = (
+                state.where(sending).select(F.col("id").alias("src"), "delta")
+                .join(weights, "src")
+                .select(F.col("dst").alias("id"), F.lit(None).cast("double").alias("rank"),
+                        F.lit(None).cast("boolean").alias("has_out"),
+                        (F.col("delta") * F.col("share")).alias("received"))
+            )
+            carried = state.select("id", "rank", "has_out", F.lit(0.0).alias("received"))
+            merged = carried.unionByName(messages).groupBy("id").agg(
+                F.max("rank").alias("rank"), F.max("has_out").alias("has_out"), F.sum("received").alias("received"))
+            new_delta = F.lit(damping) * F.col("received")
+            state = merged.select("id", (F.col("rank") + new_delta).alias("rank"), new_delta.alias("delta"), "has_out")
+        state = cut(state)
     raise NoConvergence(f"PageRank did not converge in {max_rounds} rounds")
