@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from concurrent.futures import ThreadPoolExecutor
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -85,7 +87,9 @@ def zone_graph_analysis(spark: SparkSession, root: str, out: str | None = None)
 
     Builds the graph once (edges checkpointed, so the trip scan and the two vertex
     semi-joins run once), writes the green trip count, the same-area trip count and the
-    top 5 ranks, and returns ``id, shortest_distance, pagerank`` for every vertex.
+    top 5 ranks, and returns ``id, shortest_distance, pagerank`` for every vertex.  The
+    hop search and PageRank are independent loops of small jobs, so they are submitted
+    from two threads and share the cluster.
     """
     out = out or run_folder(spark, "zone_graph_analysis")
     trips = load(spark, root, "green_trips")
@@ -94,10 +98,17 @@ def zone_graph_analysis(spark: SparkSession, root: str, out: str | None = None)
 
     taxi.row_count(trips).write.parquet(f"{out}/green_trip_count")
     taxi.row_count(zone_graph.same_area_trips(e, verts)).write.parquet(f"{out}/same_area_trip_count")
-    hops = zone_graph.hops_to_landmarks(verts, e, [zone_graph.LANDMARK]).select(
-        "id", F.col("distance").alias("shortest_distance"))
-    hops.write.parquet(f"{out}/hops_to_landmark")
-    zone_graph.zone_pagerank(verts, e).write.parquet(f"{out}/pagerank")
+
+    def hops() -> None:
+        zone_graph.hops_to_landmarks(verts, e, [zone_graph.LANDMARK]).select(
+            "id", F.col("distance").alias("shortest_distance")).write.parquet(f"{out}/hops_to_landmark")
+
+    def ranks() -> None:
+        zone_graph.zone_pagerank(verts, e).write.parquet(f"{out}/pagerank")
+
+    with ThreadPoolExecutor(max_workers=2) as pool:
+        for done in [pool.submit(hops), pool.submit(ranks)]:
+            done.result()
     ranks = spark.read.parquet(f"{out}/pagerank")
     zone_graph.top_pagerank(ranks).coalesce(1).write.parquet(f"{out}/top_pagerank")
     return spark.read.parquet(f"{out}/hops_to_landmark").join(ranks, "id", "left").select(

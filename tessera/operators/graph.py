@@ -77,34 +77,72 @@ def degrees(edges: DataFrame, vertices: DataFrame) -> DataFrame:
     )
 
 
-def bfs_levels(seeds: DataFrame, edges: DataFrame, forward: bool, max_rounds: int = MAX_ROUNDS) -> DataFrame:
-    """Fewest hops from each seed, level by level.
-
-    ``seeds(id, seed)`` start at 0 hops.  With ``forward`` a hop goes from ``src`` to
-    ``dst``; otherwise it goes backwards, which gives the hops *to* each seed.  Returns
-    ``(id, seed, hops)`` for every reached pair.  Parallel edges and self-loops never
-    change a distance, so the hop table is the distinct non-loop pairs.  Each round is
-    one join against the newest level and an anti-join against everything reached;
-    state is checkpointed every few rounds and the stop test reads the checkpoint.
+def _with_first_edge(table: DataFrame, key: str, other: str) -> DataFrame:
+    """Mark exactly one row per ``key`` (the one with the smallest ``other``) as ``_first``.
+
+    A round joins every vertex to its out-edges and must emit the vertex's own state once,
+    not once per edge; the mark says which joined row carries it.
+    """
+    firsts = table.groupBy(key).agg(F.min(other).alias("_min"))
+    return (
+        table.join(firsts, key)
+        .withColumn("_first", F.col(other) == F.col("_min"))
+        .drop("_min")
+    )
+
+
+def _propagate(state: DataFrame, table: DataFrame, on, carry: list, message: list, key: str) -> DataFrame:
+    """One round's rows: every state row once (``carry``) plus one ``message`` per matched edge.
+
+    ``state`` is left-joined to the edge ``table`` on ``on``; rows without a match and the
+    first matched edge of each vertex emit ``carry``, matched edges emit ``message``.
+    Both are structs with the same fields; the result has one row per emitted struct.
+    """
+    joined = state.join(table, on, "left")
+    matched = F.col("_first").isNotNull()
+    rows = F.array(
+        F.when(~matched | F.col("_first"), F.struct(*carry)),
+        F.when(matched, F.struct(*message)),
+    )
+    return joined.select(F.explode(rows).alias("_row")).where(F.col("_row").isNotNull()).select("_row.*")
+
+
+def bfs_levels(seeds: Sequence[int], vertices: DataFrame, edges: DataFrame, forward: bool,
+               max_rounds: int = MAX_ROUNDS) -> DataFrame:
+    """Fewest hops from each seed to every vertex, or from every vertex to each seed.
+
+    ``seeds`` is a short list of vertex ids (a seed that is no vertex reaches nothing).  With ``forward`` a hop goes from ``src`` to ``dst``;
+    otherwise it goes backwards, which gives the hops *to* each seed.  The state holds one
+    row per (vertex, seed) with ``hops`` NULL until reached; it is also the result.  A round joins the vertices
+    reached in the previous round to their hop edges and keeps the minimum per (vertex,
+    seed): one shuffle, and the state is read once.  Parallel edges and self-loops never
+    change a distance, so the hop table is the distinct non-loop pairs (bounded by the
+    vertex count squared; broadcast only when its row count is proven small).
     """
     frm, to = ("src", "dst") if forward else ("dst", "src")
-    hop = cut(edges.where(F.col("src") != F.col("dst"))
-              .select(F.col(frm).alias("_from"), F.col(to).alias("_to")).distinct())
-    visited = cut(seeds.select("id", "seed").distinct().withColumn("hops", F.lit(0)))
+    pairs = edges.where(F.col("src") != F.col("dst")).select(
+        F.col(frm).alias("_from"), F.col(to).alias("_to")).distinct()
+    hop = sized_for_broadcast(cut(_with_first_edge(pairs, "_from", "_to")))
+    seed_list = F.array(*[F.lit(int(s)) for s in dict.fromkeys(seeds)])
+    state = cut(
+        vertices.select(F.col("id").cast("int").alias("id")).distinct()
+        .select("id", F.explode(seed_list).alias("seed"))
+        .select("id", "seed", F.when(F.col("id") == F.col("seed"), F.lit(0)).alias("hops"))
+    )
     level = 0
     while level < max_rounds:
-        if is_empty(visited.where(F.col("hops") == F.lit(level))):
-            return visited
+        if is_empty(state.where(F.col("hops") == F.lit(level))):
+            return state
         for _ in range(ROUNDS_PER_CHECKPOINT):
+            on = (F.col("id") == F.col("_from")) & (F.col("hops") == F.lit(level))
+            rows = _propagate(
+                state, hop, on,
+                carry=[F.col("id").alias("id"), F.col("seed").alias("seed"), F.col("hops").alias("hops")],
+                message=[F.col("_to").alias("id"), F.col("seed").alias("seed"), F.lit(level + 1).alias("hops")],
+                key="id")
+            state = rows.groupBy("id", "seed").agg(F.min("hops").alias("hops"))
             level += 1
-            frontier = visited.where(F.col("hops") == F.lit(level - 1))
-            reached = (
-                frontier.join(hop, frontier["id"] == hop["_from"])
-                .select(F.col("_to").alias("id"), "seed").distinct()
-                .join(visited.select("id", "seed"), ["id", "seed"], "left_anti")
-            )
-            visited = visited.unionByName(reached.withColumn("hops", F.lit(level)))
-        visited = cut(visited)
+        state = cut(state)
     raise NoConvergence(f"breadth-first search did not finish in {max_rounds} rounds")
 
 
@@ -113,19 +151,14 @@ def hops_to(vertices: DataFrame, edges: DataFrame, landmarks: Sequence[int]) ->
 
     A landmark that is not a vertex reaches nothing, so its distances are all NULL.
     """
-    ids = vertices.select("id")
-    marks = F.array(*[F.lit(int(m)) for m in landmarks])
-    pairs = ids.select("id", F.explode(marks).alias("landmark"))
-    seeds = ids.where(F.col("id").isin([int(m) for m in landmarks])).select("id", F.col("id").alias("seed"))
-    levels = bfs_levels(seeds, edges, forward=False).withColumnRenamed("seed", "landmark")
-    return pairs.join(levels, ["id", "landmark"], "left").select(
-        "id", "landmark", F.col("hops").cast("int").alias("distance"))
+    levels = bfs_levels(landmarks, vertices, edges, forward=False)
+    return levels.select("id", F.col("seed").alias("landmark"), F.col("hops").cast("int").alias("distance"))
 
 
 def reachable_from(vertices: DataFrame, edges: DataFrame, source: int) -> DataFrame:
     """``(id, hops)`` for every vertex reachable from ``source`` along directed edges."""
-    seeds = vertices.where(F.col("id") == F.lit(int(source))).select("id", F.col("id").alias("seed"))
-    return bfs_levels(seeds, edges, forward=True).select("id", F.col("hops").cast("int").alias("hops"))
+    levels = bfs_levels([source], vertices, edges, forward=True)
+    return levels.where(F.col("hops").isNotNull()).select("id", F.col("hops").cast("int").alias("hops"))
 
 
 def pagerank(vertices: DataFrame, edges: DataFrame, reset: float = 0.17, tol: float = 0.01,
@@ -139,12 +172,13 @@ def pagerank(vertices: DataFrame, edges: DataFrame, reset: float = 0.17, tol: fl
     added to its rank.  The loop stops when no vertex sends.  Vertices without
     out-edges keep their rank.
 
-    A round is one join of the senders with the collapsed edge table and one
-    aggregation that merges the messages into the state (no second join).  The state is
-    checkpointed every few rounds; only a stop flag and, at the end, the rank total
-    reach the driver.
+    A round reads the state once: each vertex is joined to its collapsed out-edges (the
+    edge table is broadcast when its row count is proven small), emits its own rank once
+    and one message per edge it sends along, and one aggregation per vertex merges them.
+    The state is checkpointed every few rounds; only a stop flag and, at the end, the
+    rank total reach the driver.
     """
-    weights = cut(edge_weights(edges).select("src", "dst", "share"))
+    weights = sized_for_broadcast(cut(_with_first_edge(edge_weights(edges).select("src", "dst", "share"), "src", "dst")))
     senders_ids = weights.select(F.col("src").alias("id")).distinct().withColumn("has_out", F.lit(True))
     state = cut(
         vertices.select("id").distinct().join(senders_ids, "id", "left").select(
@@ -164,18 +198,17 @@ def pagerank(vertices: DataFrame, edges: DataFrame, reset: float = 0.17, tol: fl
             scale = count / total if total else 0.0
             return state.select("id", (F.col("rank") * F.lit(scale)).alias("pagerank"))
         for _ in range(ROUNDS_PER_CHECKPOINT):
-            rounds += 1
-            messages = (
-                state.where(sending).select(F.col("id").alias("src"), "delta")
-                .join(weights, "src")
-                .select(F.col("dst").alias("id"), F.lit(None).cast("double").alias("rank"),
-                        F.lit(None).cast("boolean").alias("has_out"),
-                        (F.col("delta") * F.col("share")).alias("received"))
-            )
-            carried = state.select("id", "rank", "has_out", F.lit(0.0).alias("received"))
-            merged = carried.unionByName(messages).groupBy("id").agg(
+            rows = _propagate(
+                state, weights, (F.col("id") == F.col("src")) & sending,
+                carry=[F.col("id").alias("id"), F.col("rank").alias("rank"), F.col("has_out").alias("has_out"),
+                       F.lit(0.0).alias("received")],
+                message=[F.col("dst").alias("id"), F.lit(None).cast("double").alias("rank"),
+                         F.lit(None).cast("boolean").alias("has_out"), (F.col("delta") * F.col("share")).alias("received")],
+                key="id")
+            merged = rows.groupBy("id").agg(
                 F.max("rank").alias("rank"), F.max("has_out").alias("has_out"), F.sum("received").alias("received"))
             new_delta = F.lit(damping) * F.col("received")
             state = merged.select("id", (F.col("rank") + new_delta).alias("rank"), new_delta.alias("delta"), "has_out")
+            rounds += 1
         state = cut(state)
     raise NoConvergence(f"PageRank did not converge in {max_rounds} rounds")
