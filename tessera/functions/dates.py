@@ -36,5 +36,9 @@ def epoch_range_of_days(start: str, end: str) -> tuple[int, int]:
 
 
 def ntz(text: str) -> Column:
-    """A wall-clock timestamp literal without a zone."""
-    return F.lit(_dt.datetime.fromisoformat(text)).cast("timestamp_ntz")
+    """A wall-clock timestamp literal without a zone (``yyyy-MM-dd HH:mm:ss``).
+
+    Cast from text, so neither the session nor the Python process time zone shifts it.
+    """
+    _dt.datetime.fromisoformat(text)
+    return F.lit(text).cast("timestamp_ntz")

@@ -137,3 +137,15 @@ def test_csv_header_mismatch_fails(spark, scratch):
     swapped = spark.createDataFrame([], "text string, id int").schema
     with pytest.raises(Exception):
         read_csv(spark, f"{scratch}/out/*.csv", swapped).collect()
+
+
+def test_time_filters_ignore_the_session_zone(spark):
+    rows = [(T(2023, 2, 1, 0, 30, 0), None, 1, 1, 60.0, 0.5, 0.0), (T(2023, 2, 6, 23, 30, 0), None, 1, 1, 60.0, 0.5, 0.0)]
+    before = spark.conf.get("spark.sql.session.timeZone")
+    try:
+        for zone in ("UTC", "America/New_York", "Asia/Kolkata"):
+            spark.conf.set("spark.sql.session.timeZone", zone)
+            got = sorted(r.pickup_date for r in taxi.short_expensive_trips_daily(trips(spark, rows)).collect())
+            assert got == [dt.date(2023, 2, 1), dt.date(2023, 2, 6)]
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", before)
