@@ -71,6 +71,10 @@ def daily_unique_senders_approx(spark: SparkSession, root: str) -> DataFrame:
     return ledger.daily_unique_senders_approx(_txs(spark, root))
 
 
+def gas_price_percentiles(spark: SparkSession, root: str) -> DataFrame:
+    return ledger.gas_price_percentiles(_txs(spark, root))
+
+
 def duplicate_transactions(spark: SparkSession, root: str) -> DataFrame:
     return ledger.duplicate_transactions(_txs(spark, root))
 

@@ -85,6 +85,10 @@ def borough_flow_matrix(spark: SparkSession, root: str) -> DataFrame:
     return taxi.borough_flow_matrix(_yellow(spark, root), _green(spark, root), _zones(spark, root))
 
 
+def zone_hourly_demand(spark: SparkSession, root: str) -> DataFrame:
+    return taxi.zone_hourly_demand(_yellow(spark, root), _zones(spark, root))
+
+
 def duplicate_trip_rows(spark: SparkSession, root: str) -> DataFrame:
     return taxi.duplicate_trip_rows(_yellow(spark, root))
 

@@ -77,6 +77,11 @@ def zone_edge_weights(spark: SparkSession, root: str) -> DataFrame:
     return zone_graph.edge_weights(_graph(spark, root)[1])
 
 
+def zone_components(spark: SparkSession, root: str) -> DataFrame:
+    verts, e = _graph(spark, root)
+    return zone_graph.zone_components(verts, e)
+
+
 def zones_reachable_from(spark: SparkSession, root: str) -> DataFrame:
     verts, e = _graph(spark, root)
     return zone_graph.zones_reachable_from(verts, e)

@@ -161,6 +161,42 @@ def reachable_from(vertices: DataFrame, edges: DataFrame, source: int) -> DataFr
     return levels.where(F.col("hops").isNotNull()).select("id", F.col("hops").cast("int").alias("hops"))
 
 
+def components(vertices: DataFrame, edges: DataFrame, max_rounds: int = MAX_ROUNDS) -> DataFrame:
+    """Weakly connected components: ``(id, component)``, the smallest vertex id reachable
+    along edges in either direction.
+
+    Label propagation: every vertex starts with its own id; each round, vertices whose
+    label dropped in the previous round send it to their neighbours, and every vertex keeps
+    the minimum it has seen.  The loop stops when no label changes.  Messages are
+    combined map-side, so a hub with many neighbours receives one partial minimum per task.
+    """
+    undirected = (
+        edges.select(F.col("src").alias("_from"), F.col("dst").alias("_to"))
+        .unionByName(edges.select(F.col("dst").alias("_from"), F.col("src").alias("_to")))
+        .where(F.col("_from") != F.col("_to")).distinct()
+    )
+    links = sized_for_broadcast(cut(_with_first_edge(undirected, "_from", "_to")))
+    state = cut(vertices.select(F.col("id").cast("int").alias("id")).distinct().select(
+        "id", F.col("id").alias("component"), F.lit(True).alias("changed")))
+    rounds = 0
+    while rounds < max_rounds:
+        if is_empty(state.where(F.col("changed"))):
+            return state.select("id", "component")
+        for _ in range(ROUNDS_PER_CHECKPOINT):
+            rows = _propagate(
+                state, links, (F.col("id") == F.col("_from")) & F.col("changed"),
+                carry=[F.col("id").alias("id"), F.col("component").alias("component"),
+                       F.col("component").alias("previous")],
+                message=[F.col("_to").alias("id"), F.col("component").alias("component"),
+                         F.lit(None).cast("int").alias("previous")],
+                key="id")
+            merged = rows.groupBy("id").agg(F.min("component").alias("component"), F.max("previous").alias("previous"))
+            state = merged.select("id", "component", (F.col("component") < F.col("previous")).alias("changed"))
+            rounds += 1
+        state = cut(state)
+    raise NoConvergence(f"label propagation did not finish in {max_rounds} rounds")
+
+
 def pagerank(vertices: DataFrame, edges: DataFrame, reset: float = 0.17, tol: float = 0.01,
              max_rounds: int = MAX_ROUNDS) -> DataFrame:
     """PageRank by delta propagation, scaled so the ranks sum to the number of vertices.

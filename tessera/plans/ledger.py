@@ -176,6 +176,23 @@ def daily_unique_senders_approx(txs: DataFrame, rsd: float = 0.01) -> DataFrame:
         F.approx_count_distinct("from_address", rsd).cast("double").alias("approx_senders"))
 
 
+def gas_price_percentiles(txs: DataFrame, accuracy: int = 10_000) -> DataFrame:
+    """Per UTC day of ``block_timestamp``: transactions and approximate 50th, 90th and 99th
+    percentile gas prices.
+
+    Each estimate is a gas price present in that day's data whose rank is within
+    ``1 / accuracy`` of the requested fraction; the sketches merge map-side, so a busy day
+    costs a bounded summary per task, not its full list of prices.
+    """
+    q = F.percentile_approx("gas_price", [0.5, 0.9, 0.99], accuracy)
+    return (
+        txs.groupBy(utc_date_from_epoch("block_timestamp").alias("tx_date"))
+        .agg(F.count(F.lit(1)).alias("tx_count"), q.alias("_q"))
+        .select("tx_date", "tx_count", *[F.col("_q")[i].alias(name) for i, name in
+                                         enumerate(("p50_gas_price", "p90_gas_price", "p99_gas_price"))])
+    )
+
+
 def duplicate_transactions(txs: DataFrame) -> DataFrame:
     """Transaction rows occurring more than once (all columns equal), with ``copies``."""
     return repeated_rows(txs).select("hash", "block_hash", "copies")

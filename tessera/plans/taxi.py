@@ -181,6 +181,22 @@ def borough_flow_matrix(yellow: DataFrame, green: DataFrame, zones: DataFrame) -
     return y.unionByName(g)
 
 
+def zone_hourly_demand(trips: DataFrame, zones: DataFrame, pickup: str = YELLOW_PICKUP) -> DataFrame:
+    """Pickups and exact fare totals per known pickup zone, ISO weekday (1 = Monday) and hour.
+
+    Aggregated per zone id first (map-side), so only one row per (zone, weekday, hour)
+    meets the broadcast lookup.
+    """
+    counts = trips.groupBy(
+        F.col("PULocationID").alias("location_id"),
+        (F.weekday(F.col(pickup)) + 1).alias("weekday"),
+        F.hour(F.col(pickup)).alias("hour"),
+    ).agg(F.count(F.lit(1)).alias("trip_count"), exact_dollar_sum("fare_amount").alias("total_fare"))
+    lookup = sized_for_broadcast(zone_lookup(zones).select("location_id", "borough", "zone"))
+    return counts.join(lookup, "location_id").select(
+        "location_id", "borough", "zone", "weekday", "hour", "trip_count", "total_fare")
+
+
 def duplicate_trip_rows(trips: DataFrame) -> DataFrame:
     """Trip rows seen more than once (all columns equal, NULL equal to NULL), with ``copies``."""
     from tessera.operators.duplicates import repeated_rows
@@ -335,6 +351,15 @@ GROUP BY 1, 2
 
 CSV_ROUNDTRIP_SQL = "SELECT * FROM yellow_trips"
 
+ZONE_HOURLY_DEMAND_SQL = """
+SELECT c.location_id, z.Borough AS borough, z.Zone AS zone, c.weekday, c.hour, c.trip_count, c.total_fare
+FROM (SELECT PULocationID AS location_id, CAST(isodow(tpep_pickup_datetime) AS INTEGER) AS weekday,
+             CAST(hour(tpep_pickup_datetime) AS INTEGER) AS hour, count(*) AS trip_count,
+             CAST(sum(CAST(fare_amount AS DECIMAL(12,2))) AS DECIMAL(22,2)) AS total_fare
+      FROM yellow_trips GROUP BY 1, 2, 3) c
+JOIN taxi_zones z ON c.location_id = z.LocationID
+"""
+
 ZONE_LOOKUP_SQL = """
 SELECT LocationID AS location_id, Borough AS borough, Zone AS zone, service_zone
 FROM taxi_zones WHERE LocationID IS NOT NULL

@@ -70,6 +70,14 @@ def zones_reachable_from(verts: DataFrame, e: DataFrame, source: int = 113) -> D
     return graph.reachable_from(verts, e, source)
 
 
+def zone_components(verts: DataFrame, e: DataFrame) -> DataFrame:
+    """Weakly connected components of the trip graph, labelled by their smallest zone id,
+    with the number of zones in each."""
+    comp = graph.components(verts, e)
+    sizes = comp.groupBy("component").agg(F.count(F.lit(1)).alias("component_size"))
+    return comp.join(sizes, "component").select("id", "component", "component_size")
+
+
 def edge_weights(e: DataFrame) -> DataFrame:
     """Parallel edges collapsed into ``src, dst, trips, share``."""
     return graph.edge_weights(e)
@@ -179,6 +187,17 @@ SELECT src, dst, count(*) AS trips, CAST(count(*) AS DOUBLE) / sum(count(*)) OVE
 FROM ({_EDGES}) GROUP BY src, dst
 """
 
+ZONE_COMPONENTS_SQL = f"""
+WITH RECURSIVE e AS (SELECT src AS a, dst AS b FROM ({_EDGES}) UNION SELECT dst, src FROM ({_EDGES})),
+walk(id, label) AS (
+  SELECT id, id FROM ({_VERTICES})
+  UNION
+  SELECT e.b, walk.label FROM walk JOIN e ON e.a = walk.id
+),
+comp AS (SELECT id, min(label) AS component FROM walk GROUP BY id)
+SELECT id, component, count(*) OVER (PARTITION BY component) AS component_size FROM comp
+"""
+
 ZONE_GRAPH_ANALYSIS_SQL = f"""
 SELECT h.id, h.distance AS shortest_distance, p.pagerank
 FROM ({hops_sql((1,))}) h JOIN ({ZONE_PAGERANK_SQL}) p ON p.id = h.id

@@ -83,6 +83,32 @@ def test_random_graphs_match_plain_python(spark, seed):
         assert {i: hops[(i, landmark)] for i in range(1, n + 1)} == expected
 
 
+def brute_components(n, edges):
+    parent = list(range(n + 1))
+
+    def find(x):
+        while parent[x] != x:
+            parent[x] = parent[parent[x]]
+            x = parent[x]
+        return x
+
+    for s, d in edges:
+        a, b = find(s), find(d)
+        if a != b:
+            parent[max(a, b)] = min(a, b)
+    return {i: min(j for j in range(1, n + 1) if find(j) == find(i)) for i in range(1, n + 1)}
+
+
+@pytest.mark.parametrize("seed", [3, 4])
+def test_components_match_union_find(spark, seed):
+    rnd = random.Random(seed)
+    n = 15
+    edges = [(rnd.randint(1, n), rnd.randint(1, n)) for _ in range(9)] + [(n, n)]
+    v, e = make(spark, edges, n)
+    got = {r.id: r.component for r in graph.components(v, e).collect()}
+    assert got == brute_components(n, edges)
+
+
 def test_reachable_from_and_degrees(spark):
     v, e = make(spark, FIXTURE_EDGES, 6)
     assert {r.id: r.hops for r in graph.reachable_from(v, e, 6).collect()} == {6: 0, 3: 1, 2: 2, 4: 2, 1: 3, 5: 4}

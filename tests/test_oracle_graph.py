@@ -18,6 +18,7 @@ CASES = [
     (zone_graph.zone_degrees, sql.ZONE_DEGREES_SQL),
     (zone_graph.zone_edge_weights, sql.ZONE_EDGE_WEIGHTS_SQL),
     (zone_graph.zones_reachable_from, sql.ZONES_REACHABLE_FROM_SQL),
+    (zone_graph.zone_components, sql.ZONE_COMPONENTS_SQL),
 ]
 
 

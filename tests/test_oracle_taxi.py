@@ -21,6 +21,7 @@ CASES = [
     (taxi.borough_flow_matrix, sql.BOROUGH_FLOW_MATRIX_SQL),
     (taxi.duplicate_trip_rows, sql.DUPLICATE_TRIP_ROWS_SQL),
     (taxi.monthly_payment_totals, sql.MONTHLY_PAYMENT_TOTALS_SQL),
+    (taxi.zone_hourly_demand, sql.ZONE_HOURLY_DEMAND_SQL),
     (taxi.zone_lookup_load, sql.ZONE_LOOKUP_SQL),
     (taxi.trip_quarantine, sql.TRIP_QUARANTINE_SQL),
     (taxi.csv_roundtrip, sql.CSV_ROUNDTRIP_SQL),
