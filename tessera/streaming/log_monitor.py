@@ -11,6 +11,7 @@ row of the highest batch id (update mode) or the whole highest batch (complete m
 
 from __future__ import annotations
 
+import os
 from collections.abc import Callable, Iterable
 
 from pyspark.sql import DataFrame, SparkSession
@@ -63,9 +64,14 @@ def batch_writer(path: str) -> Callable[[DataFrame, int], None]:
     return write
 
 
+def _query_name(name: str, out: str) -> str:
+    """Query names must be unique among a session's active queries; the run folder is."""
+    return f"{name}@{os.path.basename(out.rstrip('/'))}"
+
+
 def _start(df: DataFrame, name: str, mode: str, checkpoint: str, sink: str, trigger: dict) -> StreamingQuery:
     return (
-        df.writeStream.queryName(name).outputMode(mode)
+        df.writeStream.queryName(_query_name(name, os.path.dirname(sink))).outputMode(mode)
         .option("checkpointLocation", checkpoint)
         .foreachBatch(batch_writer(sink))
         .trigger(**trigger)
@@ -89,7 +95,7 @@ def start_monitor(lines: DataFrame, out: str, trigger: dict | None = None,
     running_trigger = running_trigger or {"processingTime": "10 seconds"}
     parsed = weblogs.parse(lines).withWatermark("timestamp", weblogs.WATERMARK_DELAY)
     queries = [
-        parsed.writeStream.queryName("records").outputMode("append").format("parquet")
+        parsed.writeStream.queryName(_query_name("records", out)).outputMode("append").format("parquet")
         .option("path", f"{out}/records").option("checkpointLocation", f"{out}/checkpoints/records")
         .trigger(**trigger).start()
     ]
@@ -120,6 +126,17 @@ def drain_and_stop(queries: Iterable[StreamingQuery]) -> None:
             raise q.exception()
 
 
+def run_for(queries: Iterable[StreamingQuery], seconds: float) -> None:
+    """Let running queries work for ``seconds`` (for live sources), then stop them all."""
+    queries = list(queries)
+    try:
+        if queries:
+            queries[0].awaitTermination(seconds)
+    finally:
+        for q in queries:
+            q.stop()
+
+
 def latest_per_key(spark: SparkSession, path: str, key: list[str]) -> DataFrame:
     """Final rows of an update-mode sink: for each key, the row from the highest batch."""
     df = spark.read.parquet(path)
@@ -156,7 +173,7 @@ def start_window_count_partials(lines: DataFrame, sink: str, checkpoint: str, tr
          .write.mode("overwrite").parquet(f"{sink}/{BATCH_COLUMN}={batch_id}"))
 
     return (
-        lines.writeStream.queryName("host_request_count_partials")
+        lines.writeStream.queryName(_query_name("host_request_count_partials", sink))
         .option("checkpointLocation", checkpoint)
         .foreachBatch(write)
         .trigger(**(trigger or {"availableNow": True}))
