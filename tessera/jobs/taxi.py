@@ -105,10 +105,9 @@ def trip_quarantine(spark: SparkSession, root: str, out: str | None = None) -> D
     quarantined rows read back.
     """
     out = out or run_folder(spark, "trip_quarantine")
-    quarantined, clean = taxi.trip_quarantine(_yellow(spark, root), _zones(spark, root))
-    tagged = quarantined.withColumn("outcome", F.lit("quarantine")).unionByName(
-        clean.withColumn("reason", F.lit(None).cast("string")).withColumn("outcome", F.lit("clean")))
-    tagged.write.mode("errorifexists").partitionBy("outcome").parquet(out)
+    tagged = taxi.tag_trip_rules(_yellow(spark, root), _zones(spark, root))
+    outcome = F.when(F.col("reason").isNull(), F.lit("clean")).otherwise(F.lit("quarantine"))
+    tagged.withColumn("outcome", outcome).write.mode("errorifexists").partitionBy("outcome").parquet(out)
     return spark.read.parquet(f"{out}/outcome=quarantine")
 
 

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from tessera.functions.dates import ntz
 from tessera.functions.money import exact_dollar_sum
 from tessera.operators.joins import sized_for_broadcast
-from tessera.operators.rules import split_by_rules
+from tessera.operators.rules import first_broken_rule, split_by_rules
 
 YELLOW_PICKUP = "tpep_pickup_datetime"
 YELLOW_DROPOFF = "tpep_dropoff_datetime"
@@ -119,15 +119,26 @@ def quarantine_rules(zones: DataFrame, pickup: str = YELLOW_PICKUP, dropoff: str
     ]
 
 
-def trip_quarantine(trips: DataFrame, zones: DataFrame, pickup: str = YELLOW_PICKUP,
-                    dropoff: str = YELLOW_DROPOFF) -> tuple[DataFrame, DataFrame]:
-    """``(quarantined, clean)`` trips; quarantined rows carry the first rule they break."""
+def _flag_known_zones(trips: DataFrame, zones: DataFrame) -> DataFrame:
     ids = sized_for_broadcast(zones.select("LocationID").where(F.col("LocationID").isNotNull()).distinct())
-    flagged = (
+    return (
         trips.join(ids.select(F.col("LocationID").alias("_pu_known")), F.col("PULocationID") == F.col("_pu_known"), "left")
         .join(ids.select(F.col("LocationID").alias("_do_known")), F.col("DOLocationID") == F.col("_do_known"), "left")
     )
-    quarantined, clean = split_by_rules(flagged, quarantine_rules(zones, pickup, dropoff))
+
+
+def tag_trip_rules(trips: DataFrame, zones: DataFrame, pickup: str = YELLOW_PICKUP,
+                   dropoff: str = YELLOW_DROPOFF) -> DataFrame:
+    """Every trip with ``reason``: the first rule it breaks, NULL for a clean trip."""
+    flagged = _flag_known_zones(trips, zones)
+    reason = first_broken_rule(quarantine_rules(zones, pickup, dropoff))
+    return flagged.select(*[F.col(f"`{c}`") for c in trips.columns], reason.alias("reason"))
+
+
+def trip_quarantine(trips: DataFrame, zones: DataFrame, pickup: str = YELLOW_PICKUP,
+                    dropoff: str = YELLOW_DROPOFF) -> tuple[DataFrame, DataFrame]:
+    """``(quarantined, clean)`` trips; quarantined rows carry the first rule they break."""
+    quarantined, clean = split_by_rules(_flag_known_zones(trips, zones), quarantine_rules(zones, pickup, dropoff))
     cols = [F.col(f"`{c}`") for c in trips.columns]
     return quarantined.select(*cols, "reason"), clean.select(*cols)
 
