@@ -154,8 +154,14 @@ def latest_batch(spark: SparkSession, path: str) -> DataFrame:
 
 def run_monitor(spark: SparkSession, source: str, out: str) -> DataFrame:
     """Replay the line files at ``source`` through the monitor and return the final running
-    successful-GET counts per host."""
-    drain_and_stop(start_monitor(read_line_files(spark, source), out))
+    successful-GET counts per host.
+
+    Replayed files are all present at the start, so every query runs with an
+    ``availableNow`` trigger: it processes what is there and stops by itself, instead of
+    waiting for the next 10-second tick of the live schedule.
+    """
+    now = {"availableNow": True}
+    drain_and_stop(start_monitor(read_line_files(spark, source), out, trigger=now, running_trigger=now))
     return latest_batch(spark, f"{out}/successful_gets_by_host")
 
 
