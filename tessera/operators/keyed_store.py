@@ -1,22 +1,25 @@
 """Idempotent keyed loads into a stored Parquet table.
 
-A load appends only rows whose key the store does not hold yet, as a new partition
-named by an order-independent fingerprint of the batch.  Loading a batch again finds
-every key present and writes nothing, so any split of the input into batches, loaded
-in any order and any number of times, leaves one row per key.  Rows that share a key
-are assumed to be copies of each other.
+A load appends only the rows whose key the store does not hold yet, as a new partition
+of the store.  Loading a batch again finds every key present and adds no rows, so any
+split of the input into batches, loaded in any order and any number of times, leaves
+exactly one row per key.  Rows that share a key are assumed to be copies of each other.
+
+The new rows are written straight into their partition: the store's file listing is
+fixed when the load is planned, so the write never reads its own output, and Spark's
+commit protocol makes a failed load leave no rows behind.
 """
 
 from __future__ import annotations
 
+import datetime as _dt
+import uuid
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.utils import AnalysisException
 
-from tessera.operators.lineage import cut
-
 LOAD_COLUMN = "load_id"
 
 
@@ -32,16 +35,6 @@ def read_store(spark: SparkSession, path: str, schema=None) -> DataFrame | None:
     return df
 
 
-def batch_fingerprint(batch: DataFrame, key: Sequence[str]) -> str:
-    """Order-independent fingerprint of a batch's distinct keys."""
-    row = (
-        batch.select(*key).distinct()
-        .agg(F.sum(F.xxhash64(*key).cast("decimal(38,0)")).alias("h"), F.count(F.lit(1)).alias("n"))
-        .first()
-    )
-    return f"{int(row['n'])}-{abs(int(row['h'] or 0)) % (1 << 64):016x}"
-
-
 def upsert(spark: SparkSession, batch: DataFrame, path: str, key: Sequence[str]) -> int:
     """Add the rows of ``batch`` whose ``key`` is not stored yet; return how many were added."""
     key = list(key)
@@ -54,11 +47,7 @@ def upsert(spark: SparkSession, batch: DataFrame, path: str, key: Sequence[str])
             cond = F.col(k).eqNullSafe(F.col(f"_held_{k}"))
             match = cond if match is None else match & cond
         fresh = fresh.join(held, match, "left_anti")
-    # Materialised in the shared checkpoint folder, so the write below never re-reads
-    # the store it is adding to.
-    fresh = cut(fresh)
-    added = fresh.count()
-    if added:
-        load = batch_fingerprint(fresh, key)
-        fresh.write.mode("overwrite").parquet(f"{path}/{LOAD_COLUMN}={load}")
-    return added
+    stamp = _dt.datetime.now(_dt.timezone.utc).strftime("%Y%m%dT%H%M%S")
+    load = f"{path}/{LOAD_COLUMN}={stamp}-{uuid.uuid4().hex[:12]}"
+    fresh.write.mode("errorifexists").parquet(load)
+    return spark.read.parquet(load).count()
