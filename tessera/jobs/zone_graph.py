@@ -7,6 +7,7 @@ from concurrent.futures import ThreadPoolExecutor
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tessera.operators import graph
 from tessera.operators.lineage import cut
 from tessera.plans import taxi, zone_graph
 from tessera.session import run_folder
@@ -90,31 +91,32 @@ def zones_reachable_from(spark: SparkSession, root: str) -> DataFrame:
 def zone_graph_analysis(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
     """The whole trip-graph job.
 
-    Builds the graph once (edges checkpointed, so the trip scan and the two vertex
-    semi-joins run once), writes the green trip count, the same-area trip count and the
-    top 5 ranks, and returns ``id, shortest_distance, pagerank`` for every vertex.  The
-    hop search and PageRank are independent loops of small jobs, so they are submitted
-    from two threads and share the cluster.
+    Builds the graph once and collapses it to trip counts per ordered zone pair (at most
+    one row per pair, however many trips), checkpointed; the same-area count, the hop
+    search and PageRank all run on that table.  Writes the green trip count, the
+    same-area trip count and the top 5 ranks, and returns ``id, shortest_distance,
+    pagerank`` for every vertex.  The hop search and PageRank are independent loops of
+    small jobs, so they are submitted from two threads and share the cluster.
     """
     out = out or run_folder(spark, "zone_graph_analysis")
     trips = load(spark, root, "green_trips")
     verts = _vertices(spark, root)
-    e = cut(zone_graph.edges(trips, verts))
+    pairs = cut(graph.pair_counts(zone_graph.edges(trips, verts)))
 
     taxi.row_count(trips).write.parquet(f"{out}/green_trip_count")
-    taxi.row_count(zone_graph.same_area_trips(e, verts)).write.parquet(f"{out}/same_area_trip_count")
+    zone_graph.same_area_trip_count(pairs, verts).write.parquet(f"{out}/same_area_trip_count")
 
     def hops() -> None:
-        zone_graph.hops_to_landmarks(verts, e, [zone_graph.LANDMARK]).select(
+        zone_graph.hops_to_landmarks(verts, pairs, [zone_graph.LANDMARK]).select(
             "id", F.col("distance").alias("shortest_distance")).write.parquet(f"{out}/hops_to_landmark")
 
     def ranks() -> None:
-        zone_graph.zone_pagerank(verts, e).write.parquet(f"{out}/pagerank")
+        zone_graph.zone_pagerank(verts, pairs, weight="trips").write.parquet(f"{out}/pagerank")
 
     with ThreadPoolExecutor(max_workers=2) as pool:
         for done in [pool.submit(hops), pool.submit(ranks)]:
             done.result()
-    ranks = spark.read.parquet(f"{out}/pagerank")
-    zone_graph.top_pagerank(ranks).coalesce(1).write.parquet(f"{out}/top_pagerank")
-    return spark.read.parquet(f"{out}/hops_to_landmark").join(ranks, "id", "left").select(
+    ranks_table = spark.read.parquet(f"{out}/pagerank")
+    zone_graph.top_pagerank(ranks_table).coalesce(1).write.parquet(f"{out}/top_pagerank")
+    return spark.read.parquet(f"{out}/hops_to_landmark").join(ranks_table, "id", "left").select(
         "id", "shortest_distance", "pagerank")

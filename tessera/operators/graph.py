@@ -35,26 +35,38 @@ def edges_between_known(pairs: DataFrame, vertices: DataFrame) -> DataFrame:
 
 
 def triplets(edges: DataFrame, vertices: DataFrame, prefix_src: str = "src_", prefix_dst: str = "dst_") -> DataFrame:
-    """Each edge with every vertex column of both ends, prefixed ``src_`` and ``dst_``."""
+    """Each edge with every vertex column of both ends, prefixed ``src_`` and ``dst_``,
+    followed by the edge's own columns other than ``src`` and ``dst``."""
     v = sized_for_broadcast(vertices)
     src = v.select(*[F.col(c).alias(prefix_src + c) for c in vertices.columns])
     dst = v.select(*[F.col(c).alias(prefix_dst + c) for c in vertices.columns])
+    extra = [c for c in edges.columns if c not in ("src", "dst")]
     return (
         edges.join(src, edges["src"] == src[prefix_src + "id"])
         .join(dst, edges["dst"] == dst[prefix_dst + "id"])
-        .select(*src.columns, *dst.columns)
+        .select(*src.columns, *dst.columns, *extra)
     )
 
 
-def edge_weights(edges: DataFrame) -> DataFrame:
-    """One row per ordered pair with an edge: ``src, dst, trips`` and ``share`` of ``src``'s out-edges.
+def _multiplicity(weight: str | None):
+    return F.lit(1).cast("bigint") if weight is None else F.col(weight).cast("bigint")
 
-    The pair count is aggregated map-side, so a hub vertex costs one partial row per
-    task and pair; the share then needs only the (small) pair table per source.
+
+def pair_counts(edges: DataFrame, weight: str | None = None) -> DataFrame:
+    """Parallel edges collapsed: ``src, dst, trips`` (the number of edges, or the sum of
+    ``weight`` when edges already carry a multiplicity).
+
+    The count is aggregated map-side, so a hub vertex costs one partial row per task and
+    pair.  The result has at most one row per ordered vertex pair whatever the number of
+    edge rows, so every algorithm below can run on it instead of on the raw edges.
     """
-    pairs = edges.groupBy("src", "dst").agg(F.count(F.lit(1)).alias("trips"))
+    return edges.groupBy("src", "dst").agg(F.sum(_multiplicity(weight)).alias("trips"))
+
+
+def edge_weights(edges: DataFrame, weight: str | None = None) -> DataFrame:
+    """One row per ordered pair with an edge: ``src, dst, trips`` and ``share`` of ``src``'s out-edges."""
     out = Window.partitionBy("src")
-    return pairs.withColumn("share", F.col("trips") / F.sum("trips").over(out))
+    return pair_counts(edges, weight).withColumn("share", F.col("trips") / F.sum("trips").over(out))
 
 
 def degrees(edges: DataFrame, vertices: DataFrame) -> DataFrame:
@@ -198,7 +210,7 @@ def components(vertices: DataFrame, edges: DataFrame, max_rounds: int = MAX_ROUN
 
 
 def pagerank(vertices: DataFrame, edges: DataFrame, reset: float = 0.17, tol: float = 0.01,
-             max_rounds: int = MAX_ROUNDS) -> DataFrame:
+             max_rounds: int = MAX_ROUNDS, weight: str | None = None) -> DataFrame:
     """PageRank by delta propagation, scaled so the ranks sum to the number of vertices.
 
     Every vertex starts with ``rank = delta = reset``.  Each round, vertices whose delta
@@ -206,7 +218,8 @@ def pagerank(vertices: DataFrame, edges: DataFrame, reset: float = 0.17, tol: fl
     fraction of the sender's edges going to that neighbour, parallel edges and loops
     counted); a vertex's new delta is ``(1 - reset)`` times what it received and is
     added to its rank.  The loop stops when no vertex sends.  Vertices without
-    out-edges keep their rank.
+    out-edges keep their rank.  ``weight`` names a multiplicity column when the edges
+    are already collapsed (see :func:`pair_counts`).
 
     A round reads the state once: each vertex is joined to its collapsed out-edges (the
     edge table is broadcast when its row count is proven small), emits its own rank once
@@ -214,7 +227,8 @@ def pagerank(vertices: DataFrame, edges: DataFrame, reset: float = 0.17, tol: fl
     The state is checkpointed every few rounds; only a stop flag and, at the end, the
     rank total reach the driver.
     """
-    weights = sized_for_broadcast(cut(_with_first_edge(edge_weights(edges).select("src", "dst", "share"), "src", "dst")))
+    weights = sized_for_broadcast(cut(_with_first_edge(
+        edge_weights(edges, weight).select("src", "dst", "share"), "src", "dst")))
     senders_ids = weights.select(F.col("src").alias("id")).distinct().withColumn("has_out", F.lit(True))
     state = cut(
         vertices.select("id").distinct().join(senders_ids, "id", "left").select(

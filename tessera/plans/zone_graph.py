@@ -33,6 +33,13 @@ def triplets(e: DataFrame, verts: DataFrame) -> DataFrame:
     return graph.triplets(e, verts)
 
 
+def same_area_trip_count(pairs: DataFrame, verts: DataFrame) -> DataFrame:
+    """``n_rows``: edges whose ends share borough and service zone, from collapsed pair counts."""
+    t = graph.triplets(pairs, verts.select("id", "borough", "service_zone"))
+    same = (F.col("src_borough") == F.col("dst_borough")) & (F.col("src_service_zone") == F.col("dst_service_zone"))
+    return t.where(same).agg(F.coalesce(F.sum("trips"), F.lit(0)).cast("bigint").alias("n_rows"))
+
+
 def same_area_trips(e: DataFrame, verts: DataFrame) -> DataFrame:
     """Edges whose ends share borough and service zone (NULL never matches)."""
     t = graph.triplets(e, verts.select("id", "borough", "service_zone"))
@@ -55,9 +62,10 @@ def hops_to_landmarks(verts: DataFrame, e: DataFrame, landmarks: Sequence[int] =
     return graph.hops_to(verts, e, landmarks)
 
 
-def zone_pagerank(verts: DataFrame, e: DataFrame, reset: float = 0.17, tol: float = 0.01) -> DataFrame:
+def zone_pagerank(verts: DataFrame, e: DataFrame, reset: float = 0.17, tol: float = 0.01,
+                  weight: str | None = None) -> DataFrame:
     """Delta-propagation PageRank of every vertex, ranks summing to the vertex count."""
-    return graph.pagerank(verts, e, reset=reset, tol=tol)
+    return graph.pagerank(verts, e, reset=reset, tol=tol, weight=weight)
 
 
 def top_pagerank(ranks: DataFrame, k: int = 5) -> DataFrame:

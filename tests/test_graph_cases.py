@@ -116,3 +116,10 @@ def test_reachable_from_and_degrees(spark):
     assert deg[3] == (3, 3, 2, 3) and deg[4] == (2, 2, 2, 2) and deg[6] == (1, 0, 1, 0)
     w = {(r.src, r.dst): (r.trips, r.share) for r in graph.edge_weights(e).collect()}
     assert w[(3, 2)] == (2, 2 / 3)
+
+
+def test_collapsed_pairs_give_the_same_ranks_and_hops(spark):
+    v, e = make(spark, FIXTURE_EDGES, 6)
+    pairs = graph.pair_counts(e)
+    assert {r.id: r.pagerank for r in graph.pagerank(v, pairs, weight="trips").collect()} == pytest.approx(FIXTURE_RANKS, abs=1e-9)
+    assert {r.id: r.distance for r in graph.hops_to(v, pairs, [1]).collect()} == {1: 0, 2: 1, 3: 2, 4: 3, 5: None, 6: 3}
