@@ -35,8 +35,13 @@ def main(argv=None) -> None:
     parser.add_argument("--show", type=int, default=20)
     parser.add_argument("--master")
     parser.add_argument("--conf", action="append", default=[], help="key=value session setting")
+    parser.add_argument("--table", action="append", default=[],
+                        help="name=path: read one table from a file, folder or glob (CSV when the path ends in .csv)")
     args = parser.parse_args(argv)
     conf = dict(item.split("=", 1) for item in args.conf)
+    for item in args.table:
+        name, path = item.split("=", 1)
+        conf[f"tessera.table.{name}.path"] = path
     spark = build_session(args.master, conf=conf)
     try:
         df = jobs[args.query](spark, args.tables_dir)

@@ -64,6 +64,24 @@ def read_table(spark: SparkSession, path: str, schema: T.StructType, fmt: str =
     return conform(spark.read.format(fmt).load(path), schema)
 
 
+def table_location(spark: SparkSession, root: str, name: str) -> tuple[str, str]:
+    """Where table ``name`` is read from, and in which format.
+
+    By default ``<root>/<name>.parquet``.  A session setting ``tessera.table.<name>.path``
+    points one table elsewhere (a file, folder or glob, for example a folder of monthly CSV
+    exports); its format comes from ``tessera.table.<name>.format`` or, failing that, from
+    a ``.csv`` ending of the path.
+    """
+    path = spark.conf.get(f"tessera.table.{name}.path", None)
+    if not path:
+        return table_path(root, name), "parquet"
+    fmt = spark.conf.get(f"tessera.table.{name}.format", None)
+    if not fmt:
+        fmt = "csv" if path.rstrip("/").lower().endswith(".csv") else "parquet"
+    return path, fmt
+
+
 def load(spark: SparkSession, root: str, name: str) -> DataFrame:
-    """Read table ``name`` from a folder of Parquet tables with its declared schema."""
-    return read_table(spark, table_path(root, name), schemas.TABLES[name])
+    """Read table ``name`` with its declared schema (see :func:`table_location`)."""
+    path, fmt = table_location(spark, root, name)
+    return read_table(spark, path, schemas.TABLES[name], fmt)

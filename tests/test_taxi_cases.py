@@ -149,3 +149,21 @@ def test_time_filters_ignore_the_session_zone(spark):
             assert got == [dt.date(2023, 2, 1), dt.date(2023, 2, 6)]
     finally:
         spark.conf.set("spark.sql.session.timeZone", before)
+
+
+def test_jobs_read_csv_exports_named_in_the_session(spark, scratch, test_data):
+    from tessera.jobs import taxi as jobs
+
+    root = f"{test_data}/sf0.001"
+    for name in ("taxi_zones", "yellow_trips"):
+        df = spark.read.parquet(f"{root}/{name}.parquet")
+        write_csv(df.repartition(3), f"{scratch}/{name}")
+    expected = sorted(jobs.route_month_tips(spark, root).collect())
+    keys = [f"tessera.table.{n}.path" for n in ("taxi_zones", "yellow_trips")]
+    try:
+        spark.conf.set(keys[0], f"{scratch}/taxi_zones/*.csv")
+        spark.conf.set(keys[1], f"{scratch}/yellow_trips/*.csv")
+        assert sorted(jobs.route_month_tips(spark, root).collect()) == expected
+    finally:
+        for k in keys:
+            spark.conf.unset(k)
