@@ -7,9 +7,9 @@ import pytest
 
 from tessera.operators import graph
 
-FIXTURE_EDGES = [(2, 1), (3, 2), (3, 2), (3, 4), (4, 4), (4, 3), (1, 5), (6, 3), (2, 3)]
+SMALL_GRAPH_EDGES = [(2, 1), (3, 2), (3, 2), (3, 4), (4, 4), (4, 3), (1, 5), (6, 3), (2, 3)]
 # Ranks of the delta-propagation definition with reset 0.17 and tolerance 0.01.
-FIXTURE_RANKS = {1: 0.781934721633, 2: 1.164713592845, 3: 1.552357272087,
+SMALL_GRAPH_RANKS = {1: 0.781934721633, 2: 1.164713592845, 3: 1.552357272087,
                  4: 1.250377347953, 5: 0.940307977837, 6: 0.310309087646}
 
 
@@ -19,15 +19,15 @@ def make(spark, edges, n):
     return v, e
 
 
-def test_pagerank_fixture(spark):
-    v, e = make(spark, FIXTURE_EDGES, 6)
+def test_pagerank_small_graph(spark):
+    v, e = make(spark, SMALL_GRAPH_EDGES, 6)
     got = {r.id: r.pagerank for r in graph.pagerank(v, e).collect()}
-    assert got == pytest.approx(FIXTURE_RANKS, abs=1e-9)
+    assert got == pytest.approx(SMALL_GRAPH_RANKS, abs=1e-9)
     assert sum(got.values()) == pytest.approx(6)
 
 
-def test_hops_fixture(spark):
-    v, e = make(spark, FIXTURE_EDGES, 6)
+def test_hops_small_graph(spark):
+    v, e = make(spark, SMALL_GRAPH_EDGES, 6)
     got = {r.id: r.distance for r in graph.hops_to(v, e, [1]).collect()}
     assert got == {1: 0, 2: 1, 3: 2, 4: 3, 5: None, 6: 3}
 
@@ -110,7 +110,7 @@ def test_components_match_union_find(spark, seed):
 
 
 def test_reachable_from_and_degrees(spark):
-    v, e = make(spark, FIXTURE_EDGES, 6)
+    v, e = make(spark, SMALL_GRAPH_EDGES, 6)
     assert {r.id: r.hops for r in graph.reachable_from(v, e, 6).collect()} == {6: 0, 3: 1, 2: 2, 4: 2, 1: 3, 5: 4}
     deg = {r.id: tuple(r)[1:] for r in graph.degrees(e, v).collect()}
     assert deg[3] == (3, 3, 2, 3) and deg[4] == (2, 2, 2, 2) and deg[6] == (1, 0, 1, 0)
@@ -119,7 +119,7 @@ def test_reachable_from_and_degrees(spark):
 
 
 def test_collapsed_pairs_give_the_same_ranks_and_hops(spark):
-    v, e = make(spark, FIXTURE_EDGES, 6)
+    v, e = make(spark, SMALL_GRAPH_EDGES, 6)
     pairs = graph.pair_counts(e)
-    assert {r.id: r.pagerank for r in graph.pagerank(v, pairs, weight="trips").collect()} == pytest.approx(FIXTURE_RANKS, abs=1e-9)
+    assert {r.id: r.pagerank for r in graph.pagerank(v, pairs, weight="trips").collect()} == pytest.approx(SMALL_GRAPH_RANKS, abs=1e-9)
     assert {r.id: r.distance for r in graph.hops_to(v, pairs, [1]).collect()} == {1: 0, 2: 1, 3: 2, 4: 3, 5: None, 6: 3}

@@ -1,7 +1,7 @@
 """Whole jobs: their side outputs equal the single queries on the same input."""
 
 from tessera.jobs import ledger, streams, taxi, weblogs, zone_graph
-from tests.oracle import data_dir
+from tests.sqlcheck import data_dir
 
 
 def same(a, b):

@@ -1,7 +1,7 @@
 """Physical plans: broadcast dimension joins, top-k without a full sort, pushed filters, no Python."""
 
 from tessera.jobs import ledger, taxi
-from tests.oracle import data_dir
+from tests.sqlcheck import data_dir
 
 
 def plan(df):

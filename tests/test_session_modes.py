@@ -3,7 +3,7 @@
 import pytest
 
 from tessera.jobs import ledger, taxi, weblogs
-from tests.oracle import data_dir, normalized
+from tests.sqlcheck import data_dir, normalized
 
 QUERIES = [taxi.route_month_tips, taxi.trip_quarantine, taxi.daily_trip_counts, ledger.daily_first_tx_fees,
            ledger.block_dates, weblogs.parse_logs, weblogs.malformed_log_records]

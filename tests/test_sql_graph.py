@@ -4,7 +4,7 @@ import pytest
 
 from tessera.jobs import zone_graph
 from tessera.plans import zone_graph as sql
-from tests.oracle import assert_same, data_dir
+from tests.sqlcheck import assert_same, data_dir
 
 CASES = [
     (zone_graph.graph_vertices, sql.GRAPH_VERTICES_SQL),

@@ -4,7 +4,7 @@ import pytest
 
 from tessera.jobs import ledger
 from tessera.plans import ledger as sql
-from tests.oracle import assert_same, data_dir
+from tests.sqlcheck import assert_same, data_dir
 
 CASES = [
     (ledger.block_dates, sql.BLOCK_DATES_SQL),

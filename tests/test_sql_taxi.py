@@ -4,7 +4,7 @@ import pytest
 
 from tessera.jobs import taxi
 from tessera.plans import taxi as sql
-from tests.oracle import assert_same, data_dir
+from tests.sqlcheck import assert_same, data_dir
 
 CASES = [
     (taxi.yellow_trip_count, sql.YELLOW_TRIP_COUNT_SQL),

@@ -4,7 +4,7 @@ import pytest
 
 from tessera.jobs import weblogs
 from tessera.plans import weblogs as sql
-from tests.oracle import assert_same, data_dir
+from tests.sqlcheck import assert_same, data_dir
 
 CASES = [
     (weblogs.parse_logs, sql.PARSE_LOGS_SQL),
