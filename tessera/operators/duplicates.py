@@ -15,6 +15,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tessera.operators.joins import sized_for_broadcast
+from tessera.operators.lineage import cut
 
 # Candidate hashes are broadcast back when at most this many were seen twice.
 MAX_BROADCAST_CANDIDATES = 5_000_000
@@ -28,7 +29,9 @@ def repeated_rows(df: DataFrame, columns: Sequence[str] | None = None, copies: s
     """
     cols = [F.col(f"`{c}`") for c in (columns or df.columns)]
     hashed = df.select(*cols, F.xxhash64(*cols).alias("_row_hash"))
-    candidates = (
+    # Written once to the shared folder: the size check and the semi-join below then
+    # read the (small) candidate table instead of hashing the whole input twice.
+    candidates = cut(
         hashed.groupBy("_row_hash").agg(F.count(F.lit(1)).alias("_n"))
         .where(F.col("_n") > 1).select("_row_hash")
     )
