@@ -14,3 +14,13 @@ def log_stream_monitor(spark: SparkSession, root: str, out: str | None = None) -
     running successful-GET counts per host.  Side outputs stay under the run folder."""
     out = out or run_folder(spark, "log_stream_monitor")
     return log_monitor.run_monitor(spark, table_pattern(root, "log_lines"), out)
+
+
+def parse_logs(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
+    """Stream the line table through the record parser, appending each record once to a
+    Parquet sink, and return the sink's committed rows."""
+    out = out or run_folder(spark, "parse_logs")
+    query = log_monitor.append_records(
+        log_monitor.read_line_files(spark, table_pattern(root, "log_lines")), f"{out}/records", f"{out}/checkpoint")
+    log_monitor.drain_and_stop([query])
+    return spark.read.parquet(f"{out}/records")

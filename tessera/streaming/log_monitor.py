@@ -79,6 +79,19 @@ def _start(df: DataFrame, name: str, mode: str, checkpoint: str, sink: str, trig
     )
 
 
+def append_records(lines: DataFrame, sink: str, checkpoint: str, trigger: dict | None = None) -> StreamingQuery:
+    """Append every parsed record of a line stream once to a Parquet file sink.
+
+    The file sink commits each batch in its metadata log, so a restarted or replayed batch
+    never appends a record twice; readers of the folder see committed files only.
+    """
+    return (
+        weblogs.parse(lines).writeStream.queryName(_query_name("records", sink)).outputMode("append")
+        .format("parquet").option("path", sink).option("checkpointLocation", checkpoint)
+        .trigger(**(trigger or {"availableNow": True})).start()
+    )
+
+
 def start_monitor(lines: DataFrame, out: str, trigger: dict | None = None,
                   running_trigger: dict | None = None) -> list[StreamingQuery]:
     """Start the five monitor queries on a line stream; outputs and checkpoints go under ``out``.
@@ -94,11 +107,7 @@ def start_monitor(lines: DataFrame, out: str, trigger: dict | None = None,
     trigger = trigger or {"processingTime": "0 seconds"}
     running_trigger = running_trigger or {"processingTime": "10 seconds"}
     parsed = weblogs.parse(lines).withWatermark("timestamp", weblogs.WATERMARK_DELAY)
-    queries = [
-        parsed.writeStream.queryName(_query_name("records", out)).outputMode("append").format("parquet")
-        .option("path", f"{out}/records").option("checkpointLocation", f"{out}/checkpoints/records")
-        .trigger(**trigger).start()
-    ]
+    queries = [append_records(lines, f"{out}/records", f"{out}/checkpoints/records", trigger)]
     windowed = {
         "host_request_counts": weblogs.host_request_counts(parsed),
         "host_bytes": weblogs.host_bytes(parsed),

@@ -68,3 +68,18 @@ def test_restarts_count_every_record_once(spark, scratch, test_data):
 def test_socket_source_schema(spark):
     df = log_monitor.read_socket_lines(spark, "localhost", 9)
     assert df.isStreaming and df.columns == ["value", "timestamp"]
+
+
+def test_appended_records_are_written_once_even_when_restarted(spark, scratch, test_data):
+    from tessera.jobs import streams
+    from tessera.jobs import weblogs as jobs
+    from tessera.sources.tables import table_pattern
+
+    root = f"{test_data}/sf0.001"
+    out = f"{scratch}/parsed"
+    first = streams.parse_logs(spark, root, out)
+    assert sorted(first.collect()) == sorted(jobs.parse_logs(spark, root).collect())
+    again = log_monitor.append_records(
+        log_monitor.read_line_files(spark, table_pattern(root, "log_lines")), f"{out}/records", f"{out}/checkpoint")
+    log_monitor.drain_and_stop([again])
+    assert spark.read.parquet(f"{out}/records").count() == first.count()
