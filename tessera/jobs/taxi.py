@@ -116,11 +116,12 @@ def read_clean_trips(spark: SparkSession, out: str) -> DataFrame:
     return spark.read.parquet(f"{out}/outcome=clean").drop("reason")
 
 
-def csv_roundtrip(spark: SparkSession, root: str, out: str | None = None, single_file_copy: bool = False) -> DataFrame:
+def csv_roundtrip(spark: SparkSession, root: str, out: str | None = None, single_file_copy: bool = False,
+                  max_rows_per_file: int = 50_000) -> DataFrame:
     """Write yellow trips as headered CSV files into a run-stamped folder and read them back
     typed, through a file pattern, with the header checked against the declared schema."""
     out = out or run_folder(spark, "yellow_trips_csv")
-    write_csv(_yellow(spark, root), f"{out}/files")
+    write_csv(_yellow(spark, root), f"{out}/files", max_rows_per_file=max_rows_per_file)
     if single_file_copy:
         write_csv(_yellow(spark, root), f"{out}/single", single_file=True)
     return read_csv(spark, f"{out}/files/*.csv", schemas.YELLOW_TRIPS)

@@ -42,11 +42,16 @@ def read_csv(spark: SparkSession, path: str, schema: T.StructType, multiline: bo
     )
 
 
-def write_csv(df: DataFrame, folder: str, single_file: bool = False) -> str:
-    """Write ``df`` as headered CSV into ``folder`` (one file per partition) and return it.
+def write_csv(df: DataFrame, folder: str, single_file: bool = False, max_rows_per_file: int | None = None) -> str:
+    """Write ``df`` as headered CSV into ``folder`` and return it.
 
-    ``single_file`` funnels everything through one task, so use it only for small results.
+    Each task writes its own files, cut every ``max_rows_per_file`` rows if given, so the
+    export needs no shuffle.  ``single_file`` funnels everything through one task, so use
+    it only for small results.
     """
     out = df.coalesce(1) if single_file else df
-    out.write.mode("errorifexists").options(**CSV_OPTIONS).csv(folder)
+    writer = out.write.mode("errorifexists").options(**CSV_OPTIONS)
+    if max_rows_per_file and not single_file:
+        writer = writer.option("maxRecordsPerFile", int(max_rows_per_file))
+    writer.csv(folder)
     return folder
