@@ -103,7 +103,7 @@ def _with_first_edge(table: DataFrame, key: str, other: str) -> DataFrame:
     )
 
 
-def _propagate(state: DataFrame, table: DataFrame, on, carry: list, message: list, key: str) -> DataFrame:
+def _propagate(state: DataFrame, table: DataFrame, on, carry: list, message: list) -> DataFrame:
     """One round's rows: every state row once (``carry``) plus one ``message`` per matched edge.
 
     ``state`` is left-joined to the edge ``table`` on ``on``; rows without a match and the
@@ -123,9 +123,10 @@ def bfs_levels(seeds: Sequence[int], vertices: DataFrame, edges: DataFrame, forw
                max_rounds: int = MAX_ROUNDS) -> DataFrame:
     """Fewest hops from each seed to every vertex, or from every vertex to each seed.
 
-    ``seeds`` is a short list of vertex ids (a seed that is no vertex reaches nothing).  With ``forward`` a hop goes from ``src`` to ``dst``;
-    otherwise it goes backwards, which gives the hops *to* each seed.  The state holds one
-    row per (vertex, seed) with ``hops`` NULL until reached; it is also the result.  A round joins the vertices
+    ``seeds`` is a short list of vertex ids (a seed that is no vertex reaches nothing).
+    With ``forward`` a hop goes from ``src`` to ``dst``; otherwise it goes backwards, which
+    gives the hops *to* each seed.  The state holds one row per (vertex, seed) with
+    ``hops`` NULL until reached, and is also the result.  A round joins the vertices
     reached in the previous round to their hop edges and keeps the minimum per (vertex,
     seed): one shuffle, and the state is read once.  Parallel edges and self-loops never
     change a distance, so the hop table is the distinct non-loop pairs (bounded by the
@@ -150,8 +151,7 @@ def bfs_levels(seeds: Sequence[int], vertices: DataFrame, edges: DataFrame, forw
             rows = _propagate(
                 state, hop, on,
                 carry=[F.col("id").alias("id"), F.col("seed").alias("seed"), F.col("hops").alias("hops")],
-                message=[F.col("_to").alias("id"), F.col("seed").alias("seed"), F.lit(level + 1).alias("hops")],
-                key="id")
+                message=[F.col("_to").alias("id"), F.col("seed").alias("seed"), F.lit(level + 1).alias("hops")])
             state = rows.groupBy("id", "seed").agg(F.min("hops").alias("hops"))
             level += 1
         state = cut(state)
@@ -200,8 +200,7 @@ def components(vertices: DataFrame, edges: DataFrame, max_rounds: int = MAX_ROUN
                 carry=[F.col("id").alias("id"), F.col("component").alias("component"),
                        F.col("component").alias("previous")],
                 message=[F.col("_to").alias("id"), F.col("component").alias("component"),
-                         F.lit(None).cast("int").alias("previous")],
-                key="id")
+                         F.lit(None).cast("int").alias("previous")])
             merged = rows.groupBy("id").agg(F.min("component").alias("component"), F.max("previous").alias("previous"))
             state = merged.select("id", "component", (F.col("component") < F.col("previous")).alias("changed"))
             rounds += 1
@@ -253,8 +252,7 @@ def pagerank(vertices: DataFrame, edges: DataFrame, reset: float = 0.17, tol: fl
                 carry=[F.col("id").alias("id"), F.col("rank").alias("rank"), F.col("has_out").alias("has_out"),
                        F.lit(0.0).alias("received")],
                 message=[F.col("dst").alias("id"), F.lit(None).cast("double").alias("rank"),
-                         F.lit(None).cast("boolean").alias("has_out"), (F.col("delta") * F.col("share")).alias("received")],
-                key="id")
+                         F.lit(None).cast("boolean").alias("has_out"), (F.col("delta") * F.col("share")).alias("received")])
             merged = rows.groupBy("id").agg(
                 F.max("rank").alias("rank"), F.max("has_out").alias("has_out"), F.sum("received").alias("received"))
             new_delta = F.lit(damping) * F.col("received")
