@@ -1,9 +1,10 @@
 """Graph operators on plain DataFrames.
 
 A graph is two DataFrames: ``vertices(id, ...)`` and ``edges(src, dst)``, one edge row
-per observation, so parallel edges and self-loops are kept.  Iterative algorithms run a
-driver loop of joins and aggregations; only a stop flag or a scalar total reaches the
-driver, and every round's state is checkpointed to the shared folder.
+per observation, so parallel edges and self-loops are kept (or collapsed pair counts, see
+:func:`pair_counts`).  Iterative algorithms run a driver loop of joins and aggregations;
+only a stop flag or a scalar total reaches the driver, and the state is checkpointed to
+the shared folder every few rounds.
 """
 
 from __future__ import annotations

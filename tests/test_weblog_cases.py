@@ -91,3 +91,36 @@ def test_approximate_hosts_within_five_percent(spark, test_data):
     assert approx.keys() == exact.keys()
     for w, n in exact.items():
         assert abs(approx[w] - n) <= 0.05 * n
+
+
+def python_records(value):
+    """Plain-Python statement of the record rules, for comparison."""
+    out = []
+    for token in value.split(" "):
+        fields = token.split(",")
+        named = [fields[i] if i < len(fields) else None for i in range(7)]
+        raw = named[6]
+        digits = raw[1:] if raw and raw[0] in "+-" else raw
+        number = int(raw) if raw is not None and digits and digits.isascii() and digits.isdigit() else None
+        if number is not None and not -(2 ** 63) <= number < 2 ** 63:
+            number = None
+        bad = len(fields) != 7 or (raw != "-" and number is None)
+        out.append((token, *named[:6], number, bad, len(fields)))
+    return out
+
+
+def test_random_lines_parse_like_plain_python(spark):
+    import random
+
+    rnd = random.Random(11)
+    alphabet = ["a", "B", "7", "0", ",", " ", "-", "+", "/", "%", "é", "gif"]
+    values = ["".join(rnd.choice(alphabet) for _ in range(rnd.randint(0, 30))) for _ in range(1500)]
+    values += ["1,h,t,GET,/x,200,99999999999999999999", "1,h,t,GET,/x,200,-5", "1,h,t,GET,/x,200, 5"]
+    df = lines(spark, values)
+    got = sorted((r.logs, r.idx, r.hostname, r.time, r.method, r.resource, r.responsecode, r.bytes)
+                 for r in weblogs.parse(df).collect())
+    want = sorted(r[:8] for v in values for r in python_records(v))
+    assert got == want
+    got_bad = sorted((r.logs, r.field_count) for r in weblogs.malformed_records(df).collect())
+    want_bad = sorted((r[0], r[9]) for v in values for r in python_records(v) if r[8])
+    assert got_bad == want_bad
