@@ -15,10 +15,11 @@ def has_at_most(df: DataFrame, max_rows: int) -> bool:
     return df.limit(max_rows + 1).count() <= max_rows
 
 
-def sized_for_broadcast(df: DataFrame, max_rows: int = MAX_BROADCAST_ROWS) -> DataFrame:
-    """``df`` with a broadcast hint when its row count is proven small, else unchanged.
+def sized_for_broadcast(df: DataFrame, max_rows: int | None = None) -> DataFrame:
+    """``df`` with a broadcast hint when its row count is proven at most ``max_rows``
+    (default :data:`MAX_BROADCAST_ROWS`), else unchanged.
 
     Without the hint Spark plans a shuffle join, and adaptive execution can still switch
     to a broadcast at run time from the measured size.
     """
-    return F.broadcast(df) if has_at_most(df, max_rows) else df
+    return F.broadcast(df) if has_at_most(df, max_rows or MAX_BROADCAST_ROWS) else df

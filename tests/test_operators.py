@@ -30,3 +30,21 @@ def test_first_broken_rule_counts_null_as_broken(spark):
 def test_broadcast_check_reads_no_more_than_needed(spark):
     df = spark.range(100)
     assert has_at_most(df, 100) and not has_at_most(df, 99)
+
+
+def test_dimension_join_falls_back_to_a_shuffle_join_beyond_the_bound(spark, monkeypatch, test_data):
+    from tessera.jobs import taxi as jobs
+    from tessera.operators import joins
+
+    root = f"{test_data}/sf0.001"
+    expected = sorted(jobs.route_month_tips(spark, root).collect())
+    monkeypatch.setattr(joins, "MAX_BROADCAST_ROWS", 10)
+    saved = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        df = jobs.route_month_tips(spark, root)
+        plan = df._jdf.queryExecution().executedPlan().toString()
+        assert "BroadcastHashJoin" not in plan
+        assert sorted(df.collect()) == expected
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", saved)

@@ -16,3 +16,40 @@ def test_run_folders_live_under_the_configured_checkpoint_folder(spark):
     assert root.rstrip("/").endswith("checkpoints")
     a, b = run_folder(spark, "job"), run_folder(spark, "job")
     assert a.startswith(root + "/runs/job-") and a != b
+
+
+class _Conf:
+    def __init__(self, values):
+        self.values = values
+
+    def get(self, key, default=None):
+        return self.values.get(key, default)
+
+
+class _Context:
+    def __init__(self, master, checkpoint=None):
+        self.master = master
+        self.checkpoint = checkpoint
+
+    def getConf(self):
+        return _Conf({})
+
+    def getCheckpointDir(self):
+        return self.checkpoint
+
+    def setCheckpointDir(self, folder):
+        self.checkpoint = folder
+
+
+class _Session:
+    def __init__(self, master, conf=None):
+        self.conf = _Conf(conf or {})
+        self.sparkContext = _Context(master)
+
+
+def test_cluster_session_without_a_shared_folder_is_an_error():
+    import pytest
+
+    with pytest.raises(RuntimeError):
+        checkpoint_root(_Session("yarn"))
+    assert checkpoint_root(_Session("yarn", {"spark.checkpoint.dir": "hdfs:///shared/ck/"})) == "hdfs:///shared/ck"
