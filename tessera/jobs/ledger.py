@@ -63,6 +63,10 @@ def blocks_per_day(spark: SparkSession, root: str) -> DataFrame:
     return ledger.blocks_per_day(_blocks(spark, root))
 
 
+def miner_share_daily(spark: SparkSession, root: str) -> DataFrame:
+    return ledger.miner_share_daily(_blocks(spark, root))
+
+
 def top_senders(spark: SparkSession, root: str) -> DataFrame:
     return ledger.top_senders(_txs(spark, root))
 

@@ -8,7 +8,7 @@ reach the scan, and aggregates run map-side before their shuffles.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tessera.functions.dates import epoch_range_of_days, utc_date_from_epoch
@@ -156,6 +156,17 @@ def blocks_per_day(blocks: DataFrame) -> DataFrame:
     )
 
 
+def miner_share_daily(blocks: DataFrame) -> DataFrame:
+    """Per UTC day and miner: block rows and their share of the day's block rows.
+
+    Counted per (day, miner) first; the day total is then a window over that small
+    table, whose partitions hold one row per miner active that day.
+    """
+    per_miner = with_block_date(blocks).groupBy("block_date", "miner").agg(F.count(F.lit(1)).alias("block_count"))
+    day = Window.partitionBy("block_date")
+    return per_miner.withColumn("share", F.col("block_count") / F.sum("block_count").over(day))
+
+
 def top_senders(txs: DataFrame, k: int = 10) -> DataFrame:
     """The ``k`` senders with the most distinct transaction hashes, ties by address."""
     return (
@@ -267,6 +278,12 @@ SELECT {_DATE} AS block_date, count(*) AS block_count,
 FROM eth_blocks b GROUP BY 1
 """
 
+MINER_SHARE_DAILY_SQL = f"""
+SELECT block_date, miner, block_count,
+       CAST(block_count AS DOUBLE) / sum(block_count) OVER (PARTITION BY block_date) AS share
+FROM (SELECT {_DATE} AS block_date, b.miner, count(*) AS block_count FROM eth_blocks b GROUP BY 1, 2)
+"""
+
 TOP_SENDERS_SQL = """
 SELECT from_address, count(DISTINCT hash) AS tx_count FROM eth_transactions
 WHERE from_address IS NOT NULL GROUP BY 1 ORDER BY tx_count DESC, from_address LIMIT 10

@@ -17,6 +17,7 @@ CASES = [
     (ledger.blocks_per_day, sql.BLOCKS_PER_DAY_SQL),
     (ledger.duplicate_transactions, sql.DUPLICATE_TRANSACTIONS_SQL),
     (ledger.reorged_heights, sql.REORGED_HEIGHTS_SQL),
+    (ledger.miner_share_daily, sql.MINER_SHARE_DAILY_SQL),
     (ledger.transactions_with_blocks, sql.TRANSACTIONS_WITH_BLOCKS_SQL),
     (ledger.ledger_incremental_load, sql.STORED_TRANSACTIONS_SQL),
 ]
