@@ -1,6 +1,6 @@
 """Command line: run one query over a folder of Parquet tables.
 
-    python -m tessera QUERY TABLES_DIR [--out PATH] [--show N] [--master local[8]]
+    python -m tessera QUERY TABLES_DIR [--out PATH] [--show N] [--explain] [--master local[8]]
 
 Without ``--out`` the first rows are printed; with it the result is written as Parquet.
 Jobs that write side outputs put them under ``spark.checkpoint.dir`` (pass it with
@@ -33,6 +33,7 @@ def main(argv=None) -> None:
     parser.add_argument("tables_dir")
     parser.add_argument("--out")
     parser.add_argument("--show", type=int, default=20)
+    parser.add_argument("--explain", action="store_true", help="print the formatted physical plan instead of running")
     parser.add_argument("--master")
     parser.add_argument("--conf", action="append", default=[], help="key=value session setting")
     parser.add_argument("--table", action="append", default=[],
@@ -45,7 +46,9 @@ def main(argv=None) -> None:
     spark = build_session(args.master, conf=conf)
     try:
         df = jobs[args.query](spark, args.tables_dir)
-        if args.out:
+        if args.explain:
+            df.explain("formatted")
+        elif args.out:
             df.write.mode("errorifexists").parquet(args.out)
         else:
             df.show(args.show, truncate=False)
