@@ -162,7 +162,8 @@ SELECT window_start, window_end, hostname, count(*) AS request_count FROM ({_WIN
 """
 
 HOST_BYTES_SQL = f"""
-SELECT * FROM (SELECT window_start, window_end, hostname, sum(bytes) AS total_bytes FROM ({_WINDOWED}) GROUP BY 1, 2, 3)
+SELECT * FROM (SELECT window_start, window_end, hostname, CAST(sum(bytes) AS BIGINT) AS total_bytes
+              FROM ({_WINDOWED}) GROUP BY 1, 2, 3)
 WHERE hostname IS NOT NULL AND total_bytes IS NOT NULL
 """
 
