@@ -30,3 +30,17 @@ def test_no_python_evaluation(spark):
     for df in (taxi.route_month_tips(spark, data_dir("sf0.001")), ledger.daily_tx_fees(spark, data_dir("sf0.001"))):
         p = plan(df)
         assert "Python" not in p and "ArrowEval" not in p
+
+
+def test_aggregates_combine_before_their_shuffles(spark):
+    root = data_dir("sf0.001")
+    p = plan(taxi.route_month_tips(spark, root))
+    assert p.index("partial_count") > p.index("Exchange hashpartitioning(month")
+    p = plan(ledger.tx_block_count(spark, root))
+    # both sides are counted per hash before they meet
+    assert p.count("partial_count") >= 2
+
+
+def test_join_count_never_ships_joined_rows(spark):
+    p = plan(ledger.tx_block_count(spark, data_dir("sf0.001")))
+    assert "ReadSchema: struct<block_hash:string>" in p and "ReadSchema: struct<hash:string>" in p
