@@ -10,6 +10,7 @@ Jobs that write side outputs put them under ``spark.checkpoint.dir`` (pass it wi
 from __future__ import annotations
 
 import argparse
+import inspect
 
 from tessera.jobs import ledger, streams, taxi, weblogs, zone_graph
 from tessera.session import build_session
@@ -18,10 +19,13 @@ JOB_MODULES = (taxi, ledger, zone_graph, weblogs, streams)
 
 
 def available() -> dict:
+    """Every runner ``fn(spark, root, ...)`` defined in the job modules, by name."""
     found = {}
     for module in JOB_MODULES:
         for name, fn in vars(module).items():
-            if callable(fn) and not name.startswith("_") and getattr(fn, "__module__", "") == module.__name__:
+            if not inspect.isfunction(fn) or name.startswith("_") or fn.__module__ != module.__name__:
+                continue
+            if list(inspect.signature(fn).parameters)[:2] == ["spark", "root"]:
                 found[name] = fn
     return found
 
