@@ -53,3 +53,11 @@ def test_cluster_session_without_a_shared_folder_is_an_error():
     with pytest.raises(RuntimeError):
         checkpoint_root(_Session("yarn"))
     assert checkpoint_root(_Session("yarn", {"spark.checkpoint.dir": "hdfs:///shared/ck/"})) == "hdfs:///shared/ck"
+
+
+def test_command_line_lists_runners_over_a_table_folder():
+    from tessera.__main__ import available
+
+    found = available()
+    assert {"taxi_tip_report", "ledger_daily_report", "zone_graph_analysis", "log_stream_monitor"} <= set(found)
+    assert "load_ledger_batch" not in found and "write_enriched_transactions" not in found
