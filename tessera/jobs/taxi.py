@@ -89,6 +89,10 @@ def zone_hourly_demand(spark: SparkSession, root: str) -> DataFrame:
     return taxi.zone_hourly_demand(_yellow(spark, root), _zones(spark, root))
 
 
+def zone_tip_outliers(spark: SparkSession, root: str) -> DataFrame:
+    return taxi.zone_tip_outliers(_yellow(spark, root), _zones(spark, root))
+
+
 def duplicate_trip_rows(spark: SparkSession, root: str) -> DataFrame:
     return taxi.duplicate_trip_rows(_yellow(spark, root))
 

@@ -208,6 +208,39 @@ def zone_hourly_demand(trips: DataFrame, zones: DataFrame, pickup: str = YELLOW_
         "location_id", "borough", "zone", "weekday", "hour", "trip_count", "total_fare")
 
 
+def zone_tip_outliers(trips: DataFrame, zones: DataFrame, pickup: str = YELLOW_PICKUP,
+                      fence: float = 1.5, accuracy: int = 10_000) -> DataFrame:
+    """Trips whose tip share of the fare lies outside their (pickup zone, month) fences.
+
+    Over trips in known pickup zones with a positive fare and a tip, ``tip_share`` is
+    ``tip_amount / fare_amount``.  Per (zone, month), the quartiles of the share come from
+    mergeable percentile sketches (exact ranks within ``1 / accuracy``); the fences are
+    ``q1 - fence * iqr`` and ``q3 + fence * iqr``.  The quartile table has one row per
+    zone and month, so it is joined back by broadcast after a row-count check.
+    """
+    lookup = sized_for_broadcast(zone_lookup(zones).select("location_id", "borough", "zone"))
+    shares = (
+        trips.where((F.col("fare_amount") > 0) & F.col("tip_amount").isNotNull())
+        .select(F.col("PULocationID").alias("location_id"), F.month(F.col(pickup)).alias("month"),
+                pickup, "fare_amount", "tip_amount",
+                (F.col("tip_amount") / F.col("fare_amount")).alias("tip_share"))
+        .join(lookup, "location_id")
+    )
+    quartiles = shares.groupBy("location_id", "month").agg(
+        F.percentile_approx("tip_share", [0.25, 0.75], accuracy).alias("_q"))
+    bounds = quartiles.select(
+        "location_id", "month",
+        (F.col("_q")[0] - F.lit(fence) * (F.col("_q")[1] - F.col("_q")[0])).alias("low_fence"),
+        (F.col("_q")[1] + F.lit(fence) * (F.col("_q")[1] - F.col("_q")[0])).alias("high_fence"),
+    )
+    return (
+        shares.join(sized_for_broadcast(bounds), ["location_id", "month"])
+        .where((F.col("tip_share") < F.col("low_fence")) | (F.col("tip_share") > F.col("high_fence")))
+        .select("location_id", "borough", "zone", "month", pickup, "fare_amount", "tip_amount", "tip_share",
+                "low_fence", "high_fence")
+    )
+
+
 def duplicate_trip_rows(trips: DataFrame) -> DataFrame:
     """Trip rows seen more than once (all columns equal, NULL equal to NULL), with ``copies``."""
     from tessera.operators.duplicates import repeated_rows

@@ -167,3 +167,31 @@ def test_jobs_read_csv_exports_named_in_the_session(spark, scratch, test_data):
     finally:
         for k in keys:
             spark.conf.unset(k)
+
+
+def test_tip_outliers_against_exact_quartiles(spark, test_data):
+    import collections
+    import math
+
+    from tessera.jobs import taxi as jobs
+
+    root = f"{test_data}/sf0.01"
+    got = jobs.zone_tip_outliers(spark, root).collect()
+    known = {r.LocationID for r in jobs._zones(spark, root).collect()}
+    groups = collections.defaultdict(list)
+    for r in jobs._yellow(spark, root).collect():
+        if r.fare_amount is not None and r.fare_amount > 0 and r.tip_amount is not None and r.PULocationID in known:
+            groups[(r.PULocationID, r.tpep_pickup_datetime.month)].append(r.tip_amount / r.fare_amount)
+
+    def quantile(values, q):
+        # smallest value with at least a share q of the values at or below it
+        values = sorted(values)
+        return values[max(0, math.ceil(q * len(values)) - 1)]
+
+    want = []
+    for key, values in groups.items():
+        q1, q3 = quantile(values, 0.25), quantile(values, 0.75)
+        lo, hi = q1 - 1.5 * (q3 - q1), q3 + 1.5 * (q3 - q1)
+        want += [(key, v) for v in values if v < lo or v > hi]
+    assert sorted(((r.location_id, r.month), r.tip_share) for r in got) == sorted(want)
+    assert all(r.tip_share < r.low_fence or r.tip_share > r.high_fence for r in got)
