@@ -21,7 +21,7 @@ MAX_ROUNDS = 10_000
 # Rounds planned lazily between two checkpoints.  Extra rounds after convergence change
 # nothing (an empty frontier reaches nothing; no sender means no change), so the stop
 # test only needs to run at checkpoints.
-ROUNDS_PER_CHECKPOINT = 4
+ROUNDS_PER_CHECKPOINT = 6
 
 
 class NoConvergence(RuntimeError):
