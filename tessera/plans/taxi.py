@@ -108,7 +108,7 @@ def top_tip_routes(stats: DataFrame, k: int = 10) -> DataFrame:
     return stats.orderBy(F.col("average_tip_per_trip").desc_nulls_last(), F.col("month").asc(), F.col("route").asc()).limit(k)
 
 
-def quarantine_rules(zones: DataFrame, pickup: str = YELLOW_PICKUP, dropoff: str = YELLOW_DROPOFF,
+def quarantine_rules(pickup: str = YELLOW_PICKUP, dropoff: str = YELLOW_DROPOFF,
                      year_start: str = "2023-01-01 00:00:00", year_end: str = "2024-01-01 00:00:00"):
     """The trip rules, in the order they are checked, over columns added by :func:`trip_quarantine`."""
     return [
@@ -131,14 +131,14 @@ def tag_trip_rules(trips: DataFrame, zones: DataFrame, pickup: str = YELLOW_PICK
                    dropoff: str = YELLOW_DROPOFF) -> DataFrame:
     """Every trip with ``reason``: the first rule it breaks, NULL for a clean trip."""
     flagged = _flag_known_zones(trips, zones)
-    reason = first_broken_rule(quarantine_rules(zones, pickup, dropoff))
+    reason = first_broken_rule(quarantine_rules(pickup, dropoff))
     return flagged.select(*[F.col(f"`{c}`") for c in trips.columns], reason.alias("reason"))
 
 
 def trip_quarantine(trips: DataFrame, zones: DataFrame, pickup: str = YELLOW_PICKUP,
                     dropoff: str = YELLOW_DROPOFF) -> tuple[DataFrame, DataFrame]:
     """``(quarantined, clean)`` trips; quarantined rows carry the first rule they break."""
-    quarantined, clean = split_by_rules(_flag_known_zones(trips, zones), quarantine_rules(zones, pickup, dropoff))
+    quarantined, clean = split_by_rules(_flag_known_zones(trips, zones), quarantine_rules(pickup, dropoff))
     cols = [F.col(f"`{c}`") for c in trips.columns]
     return quarantined.select(*cols, "reason"), clean.select(*cols)
 
