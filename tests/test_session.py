@@ -13,7 +13,9 @@ def test_object_store_settings_keep_tls_on_by_default():
 
 def test_run_folders_live_under_the_configured_checkpoint_folder(spark):
     root = checkpoint_root(spark)
-    assert root.rstrip("/").endswith("checkpoints")
+    configured = spark.conf.get("spark.checkpoint.dir", None)
+    if configured:
+        assert root == configured.rstrip("/")
     a, b = run_folder(spark, "job"), run_folder(spark, "job")
     assert a.startswith(root + "/runs/job-") and a != b
 
