@@ -6,7 +6,8 @@ from tessera.jobs import ledger, taxi, weblogs
 from tests.sqlcheck import data_dir, normalized
 
 QUERIES = [taxi.route_month_tips, taxi.trip_quarantine, taxi.daily_trip_counts, ledger.daily_first_tx_fees,
-           ledger.block_dates, weblogs.parse_logs, weblogs.malformed_log_records]
+           ledger.block_dates, weblogs.parse_logs, weblogs.malformed_log_records, weblogs.host_request_counts,
+           weblogs.line_record_totals, weblogs.late_log_lines]
 
 
 @pytest.mark.parametrize("query", QUERIES, ids=[q.__name__ for q in QUERIES])
