@@ -243,8 +243,7 @@ def pagerank(vertices: DataFrame, edges: DataFrame, reset: float = 0.17, tol: fl
     rounds = 0
     while rounds < max_rounds:
         if is_empty(state.where(sending)):
-            total = state.agg(F.sum("rank")).first()[0]
-            count = state.count()
+            total, count = state.agg(F.sum("rank"), F.count(F.lit(1))).first()
             scale = count / total if total else 0.0
             return state.select("id", (F.col("rank") * F.lit(scale)).alias("pagerank"))
         for _ in range(ROUNDS_PER_CHECKPOINT):
