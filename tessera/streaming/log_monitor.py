@@ -17,6 +17,7 @@ from collections.abc import Callable, Iterable
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.utils import AnalysisException
 
 from tessera import schemas
 from tessera.plans import weblogs
@@ -196,10 +197,52 @@ def start_window_count_partials(lines: DataFrame, sink: str, checkpoint: str, tr
     )
 
 
+COMPACTED = "_compacted"
+THROUGH_COLUMN = "through_batch"
+_WINDOW_KEY = ["window_start", "window_end", "hostname"]
+
+
+def _sum_counts(df: DataFrame) -> DataFrame:
+    return df.groupBy(*_WINDOW_KEY).agg(F.sum("request_count").cast("bigint").alias("request_count"))
+
+
+def _latest_compaction(spark: SparkSession, sink: str) -> tuple[DataFrame | None, int]:
+    try:
+        compacted = spark.read.parquet(f"{sink}/{COMPACTED}")
+    except AnalysisException:
+        return None, -1
+    through = compacted.agg(F.max(THROUGH_COLUMN)).first()[0]
+    if through is None:
+        return None, -1
+    return compacted.where(F.col(THROUGH_COLUMN) == F.lit(through)).drop(THROUGH_COLUMN), int(through)
+
+
 def window_count_totals(spark: SparkSession, sink: str) -> DataFrame:
-    """Per (window, host): the sum of all batches' partial counts."""
-    return (
-        spark.read.parquet(sink)
-        .groupBy("window_start", "window_end", "hostname")
-        .agg(F.sum("request_count").cast("bigint").alias("request_count"))
-    )
+    """Per (window, host): the latest compaction plus the partial counts of later batches."""
+    base, through = _latest_compaction(spark, sink)
+    later = spark.read.parquet(sink).where(F.col(BATCH_COLUMN) > F.lit(through))
+    later = later.select(*_WINDOW_KEY, "request_count")
+    return _sum_counts(later if base is None else base.unionByName(later))
+
+
+def compact_window_counts(spark: SparkSession, sink: str) -> int:
+    """Fold every partial batch written so far into one compacted table; return its last batch id.
+
+    Readers use the newest compaction plus later batches, so reading cost stays bounded as
+    batches accumulate.  Compacting again only adds a newer compaction; nothing is deleted,
+    and a compaction that fails part-way leaves the previous one in use.
+    """
+    parts = spark.read.parquet(sink)
+    through = parts.agg(F.max(BATCH_COLUMN)).first()[0]
+    if through is None:
+        return -1
+    totals = _sum_counts(_restrict(parts, spark, sink, int(through)))
+    totals.write.mode("overwrite").parquet(f"{sink}/{COMPACTED}/{THROUGH_COLUMN}={int(through)}")
+    return int(through)
+
+
+def _restrict(parts: DataFrame, spark: SparkSession, sink: str, through: int) -> DataFrame:
+    base, done = _latest_compaction(spark, sink)
+    fresh = parts.where((F.col(BATCH_COLUMN) > F.lit(done)) & (F.col(BATCH_COLUMN) <= F.lit(through)))
+    fresh = fresh.select(*_WINDOW_KEY, "request_count")
+    return fresh if base is None else base.unionByName(fresh)

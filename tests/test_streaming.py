@@ -60,6 +60,8 @@ def test_restarts_count_every_record_once(spark, scratch, test_data):
             q = log_monitor.start_window_count_partials(
                 log_monitor.read_line_files(spark, f"{src}/*/*.parquet"), f"{scratch}/partials", f"{scratch}/ck")
             q.awaitTermination()
+        if i == 1:  # fold the first batches together; later batches stay partial
+            log_monitor.compact_window_counts(spark, f"{scratch}/partials")
     got = log_monitor.window_count_totals(spark, f"{scratch}/partials")
     want = jobs.host_request_counts(spark, root)
     assert sorted(got.collect()) == sorted(want.select(*got.columns).collect())
@@ -83,3 +85,15 @@ def test_appended_records_are_written_once_even_when_restarted(spark, scratch, t
         log_monitor.read_line_files(spark, table_pattern(root, "log_lines")), f"{out}/records", f"{out}/checkpoint")
     log_monitor.drain_and_stop([again])
     assert spark.read.parquet(f"{out}/records").count() == first.count()
+
+
+def test_compaction_keeps_totals(spark, scratch):
+    rows = [(b, dt.datetime(2026, 1, 1, 0, 0, s % 60, tzinfo=UTC), f"h{s % 3}", 1) for b in range(4) for s in range(b, 40, 7)]
+    df = spark.createDataFrame(rows, "batch_id int, window_start timestamp, hostname string, request_count bigint")
+    df = df.withColumn("window_end", F.col("window_start"))
+    for b in range(4):
+        df.where(F.col("batch_id") == b).drop("batch_id").write.parquet(f"{scratch}/sink/batch_id={b}")
+    before = sorted(log_monitor.window_count_totals(spark, f"{scratch}/sink").collect())
+    assert log_monitor.compact_window_counts(spark, f"{scratch}/sink") == 3
+    assert log_monitor.compact_window_counts(spark, f"{scratch}/sink") == 3
+    assert sorted(log_monitor.window_count_totals(spark, f"{scratch}/sink").collect()) == before
