@@ -12,6 +12,7 @@ row of the highest batch id (update mode) or the whole highest batch (complete m
 from __future__ import annotations
 
 import os
+import time
 from collections.abc import Callable, Iterable
 
 from pyspark.sql import DataFrame, SparkSession
@@ -166,12 +167,29 @@ def run_monitor(spark: SparkSession, source: str, out: str) -> DataFrame:
     """Replay the line files at ``source`` through the monitor and return the final running
     successful-GET counts per host.
 
-    Replayed files are all present at the start, so every query runs with an
-    ``availableNow`` trigger: it processes what is there and stops by itself, instead of
-    waiting for the next 10-second tick of the live schedule.
+    Replayed files are all present at the start: the record and window queries run with an
+    ``availableNow`` trigger and stop by themselves; the running counts keep their
+    complete-mode 10-second schedule, whose first batch starts at once, and are stopped
+    as soon as they have read as many lines as the finished queries did.
     """
-    now = {"availableNow": True}
-    drain_and_stop(start_monitor(read_line_files(spark, source), out, trigger=now, running_trigger=now))
+    queries = start_monitor(read_line_files(spark, source), out, trigger={"availableNow": True})
+    *finite, running = queries
+    try:
+        for q in finite:
+            q.awaitTermination()
+            if q.exception() is not None:
+                raise q.exception()
+        lines_read = sum(p["numInputRows"] for p in finite[0].recentProgress)
+        while True:
+            if running.exception() is not None:
+                raise running.exception()
+            progress = running.recentProgress
+            if progress and sum(p["numInputRows"] for p in progress) >= lines_read:
+                break
+            time.sleep(0.2)
+    finally:
+        for q in queries:
+            q.stop()
     return latest_batch(spark, f"{out}/successful_gets_by_host")
 
 
