@@ -123,3 +123,11 @@ def test_collapsed_pairs_give_the_same_ranks_and_hops(spark):
     pairs = graph.pair_counts(e)
     assert {r.id: r.pagerank for r in graph.pagerank(v, pairs, weight="trips").collect()} == pytest.approx(SMALL_GRAPH_RANKS, abs=1e-9)
     assert {r.id: r.distance for r in graph.hops_to(v, pairs, [1]).collect()} == {1: 0, 2: 1, 3: 2, 4: 3, 5: None, 6: 3}
+
+
+def test_graph_without_edges(spark):
+    v = spark.createDataFrame([(1,), (2,), (3,)], "id int")
+    e = spark.createDataFrame([], "src int, dst int")
+    assert {r.id: r.pagerank for r in graph.pagerank(v, e).collect()} == pytest.approx({1: 1.0, 2: 1.0, 3: 1.0})
+    assert {r.id: r.distance for r in graph.hops_to(v, e, [2]).collect()} == {1: None, 2: 0, 3: None}
+    assert {r.id: r.component for r in graph.components(v, e).collect()} == {1: 1, 2: 2, 3: 3}

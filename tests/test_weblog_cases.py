@@ -124,3 +124,10 @@ def test_random_lines_parse_like_plain_python(spark):
     got_bad = sorted((r.logs, r.field_count) for r in weblogs.malformed_records(df).collect())
     want_bad = sorted((r[0], r[9]) for v in values for r in python_records(v) if r[8])
     assert got_bad == want_bad
+
+
+def test_empty_line_table(spark):
+    empty = spark.createDataFrame([], "line_no bigint, value string, timestamp timestamp")
+    assert weblogs.late_lines(empty).count() == 0
+    assert weblogs.line_record_totals(empty).count() == 0
+    assert weblogs.parse(empty).count() == 0
