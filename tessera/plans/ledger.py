@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from tessera.functions.dates import epoch_range_of_days, utc_date_from_epoch
 from tessera.functions.money import exact_wei_sum, wei_product
+from tessera.operators.distinct import distinct_estimate
 from tessera.operators.duplicates import repeated_rows
 
 
@@ -178,13 +179,14 @@ def top_senders(txs: DataFrame, k: int = 10) -> DataFrame:
 
 
 def daily_unique_senders_approx(txs: DataFrame, rsd: float = 0.01) -> DataFrame:
-    """Per UTC day of ``block_timestamp``: HyperLogLog++ estimate of distinct senders.
+    """Per UTC day of ``block_timestamp``: estimated distinct senders.
 
-    Each group keeps a fixed-size sketch (a few kB at ``rsd=0.01``) that merges map-side,
-    so the cost does not grow with the number of senders per day.
+    Each day keeps a fixed-size HyperLogLog++ sketch (a few kB at ``rsd=0.01``) that merges
+    map-side, so busy days cost no more than quiet ones; days with few senders, where one
+    sketch collision would be a large relative error, are counted exactly.
     """
-    return txs.groupBy(utc_date_from_epoch("block_timestamp").alias("tx_date")).agg(
-        F.approx_count_distinct("from_address", rsd).cast("double").alias("approx_senders"))
+    dated = txs.select(utc_date_from_epoch("block_timestamp").alias("tx_date"), "from_address")
+    return distinct_estimate(dated, ["tx_date"], "from_address", "approx_senders", rsd)
 
 
 def gas_price_percentiles(txs: DataFrame, accuracy: int = 10_000) -> DataFrame:

@@ -2,7 +2,8 @@
 
 Every function here works on batch and streaming DataFrames alike (the streaming jobs
 in :mod:`tessera.streaming.log_monitor` reuse them), except :func:`late_lines`, which
-needs a global order.
+needs a global order, and :func:`distinct_hosts_per_window_approx`, which counts small
+windows exactly in a second pass.
 """
 
 from __future__ import annotations
@@ -11,6 +12,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tessera.functions.logfields import base10_integer, line_records, named_fields, record_fields
+from tessera.operators.distinct import distinct_estimate
 from tessera.operators.prefix import max_of_earlier
 from tessera.schemas import LOG_RECORD_FIELDS
 
@@ -93,12 +95,10 @@ def top_hosts_by_bytes(parsed: DataFrame, k: int = 10) -> DataFrame:
 
 def distinct_hosts_per_window_approx(parsed: DataFrame, length: str = WINDOW_LENGTH, slide: str = WINDOW_SLIDE,
                                      rsd: float = 0.01) -> DataFrame:
-    """HyperLogLog++ estimate of distinct hostnames per sliding window (fixed-size state)."""
-    return (
-        parsed.groupBy(_window(length, slide))
-        .agg(F.approx_count_distinct("hostname", rsd).cast("double").alias("approx_hosts"))
-        .select(*_window_columns(), "approx_hosts")
-    )
+    """Estimated distinct hostnames per sliding window: a fixed-size HyperLogLog++ sketch per
+    window, with windows of few hosts counted exactly."""
+    windowed = parsed.select(_window(length, slide).alias("window"), "hostname").select(*_window_columns(), "hostname")
+    return distinct_estimate(windowed, ["window_start", "window_end"], "hostname", "approx_hosts", rsd)
 
 
 def malformed_records(lines: DataFrame) -> DataFrame:

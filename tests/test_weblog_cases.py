@@ -2,6 +2,7 @@
 
 import datetime as dt
 
+import pytest
 from pyspark.sql import functions as F
 
 from tessera.plans import weblogs
@@ -80,10 +81,11 @@ def test_late_lines(spark):
     assert got == {3: 4_000_000, 6: 3_100_000}
 
 
-def test_approximate_hosts_within_five_percent(spark, test_data):
+@pytest.mark.parametrize("dataset", ["sf0.1", "odd"])
+def test_approximate_hosts_within_five_percent(spark, test_data, dataset):
     from tessera.jobs import weblogs as jobs
 
-    parsed = jobs.parse_logs(spark, f"{test_data}/sf0.1")
+    parsed = jobs.parse_logs(spark, f"{test_data}/{dataset}")
     approx = {r.window_start: r.approx_hosts for r in weblogs.distinct_hosts_per_window_approx(parsed).collect()}
     exact = {r.window_start: r.n for r in parsed.groupBy(F.window("timestamp", "60 seconds", "30 seconds"))
              .agg(F.count_distinct("hostname").alias("n")).select("window.start", "n")
