@@ -11,8 +11,12 @@ MAX_BROADCAST_ROWS = 200_000
 
 
 def has_at_most(df: DataFrame, max_rows: int) -> bool:
-    """True when ``df`` has at most ``max_rows`` rows; reads no more than ``max_rows + 1``."""
-    return df.limit(max_rows + 1).count() <= max_rows
+    """True when ``df`` has at most ``max_rows`` rows.
+
+    Every task counts its own rows, so ``df`` should be cheap to read: a stored table, or
+    one that :func:`tessera.operators.lineage.cut` has written.
+    """
+    return df.count() <= max_rows
 
 
 def sized_for_broadcast(df: DataFrame, max_rows: int | None = None) -> DataFrame:
