@@ -6,9 +6,10 @@ share a band are candidates.  Signatures sort most false candidates out, the ful
 confirm the rest, and links that hold make up components.
 
 A band shared by many texts is not turned into all of its pairs.  First each text is compared
-with the smallest id in the band.  Only texts that then still lie in other components than
-the bulk of their band are compared with all of it.  So no link between components is
-missed, while a large group of near copies costs about one comparison for each member.
+with the smallest id in the band.  Texts that then still lie in other components than the
+bulk of their band are compared with a few more of its members, and those that remain with
+all of them, block by block.  So no link between components is missed, while a large group
+of near copies costs a few comparisons for each member.
 """
 
 from __future__ import annotations
@@ -17,6 +18,7 @@ import hashlib
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -33,6 +35,10 @@ BANDS, BAND_ROWS = 24, 5
 HASHES = BANDS * BAND_ROWS
 # Signatures may fall short of the least similarity by this many standard deviations.
 SLACK = 4
+# Members of its largest component that a text outside it is compared with before all others.
+PIVOTS = 4
+# Texts of one band that are compared in one task, on either side.
+BLOCK = 200
 # Longer texts are hashed in pieces of about so many bytes.
 PIECE = 1 << 16
 
@@ -126,25 +132,84 @@ def full_sets(texts: DataFrame, words: int) -> DataFrame:
     return texts.mapInArrow(run, "id long, shingles array<long>")
 
 
-def confirm(pairs: DataFrame, signatures: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
-    """The pairs (a, b) whose full sets are alike enough; signatures rule most others out before."""
+def least_equal_minima(percent: int) -> int:
+    """Equal minima that a pair of the least similarity has at least, but for rare exceptions."""
     share = percent / 100
-    least = int(HASHES * share - SLACK * (HASHES * share * (1 - share)) ** 0.5)
+    return int(HASHES * share - SLACK * (HASHES * share * (1 - share)) ** 0.5)
+
+
+def confirm(pairs: DataFrame, data: DataFrame, percent: int) -> DataFrame:
+    """The pairs (a, b) whose full sets are alike enough; signatures rule most others out before."""
+    least = least_equal_minima(percent)
 
     def alike(batches):
         for batch in batches:
             a, b = (np.frombuffer(b"".join(batch.column(i).to_pylist()), np.uint8).reshape(-1, HASHES) for i in (2, 3))
             yield batch.select([0, 1]).filter(pa.array((a == b).sum(axis=1) >= least))
 
-    side = lambda table, name, value: table.select(F.col("id").alias(name), F.col(value).alias(f"{value}_{name}"))
-    likely = (pairs.join(side(signatures, "a", "signature"), "a").join(side(signatures, "b", "signature"), "b")
+    side = lambda name, value: data.select(F.col("id").alias(name), F.col(value).alias(f"{value}_{name}"))
+    likely = (pairs.join(side("a", "signature"), "a").join(side("b", "signature"), "b")
               .select("a", "b", "signature_a", "signature_b").mapInArrow(alike, "a long, b long"))
-    both = likely.join(side(sets, "a", "shingles"), "a").join(side(sets, "b", "shingles"), "b")
+    both = likely.join(side("a", "shingles"), "a").join(side("b", "shingles"), "b")
     shared = F.size(F.array_intersect("shingles_a", "shingles_b"))
     union = F.size("shingles_a") + F.size("shingles_b") - shared
     return both.where(100 * shared.cast("long") >= percent * union.cast("long")).select("a", "b")
 
 
+def divided_bands(members: DataFrame, found: DataFrame) -> DataFrame:
+    """The members of bands that still hold several components; ``main`` is the band's largest one."""
+    labelled = members.join(found.withColumnRenamed("node", "id"), "id", "left").select(
+        "band", "id", F.coalesce("component", "id").alias("component"))
+    parts = labelled.groupBy("band", "component").count()
+    bands = parts.groupBy("band").agg(
+        F.max_by("component", F.struct("count", "component")).alias("main"), F.count("*").alias("parts"),
+        F.sum("count").alias("size"), (F.sum("count") - F.max("count")).alias("outside")).where("parts > 1")
+    return cut(labelled.join(bands.drop("parts"), "band"))
+
+
+def compare_blocks(outside: pa.Table, members: pa.Table, percent: int, least: int) -> pa.Table:
+    """For each text outside the largest component, one confirmed link to each other component of the block."""
+    links = []
+    if outside.num_rows and members.num_rows:
+        others = members.to_pydict()
+        other_signatures = np.frombuffer(b"".join(others["signature"]), np.uint8).reshape(-1, HASHES)
+        other_bands, components = np.array(others["bands"]), np.array(others["component"])
+        sets = [np.array(s) for s in others["shingles"]]
+        for x in outside.to_pylist():
+            equal = (other_signatures == np.frombuffer(x["signature"], np.uint8)).sum(axis=1)
+            # A pair is compared in the first band that it shares.
+            number = x["bands"].index(x["band"])
+            earlier = (other_bands[:, :number] == np.array(x["bands"][:number])).any(axis=1)
+            likely = np.flatnonzero((equal >= least) & (components != x["component"]) & ~earlier)
+            own, reached = np.array(x["shingles"]), set()
+            for i in likely[np.argsort(-equal[likely], kind="stable")]:
+                if components[i] not in reached:
+                    shared = len(np.intersect1d(own, sets[i], assume_unique=True))
+                    if 100 * shared >= percent * (len(own) + len(sets[i]) - shared):
+                        reached.add(components[i])
+                        links.append((x["id"], others["id"][i]))
+    return pa.table({"a": pa.array([a for a, _ in links], pa.int64()), "b": pa.array([b for _, b in links], pa.int64())})
+
+
+def confirm_rest(divided: DataFrame, data: DataFrame, percent: int) -> DataFrame:
+    """Links between the components of each band: all texts outside the largest against all members."""
+    least = least_equal_minima(percent)
+    blocks = lambda size: F.ceil(F.col(size) / BLOCK).cast("int")
+    place = lambda size: F.pmod(F.xxhash64("id"), blocks(size)).cast("int")
+    every = lambda size: F.explode(F.sequence(F.lit(0), blocks(size) - 1))
+    key = ["band", "i", "j"]
+    outside = divided.where("component != main").withColumn("i", place("outside")).withColumn("j", every("size"))
+    members = divided.withColumn("j", place("size")).withColumn("i", every("outside"))
+    sides = [side.select(*key, "id", "component", F.lit(is_outside).alias("outside"))
+             for side, is_outside in ((outside, True), (members, False))]
+
+    def run(block):
+        chosen = block.column("outside")
+        return compare_blocks(block.filter(chosen), block.filter(pc.invert(chosen)), percent, least)
+
+    return sides[0].union(sides[1]).join(data, "id").groupBy(*key).applyInArrow(run, "a long, b long")
+
+
 def near_duplicates(documents: DataFrame, id_col: str, text_col: str = "text", words: int = SHINGLE_WORDS,
                     percent: int = LEAST_PERCENT) -> DataFrame:
     """Group near-duplicate texts.
@@ -166,27 +231,19 @@ def near_duplicates(documents: DataFrame, id_col: str, text_col: str = "text", w
     members = cut(banded.join(shared, "band").select("band", "id", "center").distinct())
     ids = cut(members.select("id").distinct())
     small = sized_for_broadcast(ids)
-    signatures = cut(rows.join(small, "id", "left_semi").select("id", "signature").dropDuplicates(["id"]))
-    sets = cut(full_sets(texts.join(small, "id", "left_semi"), words).dropDuplicates(["id"]))
+    sets = full_sets(texts.join(small, "id", "left_semi"), words).dropDuplicates(["id"])
+    data = cut(rows.join(small, "id", "left_semi").select("id", "bands", "signature").dropDuplicates(["id"]).join(sets, "id"))
 
     stars = members.where("id > center").select(F.col("center").alias("a"), F.col("id").alias("b")).distinct()
-    links = cut(confirm(stars, signatures, sets, percent))
-    found = connected_components(links)
-
-    # Bands whose members still lie in several components: compare those outside the largest one.
-    labelled = members.join(found.withColumnRenamed("node", "id"), "id", "left").select(
-        "band", "id", F.coalesce("component", "id").alias("component"))
-    parts = labelled.groupBy("band", "component").count()
-    split = parts.groupBy("band").agg(F.max_by("component", F.struct("count", "component")).alias("main"),
-                                      F.count("*").alias("parts")).where("parts > 1").select("band", "main")
-    open_bands = cut(labelled.join(split, "band"))
-    outside = open_bands.where("component != main").select("band", F.col("id").alias("x"), F.col("component").alias("own"))
-    rest = (outside.join(open_bands, "band").where("own != component and (component = main or x < id)")
-            .select(F.least("x", "id").alias("a"), F.greatest("x", "id").alias("b")).distinct()
-            .join(stars, ["a", "b"], "left_anti"))
-    more = cut(confirm(rest, signatures, sets, percent))
-    if not more.isEmpty():
-        found = connected_components(found.union(more))
+    found = connected_components(confirm(stars, data, percent))
+
+    divided = divided_bands(members, found)
+    draws = F.array(*(F.struct(F.xxhash64("id", F.lit(i)).alias("draw"), "id") for i in range(PIVOTS)))
+    pivots = divided.where("component = main").select("band", F.posexplode(draws).alias("number", "drawn")) \
+        .groupBy("band", "number").agg(F.min("drawn")["id"].alias("a"))
+    more = divided.where("component != main").select("band", F.col("id").alias("b")).join(pivots, "band")
+    found = connected_components(found.union(confirm(more.select("a", "b").distinct(), data, percent)))
+    found = connected_components(found.union(confirm_rest(divided_bands(members, found), data, percent)))
 
     copies = classes.where("first < last").select("digest", "first")
     result = rows.select("id", "n_shingles", F.when(F.col("n_shingles") > 0, F.col("digest")).alias("digest"))
