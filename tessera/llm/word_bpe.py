@@ -30,6 +30,9 @@ LEXICON_WORDS = 50_000
 # Encoded words that a task remembers before it starts afresh.
 REMEMBERED_WORDS = 400_000
 
+# Letters up to which a plain search for the next merge beats a queue.
+SHORT_WORD = 256
+
 # How the vocabulary splits lower-cased text into words; white space is dropped.
 WORD = regex.compile(r"'s|'t|'re|'ve|'m|'ll|'d|\p{L}+|\p{N}|[^\p{White_Space}\p{L}\p{N}]+")
 
@@ -61,11 +64,29 @@ class WordBpe:
         for rank, pair in enumerate(data["model"]["merges"]):
             left, right = pair if isinstance(pair, list) else pair.split(" ")
             self.merges[vocabulary[left], vocabulary[right]] = (rank, vocabulary[left + right])
+        self.ranks = {pair: rank for pair, (rank, _) in self.merges.items()}
+        self.joined = [joined for _, joined in self.merges.values()]
 
     def merge(self, word: str) -> tuple[int, ...]:
         """Token ids of one word: always join the pair of the lowest rank, the leftmost first."""
         raw = word.encode("utf-8", "replace")
         ids = [self.inner[b] for b in raw[:-1]] + [self.final[raw[-1]]]
+        return self.merge_short(ids) if len(ids) <= SHORT_WORD else self.merge_long(ids)
+
+    def merge_short(self, ids: list[int]) -> tuple[int, ...]:
+        rank_of, none = self.ranks.get, len(self.joined)
+        ranks = [rank_of(pair, none) for pair in zip(ids, ids[1:])]
+        while ranks and (least := min(ranks)) < none:
+            i = ranks.index(least)
+            ids[i:i + 2] = [self.joined[least]]
+            del ranks[i]
+            if i:
+                ranks[i - 1] = rank_of((ids[i - 1], ids[i]), none)
+            if i < len(ranks):
+                ranks[i] = rank_of((ids[i], ids[i + 1]), none)
+        return tuple(ids)
+
+    def merge_long(self, ids: list[int | None]) -> tuple[int, ...]:
         after = [*range(1, len(ids)), -1]
         before = [*range(-1, len(ids) - 1)]
         merges = self.merges
