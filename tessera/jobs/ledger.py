@@ -109,8 +109,9 @@ def write_enriched_transactions(enriched: DataFrame, path: str) -> None:
 def transactions_with_blocks(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
     """Write transactions enriched with miner, date and fee, partitioned by block date; read back."""
     out = out or run_folder(spark, "transactions_with_blocks")
-    write_enriched_transactions(ledger.transactions_with_blocks(_txs(spark, root), _blocks(spark, root)), out)
-    return spark.read.parquet(out).select(
+    enriched = ledger.transactions_with_blocks(_txs(spark, root), _blocks(spark, root))
+    write_enriched_transactions(enriched, out)
+    return spark.read.schema(enriched.schema).parquet(out).select(
         "hash", "block_hash", "block_number", "transaction_index", "from_address", "to_address",
         "value", "gas", "gas_price", "miner", "block_date", "fee")
 
@@ -127,9 +128,10 @@ def ledger_daily_report(spark: SparkSession, root: str, out: str | None = None)
     blocks, txs = _blocks(spark, root), _txs(spark, root)
     ledger.largest_blocks(blocks).coalesce(1).write.parquet(f"{out}/largest_blocks")
     ledger.block_dates(blocks).write.parquet(f"{out}/block_dates")
-    write_enriched_transactions(ledger.transactions_with_blocks(txs, blocks), f"{out}/transactions_with_blocks")
+    joined = ledger.transactions_with_blocks(txs, blocks)
+    write_enriched_transactions(joined, f"{out}/transactions_with_blocks")
 
-    enriched = spark.read.parquet(f"{out}/transactions_with_blocks")
+    enriched = spark.read.schema(joined.schema).parquet(f"{out}/transactions_with_blocks")
     enriched.agg(F.count(F.lit(1)).alias("n_rows")).write.parquet(f"{out}/tx_block_count")
     september = enriched.where((F.col("block_date") >= F.lit("2015-09-01").cast("date"))
                                & (F.col("block_date") < F.lit("2015-10-01").cast("date")))

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from tessera import schemas
 from tessera.plans import taxi
@@ -112,20 +113,27 @@ def trip_quarantine(spark: SparkSession, root: str, out: str | None = None) -> D
     tagged = taxi.tag_trip_rules(_yellow(spark, root), _zones(spark, root))
     outcome = F.when(F.col("reason").isNull(), F.lit("clean")).otherwise(F.lit("quarantine"))
     tagged.withColumn("outcome", outcome).write.mode("errorifexists").partitionBy("outcome").parquet(out)
-    return spark.read.parquet(f"{out}/outcome=quarantine")
+    return _trips_with_outcome(spark, out, "quarantine")
+
+
+def _trips_with_outcome(spark: SparkSession, out: str, outcome: str) -> DataFrame:
+    """Rows of one outcome; none if no trip had it.  Other outcomes' files are not read."""
+    schema = T.StructType([*schemas.YELLOW_TRIPS.fields, T.StructField("reason", T.StringType()),
+                           T.StructField("outcome", T.StringType())])
+    return spark.read.schema(schema).parquet(out).where(F.col("outcome") == outcome).drop("outcome")
 
 
 def read_clean_trips(spark: SparkSession, out: str) -> DataFrame:
     """The clean trip table written by :func:`trip_quarantine`."""
-    return spark.read.parquet(f"{out}/outcome=clean").drop("reason")
+    return _trips_with_outcome(spark, out, "clean").drop("reason")
 
 
 def csv_roundtrip(spark: SparkSession, root: str, out: str | None = None, single_file_copy: bool = False,
-                  max_rows_per_file: int = 50_000) -> DataFrame:
-    """Write yellow trips as headered CSV files into a run-stamped folder and read them back
+                  files: int = 8) -> DataFrame:
+    """Write yellow trips as ``files`` headered CSV files into a run-stamped folder and read them back
     typed, through a file pattern, with the header checked against the declared schema."""
     out = out or run_folder(spark, "yellow_trips_csv")
-    write_csv(_yellow(spark, root), f"{out}/files", max_rows_per_file=max_rows_per_file)
+    write_csv(_yellow(spark, root), f"{out}/files", files=files)
     if single_file_copy:
         write_csv(_yellow(spark, root), f"{out}/single", single_file=True)
     return read_csv(spark, f"{out}/files/*.csv", schemas.YELLOW_TRIPS)
@@ -147,9 +155,10 @@ def taxi_tip_report(spark: SparkSession, root: str, out: str | None = None) -> D
 
     taxi.row_count(trips).write.parquet(f"{out}/trip_count")
     taxi.short_expensive_trips_daily(trips).write.parquet(f"{out}/short_expensive_trips_daily")
-    taxi.with_route(taxi.with_zones(trips, zones)).write.partitionBy("month").parquet(f"{out}/trips_with_route")
+    enriched = taxi.with_route(taxi.with_zones(trips, zones))
+    enriched.write.partitionBy("month").parquet(f"{out}/trips_with_route")
 
-    routed = spark.read.parquet(f"{out}/trips_with_route").select("month", "route", "tip_amount")
+    routed = spark.read.schema(enriched.schema).parquet(f"{out}/trips_with_route").select("month", "route", "tip_amount")
     taxi.route_month_tips(routed).write.parquet(f"{out}/route_month_tips")
     stats = spark.read.parquet(f"{out}/route_month_tips")
     taxi.zero_tip_routes(stats).write.parquet(f"{out}/zero_tip_routes")

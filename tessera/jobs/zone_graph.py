@@ -93,7 +93,7 @@ def zone_graph_analysis(spark: SparkSession, root: str, out: str | None = None)
 
     Builds the graph once and collapses it to trip counts per ordered zone pair (at most
     one row per pair, however many trips), checkpointed; the same-area count, the hop
-    search and PageRank all run on that table.  Writes the green trip count, the
+    search and PageRank all run on that table.  Writes the green trip count, the triplets, the
     same-area trip count and the top 5 ranks, and returns ``id, shortest_distance,
     pagerank`` for every vertex.  The hop search and PageRank are independent loops of
     small jobs, so they are submitted from two threads and share the cluster.
@@ -101,9 +101,11 @@ def zone_graph_analysis(spark: SparkSession, root: str, out: str | None = None)
     out = out or run_folder(spark, "zone_graph_analysis")
     trips = load(spark, root, "green_trips")
     verts = _vertices(spark, root)
-    pairs = cut(graph.pair_counts(zone_graph.edges(trips, verts)))
+    edges = zone_graph.edges(trips, verts)
+    pairs = cut(graph.pair_counts(edges))
 
     taxi.row_count(trips).write.parquet(f"{out}/green_trip_count")
+    zone_graph.triplets(edges, verts).write.parquet(f"{out}/graph_triplets")
     zone_graph.same_area_trip_count(pairs, verts).write.parquet(f"{out}/same_area_trip_count")
 
     def hops() -> None:

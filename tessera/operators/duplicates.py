@@ -17,9 +17,6 @@ from pyspark.sql import functions as F
 from tessera.operators.joins import sized_for_broadcast
 from tessera.operators.lineage import cut
 
-# Candidate hashes are broadcast back when at most this many were seen twice.
-MAX_BROADCAST_CANDIDATES = 5_000_000
-
 
 def repeated_rows(df: DataFrame, columns: Sequence[str] | None = None, copies: str = "copies") -> DataFrame:
     """One row per distinct value of ``columns`` (all by default) seen at least twice.
@@ -35,7 +32,7 @@ def repeated_rows(df: DataFrame, columns: Sequence[str] | None = None, copies: s
         hashed.groupBy("_row_hash").agg(F.count(F.lit(1)).alias("_n"))
         .where(F.col("_n") > 1).select("_row_hash")
     )
-    suspects = hashed.join(sized_for_broadcast(candidates, MAX_BROADCAST_CANDIDATES), "_row_hash", "left_semi")
+    suspects = hashed.join(sized_for_broadcast(candidates), "_row_hash", "left_semi")
     return (
         suspects.groupBy("_row_hash", *cols)
         .agg(F.count(F.lit(1)).alias(copies))

@@ -120,8 +120,7 @@ def _propagate(state: DataFrame, table: DataFrame, on, carry: list, message: lis
     return joined.select(F.explode(rows).alias("_row")).where(F.col("_row").isNotNull()).select("_row.*")
 
 
-def bfs_levels(seeds: Sequence[int], vertices: DataFrame, edges: DataFrame, forward: bool,
-               max_rounds: int = MAX_ROUNDS) -> DataFrame:
+def bfs_levels(seeds: Sequence[int], vertices: DataFrame, edges: DataFrame, forward: bool) -> DataFrame:
     """Fewest hops from each seed to every vertex, or from every vertex to each seed.
 
     ``seeds`` is a short list of vertex ids (a seed that is no vertex reaches nothing).
@@ -144,7 +143,7 @@ def bfs_levels(seeds: Sequence[int], vertices: DataFrame, edges: DataFrame, forw
         .select("id", "seed", F.when(F.col("id") == F.col("seed"), F.lit(0)).alias("hops"))
     )
     level = 0
-    while level < max_rounds:
+    while True:
         if is_empty(state.where(F.col("hops") == F.lit(level))):
             return state
         for _ in range(ROUNDS_PER_CHECKPOINT):
@@ -156,7 +155,6 @@ def bfs_levels(seeds: Sequence[int], vertices: DataFrame, edges: DataFrame, forw
             state = rows.groupBy("id", "seed").agg(F.min("hops").alias("hops"))
             level += 1
         state = cut(state)
-    raise NoConvergence(f"breadth-first search did not finish in {max_rounds} rounds")
 
 
 def hops_to(vertices: DataFrame, edges: DataFrame, landmarks: Sequence[int]) -> DataFrame:
@@ -174,7 +172,7 @@ def reachable_from(vertices: DataFrame, edges: DataFrame, source: int) -> DataFr
     return levels.where(F.col("hops").isNotNull()).select("id", F.col("hops").cast("int").alias("hops"))
 
 
-def components(vertices: DataFrame, edges: DataFrame, max_rounds: int = MAX_ROUNDS) -> DataFrame:
+def components(vertices: DataFrame, edges: DataFrame) -> DataFrame:
     """Weakly connected components: ``(id, component)``, the smallest vertex id reachable
     along edges in either direction.
 
@@ -191,8 +189,7 @@ def components(vertices: DataFrame, edges: DataFrame, max_rounds: int = MAX_ROUN
     links = sized_for_broadcast(cut(_with_first_edge(undirected, "_from", "_to")))
     state = cut(vertices.select(F.col("id").cast("int").alias("id")).distinct().select(
         "id", F.col("id").alias("component"), F.lit(True).alias("changed")))
-    rounds = 0
-    while rounds < max_rounds:
+    while True:
         if is_empty(state.where(F.col("changed"))):
             return state.select("id", "component")
         for _ in range(ROUNDS_PER_CHECKPOINT):
@@ -204,9 +201,7 @@ def components(vertices: DataFrame, edges: DataFrame, max_rounds: int = MAX_ROUN
                          F.lit(None).cast("int").alias("previous")])
             merged = rows.groupBy("id").agg(F.min("component").alias("component"), F.max("previous").alias("previous"))
             state = merged.select("id", "component", (F.col("component") < F.col("previous")).alias("changed"))
-            rounds += 1
         state = cut(state)
-    raise NoConvergence(f"label propagation did not finish in {max_rounds} rounds")
 
 
 def pagerank(vertices: DataFrame, edges: DataFrame, reset: float = 0.17, tol: float = 0.01,

@@ -178,7 +178,7 @@ def top_senders(txs: DataFrame, k: int = 10) -> DataFrame:
     )
 
 
-def daily_unique_senders_approx(txs: DataFrame, rsd: float = 0.01) -> DataFrame:
+def daily_unique_senders_approx(txs: DataFrame) -> DataFrame:
     """Per UTC day of ``block_timestamp``: estimated distinct senders.
 
     Each day keeps a fixed-size HyperLogLog++ sketch (a few kB at ``rsd=0.01``) that merges
@@ -186,7 +186,7 @@ def daily_unique_senders_approx(txs: DataFrame, rsd: float = 0.01) -> DataFrame:
     sketch collision would be a large relative error, are counted exactly.
     """
     dated = txs.select(utc_date_from_epoch("block_timestamp").alias("tx_date"), "from_address")
-    return distinct_estimate(dated, ["tx_date"], "from_address", "approx_senders", rsd)
+    return distinct_estimate(dated, ["tx_date"], "from_address", "approx_senders")
 
 
 def gas_price_percentiles(txs: DataFrame, accuracy: int = 10_000) -> DataFrame:

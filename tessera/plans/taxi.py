@@ -2,7 +2,7 @@
 
 Trips are fact tables that grow with the data; the zone lookup is a fixed dimension of a
 few hundred rows, joined by broadcast after a row-count check.  Money is summed exactly
-as ``decimal(12,2)`` amounts.
+as ``decimal(22,2)`` amounts.
 """
 
 from __future__ import annotations
@@ -286,8 +286,8 @@ FROM ({TRIPS_WITH_ZONES_SQL})
 
 ROUTE_MONTH_TIPS_SQL = f"""
 SELECT month, route, count(*) AS trip_count,
-       CAST(sum(CAST(tip_amount AS DECIMAL(12,2))) AS DECIMAL(22,2)) AS total_tip_amount,
-       CAST(CAST(sum(CAST(tip_amount AS DECIMAL(12,2))) AS DECIMAL(22,2)) AS DOUBLE) / count(*) AS average_tip_per_trip
+       CAST(sum(CAST(tip_amount AS DECIMAL(22,2))) AS DECIMAL(22,2)) AS total_tip_amount,
+       CAST(CAST(sum(CAST(tip_amount AS DECIMAL(22,2))) AS DECIMAL(22,2)) AS DOUBLE) / count(*) AS average_tip_per_trip
 FROM ({TRIPS_WITH_ROUTE_SQL})
 GROUP BY month, route
 """
@@ -341,16 +341,16 @@ JOIN taxi_zones dz ON t.DOLocationID = dz.LocationID
 GREEN_ROUTE_MONTH_TIPS_SQL = f"""
 SELECT CAST(month(lpep_pickup_datetime) AS INTEGER) AS month,
        concat_ws(' to ', pickup_borough, dropoff_borough) AS route, count(*) AS trip_count,
-       CAST(sum(CAST(tip_amount AS DECIMAL(12,2))) AS DECIMAL(22,2)) AS total_tip_amount,
-       CAST(CAST(sum(CAST(tip_amount AS DECIMAL(12,2))) AS DECIMAL(22,2)) AS DOUBLE) / count(*) AS average_tip_per_trip
+       CAST(sum(CAST(tip_amount AS DECIMAL(22,2))) AS DECIMAL(22,2)) AS total_tip_amount,
+       CAST(CAST(sum(CAST(tip_amount AS DECIMAL(22,2))) AS DECIMAL(22,2)) AS DOUBLE) / count(*) AS average_tip_per_trip
 FROM ({GREEN_TRIPS_WITH_ZONES_SQL})
 GROUP BY 1, 2
 """
 
 DAILY_TRIP_COUNTS_SQL = """
 SELECT CAST(tpep_pickup_datetime AS DATE) AS pickup_date, count(*) AS trip_count,
-       CAST(sum(CAST(fare_amount AS DECIMAL(12,2))) AS DECIMAL(22,2)) AS total_fare,
-       CAST(sum(CAST(tip_amount AS DECIMAL(12,2))) AS DECIMAL(22,2)) AS total_tip
+       CAST(sum(CAST(fare_amount AS DECIMAL(22,2))) AS DECIMAL(22,2)) AS total_fare,
+       CAST(sum(CAST(tip_amount AS DECIMAL(22,2))) AS DECIMAL(22,2)) AS total_tip
 FROM yellow_trips GROUP BY 1
 """
 
@@ -385,9 +385,9 @@ FROM (SELECT *, count(*) AS copies FROM yellow_trips GROUP BY ALL HAVING count(*
 
 MONTHLY_PAYMENT_TOTALS_SQL = """
 SELECT CAST(month(tpep_pickup_datetime) AS INTEGER) AS month, payment_type, count(*) AS trip_count,
-       CAST(sum(CAST(fare_amount AS DECIMAL(12,2))) AS DECIMAL(22,2)) AS total_fare,
-       CAST(sum(CAST(tip_amount AS DECIMAL(12,2))) AS DECIMAL(22,2)) AS total_tip,
-       CAST(sum(CAST(total_amount AS DECIMAL(12,2))) AS DECIMAL(22,2)) AS total_amount
+       CAST(sum(CAST(fare_amount AS DECIMAL(22,2))) AS DECIMAL(22,2)) AS total_fare,
+       CAST(sum(CAST(tip_amount AS DECIMAL(22,2))) AS DECIMAL(22,2)) AS total_tip,
+       CAST(sum(CAST(total_amount AS DECIMAL(22,2))) AS DECIMAL(22,2)) AS total_amount
 FROM yellow_trips
 WHERE tpep_pickup_datetime >= TIMESTAMP '2023-01-01 00:00:00' AND tpep_pickup_datetime < TIMESTAMP '2024-01-01 00:00:00'
 GROUP BY 1, 2
@@ -399,7 +399,7 @@ ZONE_HOURLY_DEMAND_SQL = """
 SELECT c.location_id, z.Borough AS borough, z.Zone AS zone, c.weekday, c.hour, c.trip_count, c.total_fare
 FROM (SELECT PULocationID AS location_id, CAST(isodow(tpep_pickup_datetime) AS INTEGER) AS weekday,
              CAST(hour(tpep_pickup_datetime) AS INTEGER) AS hour, count(*) AS trip_count,
-             CAST(sum(CAST(fare_amount AS DECIMAL(12,2))) AS DECIMAL(22,2)) AS total_fare
+             CAST(sum(CAST(fare_amount AS DECIMAL(22,2))) AS DECIMAL(22,2)) AS total_fare
       FROM yellow_trips GROUP BY 1, 2, 3) c
 JOIN taxi_zones z ON c.location_id = z.LocationID
 """

@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tessera.functions.logfields import base10_integer, line_records, named_fields, record_fields
+from tessera.functions.logfields import INTEGER_PATTERN, base10_integer, line_records, named_fields, record_fields
 from tessera.operators.distinct import distinct_estimate
 from tessera.operators.prefix import max_of_earlier
 from tessera.schemas import LOG_RECORD_FIELDS
@@ -93,12 +93,11 @@ def top_hosts_by_bytes(parsed: DataFrame, k: int = 10) -> DataFrame:
     )
 
 
-def distinct_hosts_per_window_approx(parsed: DataFrame, length: str = WINDOW_LENGTH, slide: str = WINDOW_SLIDE,
-                                     rsd: float = 0.01) -> DataFrame:
-    """Estimated distinct hostnames per sliding window: a fixed-size HyperLogLog++ sketch per
-    window, with windows of few hosts counted exactly."""
+def distinct_hosts_per_window_approx(parsed: DataFrame, length: str = WINDOW_LENGTH, slide: str = WINDOW_SLIDE) -> DataFrame:
+    """Estimated distinct hostnames per sliding window: one sketch of bounded
+    size per window."""
     windowed = parsed.select(_window(length, slide).alias("window"), "hostname").select(*_window_columns(), "hostname")
-    return distinct_estimate(windowed, ["window_start", "window_end"], "hostname", "approx_hosts", rsd)
+    return distinct_estimate(windowed, ["window_start", "window_end"], "hostname", "approx_hosts")
 
 
 def malformed_records(lines: DataFrame) -> DataFrame:
@@ -106,7 +105,7 @@ def malformed_records(lines: DataFrame) -> DataFrame:
     recs = records(lines).withColumn("_fields", record_fields("logs"))
     count = F.size("_fields")
     raw_bytes = F.get(F.col("_fields"), LOG_RECORD_FIELDS.index("bytes"))
-    bad_bytes = (raw_bytes != F.lit("-")) & base10_integer(raw_bytes).isNull()
+    bad_bytes = (raw_bytes != F.lit("-")) & ~raw_bytes.rlike(INTEGER_PATTERN)
     return recs.where((count != F.lit(len(LOG_RECORD_FIELDS))) | bad_bytes).select(
         "logs", "timestamp", count.cast("int").alias("field_count"))
 
@@ -188,7 +187,7 @@ WHERE hostname IS NOT NULL GROUP BY 1 ORDER BY total_bytes DESC, hostname LIMIT
 
 MALFORMED_LOG_RECORDS_SQL = f"""
 SELECT logs, "timestamp", CAST(len(string_split(logs, ',')) AS INTEGER) AS field_count FROM ({RECORDS_SQL})
-WHERE len(string_split(logs, ',')) <> 7 OR (string_split(logs, ',')[7] <> '-' AND bytes IS NULL)
+WHERE len(string_split(logs, ',')) <> 7 OR (string_split(logs, ',')[7] <> '-' AND NOT regexp_full_match(string_split(logs, ',')[7], '[+-]?[0-9]+'))
 """
 
 LINE_RECORD_TOTALS_SQL = """

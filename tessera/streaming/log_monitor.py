@@ -138,14 +138,22 @@ def drain_and_stop(queries: Iterable[StreamingQuery]) -> None:
 
 
 def run_for(queries: Iterable[StreamingQuery], seconds: float) -> None:
-    """Let running queries work for ``seconds`` (for live sources), then stop them all."""
+    """Let running queries work for ``seconds`` (for live sources), then stop them all.
+
+    Raises the failure of any of them, at the end of the time.
+    """
     queries = list(queries)
+    deadline = time.monotonic() + seconds
     try:
-        if queries:
-            queries[0].awaitTermination(seconds)
+        while (left := deadline - time.monotonic()) > 0 and any(q.isActive for q in queries):
+            time.sleep(min(left, 0.5))
     finally:
+        failures = [q.exception() for q in queries]
         for q in queries:
             q.stop()
+    for failure in failures:
+        if failure is not None:
+            raise failure
 
 
 def latest_per_key(spark: SparkSession, path: str, key: list[str]) -> DataFrame:
@@ -170,7 +178,7 @@ def run_monitor(spark: SparkSession, source: str, out: str) -> DataFrame:
     Replayed files are all present at the start: the record and window queries run with an
     ``availableNow`` trigger and stop by themselves; the running counts keep their
     complete-mode 10-second schedule, whose first batch starts at once, and are stopped
-    as soon as they have read as many lines as the finished queries did.
+    as soon as they have read everything.
     """
     queries = start_monitor(read_line_files(spark, source), out, trigger={"availableNow": True})
     *finite, running = queries
@@ -179,14 +187,7 @@ def run_monitor(spark: SparkSession, source: str, out: str) -> DataFrame:
             q.awaitTermination()
             if q.exception() is not None:
                 raise q.exception()
-        lines_read = sum(p["numInputRows"] for p in finite[0].recentProgress)
-        while True:
-            if running.exception() is not None:
-                raise running.exception()
-            progress = running.recentProgress
-            if progress and sum(p["numInputRows"] for p in progress) >= lines_read:
-                break
-            time.sleep(0.2)
+        running.processAllAvailable()
     finally:
         for q in queries:
             q.stop()

@@ -42,6 +42,7 @@ def test_graph_job_side_outputs(spark, scratch):
     for r in result.collect():
         assert abs(r.pagerank - ranks[r.id]) < 1e-9 and r.shortest_distance == hops[r.id]
     same(spark.read.parquet(f"{out}/green_trip_count"), taxi.green_trip_count(spark, root))
+    same(spark.read.parquet(f"{out}/graph_triplets"), zone_graph.graph_triplets(spark, root))
     same(spark.read.parquet(f"{out}/same_area_trip_count"), zone_graph.same_area_trip_count(spark, root))
     top = [r.id for r in spark.read.parquet(f"{out}/top_pagerank").collect()]
     assert top == [r.id for r in zone_graph.top_pagerank(spark, root).collect()]

@@ -55,6 +55,6 @@ def test_distinct_estimate_is_exact_for_small_groups_and_close_for_large(spark):
 
     rows = [("small", f"v{i % 17}") for i in range(100)] + [("large", f"v{i}") for i in range(5000)]
     df = spark.createDataFrame(rows + [("small", None)], "k string, v string")
-    got = {r.k: r.n for r in distinct_estimate(df, ["k"], "v", "n", exact_below=1000).collect()}
+    got = {r.k: r.n for r in distinct_estimate(df, ["k"], "v", "n").collect()}
     assert got["small"] == 17.0
     assert abs(got["large"] - 5000) <= 0.05 * 5000
