@@ -157,13 +157,16 @@ def confirm(pairs: DataFrame, data: DataFrame, percent: int) -> DataFrame:
 
 
 def divided_bands(members: DataFrame, found: DataFrame) -> DataFrame:
-    """The members of bands that still hold several components; ``main`` is the band's largest one."""
+    """The members of bands that still hold several components; ``main`` is the band's largest one.
+
+    A band of two has no more to give: its only pair has been compared.
+    """
     labelled = members.join(found.withColumnRenamed("node", "id"), "id", "left").select(
         "band", "id", F.coalesce("component", "id").alias("component"))
     parts = labelled.groupBy("band", "component").count()
     bands = parts.groupBy("band").agg(
         F.max_by("component", F.struct("count", "component")).alias("main"), F.count("*").alias("parts"),
-        F.sum("count").alias("size"), (F.sum("count") - F.max("count")).alias("outside")).where("parts > 1")
+        F.sum("count").alias("size"), (F.sum("count") - F.max("count")).alias("outside")).where("parts > 1 and size > 2")
     return cut(labelled.join(bands.drop("parts"), "band"))
 
 
