@@ -154,8 +154,8 @@ def load_ledger_batch(spark: SparkSession, blocks: DataFrame, txs: DataFrame, st
     Blocks are keyed by hash, transactions by (hash, block_hash).  Reloading a batch adds
     nothing.
     """
-    added_blocks = keyed_store.upsert(spark, blocks, f"{store}/blocks", BLOCK_KEY)
-    added_txs = keyed_store.upsert(spark, txs, f"{store}/transactions", TRANSACTION_KEY)
+    added_blocks = keyed_store.upsert(spark, blocks, f"{store}/blocks", BLOCK_KEY, "number")
+    added_txs = keyed_store.upsert(spark, txs, f"{store}/transactions", TRANSACTION_KEY, "block_number")
     return added_blocks, added_txs
 
 

@@ -94,6 +94,10 @@ def zone_tip_outliers(spark: SparkSession, root: str) -> DataFrame:
     return taxi.zone_tip_outliers(_yellow(spark, root), _zones(spark, root))
 
 
+def peak_trips_under_way(spark: SparkSession, root: str) -> DataFrame:
+    return taxi.peak_trips_under_way(_yellow(spark, root))
+
+
 def duplicate_trip_rows(spark: SparkSession, root: str) -> DataFrame:
     return taxi.duplicate_trip_rows(_yellow(spark, root))
 

@@ -53,6 +53,11 @@ def distinct_hosts_per_window_approx(spark: SparkSession, root: str) -> DataFram
     return weblogs.distinct_hosts_per_window_approx(_parsed(spark, root))
 
 
+def host_sessions(spark: SparkSession, root: str) -> DataFrame:
+    """Sessions of every host over the month of lines."""
+    return weblogs.host_sessions(weblogs.parse(load(spark, root, "month_log_lines")))
+
+
 def line_record_totals(spark: SparkSession, root: str) -> DataFrame:
     return weblogs.line_record_totals(_lines(spark, root))
 

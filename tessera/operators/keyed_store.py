@@ -24,10 +24,15 @@ LOAD_COLUMN = "load_id"
 
 
 def read_store(spark: SparkSession, path: str, schema=None) -> DataFrame | None:
-    """The stored table without its load partition column, or None when nothing is stored."""
+    """The stored table without its load partition column, or None when nothing is stored.
+
+    A store that exists but cannot be read is an error, not an empty store.
+    """
     try:
         df = spark.read.parquet(path)
-    except AnalysisException:
+    except AnalysisException as error:
+        if error.getCondition() != "PATH_NOT_FOUND":
+            raise
         return None
     df = df.drop(LOAD_COLUMN)
     if schema is not None:
@@ -35,12 +40,21 @@ def read_store(spark: SparkSession, path: str, schema=None) -> DataFrame | None:
     return df
 
 
-def upsert(spark: SparkSession, batch: DataFrame, path: str, key: Sequence[str]) -> int:
-    """Add the rows of ``batch`` whose ``key`` is not stored yet; return how many were added."""
+def upsert(spark: SparkSession, batch: DataFrame, path: str, key: Sequence[str], position: str | None = None) -> int:
+    """Add the rows of ``batch`` whose ``key`` is not stored yet; return how many were added.
+
+    ``position`` names a column that copies of a row agree on and that loads advance along,
+    such as a block number.  Only stored rows within the batch's range of it are looked at,
+    and Parquet statistics skip the files of other loads.
+    """
     key = list(key)
-    fresh = batch.dropDuplicates(key)
+    fresh = batch
     stored = read_store(spark, path)
     if stored is not None:
+        if position:
+            low, high, missing = batch.agg(F.min(position), F.max(position), F.count_if(F.col(position).isNull())).first()
+            within = F.col(position).between(F.lit(low), F.lit(high))
+            stored = stored.where(within | F.col(position).isNull() if missing else within)
         held = stored.select(*[F.col(k).alias(f"_held_{k}") for k in key])
         match = None
         for k in key:
@@ -49,5 +63,5 @@ def upsert(spark: SparkSession, batch: DataFrame, path: str, key: Sequence[str])
         fresh = fresh.join(held, match, "left_anti")
     stamp = _dt.datetime.now(_dt.timezone.utc).strftime("%Y%m%dT%H%M%S")
     load = f"{path}/{LOAD_COLUMN}={stamp}-{uuid.uuid4().hex[:12]}"
-    fresh.write.mode("errorifexists").parquet(load)
+    fresh.dropDuplicates(key).write.mode("errorifexists").parquet(load)
     return spark.read.parquet(load).count()

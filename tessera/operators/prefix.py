@@ -1,9 +1,9 @@
 """Distributed prefix maxima over a global order.
 
 A window ordered over the whole table with no partition key runs in a single task.
-Instead the order key is cut into contiguous ranges: each range computes its running
-maximum in parallel, the per-range maxima (one row per range, a bounded table) are
-turned into carried-in maxima, and the carry is broadcast back.
+Instead the rows are dealt into contiguous ranges of about equal row counts: each range
+computes its running maximum in parallel, the per-range maxima (one row per range, a
+bounded table) are turned into carried-in maxima, and the carry is broadcast back.
 """
 
 from __future__ import annotations
@@ -11,6 +11,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from tessera.operators.lineage import cut
+
 # Bounds the carry table that is broadcast back: at most this many ranges.
 MAX_RANGES = 100_000
 ROWS_PER_RANGE = 2_000_000
@@ -20,16 +22,11 @@ def max_of_earlier(df: DataFrame, order: str, value: str, out: str = "prior_max"
                    rows_per_range: int = ROWS_PER_RANGE, max_ranges: int = MAX_RANGES) -> DataFrame:
     """Add ``out``: the greatest ``value`` among rows with a smaller ``order`` (NULL for the first).
 
-    ``order`` must be an integer column with distinct values (such as a line number).
-    One small aggregate fixes the range boundaries; everything else runs distributed.
+    ``order`` must have distinct values (such as a line number); gaps and far-off values do
+    not matter, as ranges are cut by row count.  The rows are written once with their range.
     """
-    lo, hi, n = df.agg(F.min(order), F.max(order), F.count(F.lit(1))).first()
-    if n == 0:
-        return df.withColumn(out, F.lit(None).cast(df.schema[value].dataType))
-    ranges = max(1, min(max_ranges, -(-n // rows_per_range)))
-    width = -(-(hi - lo + 1) // ranges)
-    bucket = F.floor((F.col(order) - F.lit(lo)) / F.lit(width)).cast("long")
-    ranged = df.withColumn("_range", bucket)
+    ranges = max(1, min(max_ranges, -(-df.count() // rows_per_range)))
+    ranged = cut(df.repartitionByRange(ranges, order).withColumn("_range", F.spark_partition_id()))
 
     running = Window.partitionBy("_range").orderBy(order).rowsBetween(Window.unboundedPreceding, -1)
     local = ranged.withColumn("_local", F.max(value).over(running))

@@ -7,12 +7,13 @@ as ``decimal(22,2)`` amounts.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tessera.functions.dates import ntz
 from tessera.functions.money import exact_dollar_sum
 from tessera.operators.joins import sized_for_broadcast
+from tessera.operators.lineage import cut
 from tessera.operators.rules import first_broken_rule, split_by_rules
 
 YELLOW_PICKUP = "tpep_pickup_datetime"
@@ -234,13 +235,40 @@ def zone_tip_outliers(trips: DataFrame, zones: DataFrame, pickup: str = YELLOW_P
         (F.col("_q")[1] + F.lit(fence) * (F.col("_q")[1] - F.col("_q")[0])).alias("high_fence"),
     )
     return (
-        shares.join(sized_for_broadcast(bounds), ["location_id", "month"])
+        shares.join(sized_for_broadcast(cut(bounds)), ["location_id", "month"])
         .where((F.col("tip_share") < F.col("low_fence")) | (F.col("tip_share") > F.col("high_fence")))
         .select("location_id", "borough", "zone", "month", pickup, "fare_amount", "tip_amount", "tip_share",
                 "low_fence", "high_fence")
     )
 
 
+def peak_trips_under_way(trips: DataFrame, pickup: str = YELLOW_PICKUP, dropoff: str = YELLOW_DROPOFF) -> DataFrame:
+    """Per day with a pickup, the most trips under way at once and the earliest time of it.
+
+    A trip counts from its pickup up to, not including, its drop-off, on later days too.
+    Changes are added up per moment first (whole seconds: at most 86,400 rows a day), then
+    counted along each day, on top of what the days before leave under way.
+    """
+    midnight = F.col(pickup).cast("date").cast("timestamp_ntz")
+    change = lambda time, by: F.struct(time.alias("time"), F.lit(by).alias("change"))
+    moments = (
+        trips.where(F.col(dropoff) > F.col(pickup))
+        .select(F.inline(F.array(change(F.col(pickup), 1), change(F.col(dropoff), -1), change(midnight, 0))))
+        .groupBy("time").agg(F.sum("change").alias("change"), F.count_if(F.col("change") == 1).alias("pickups"))
+        .withColumn("trip_date", F.col("time").cast("date"))
+    )
+    # One row per day, so ordering them in one task is cheap.
+    days = moments.groupBy("trip_date").agg(F.sum("change").alias("change"), F.sum("pickups").alias("day_pickups"))
+    before = Window.orderBy("trip_date").rowsBetween(Window.unboundedPreceding, -1)
+    carried = days.select("trip_date", "day_pickups", F.coalesce(F.sum("change").over(before), F.lit(0)).alias("carried"))
+    under_way = F.col("carried") + F.sum("change").over(Window.partitionBy("trip_date").orderBy("time"))
+    return (
+        moments.join(carried.where("day_pickups > 0"), "trip_date").withColumn("under_way", under_way)
+        .groupBy("trip_date").agg(F.max("under_way").alias("peak_trips"),
+                                  F.min_by("time", F.struct(-F.col("under_way"), "time")).alias("peak_time"))
+    )
+
+
 def duplicate_trip_rows(trips: DataFrame) -> DataFrame:
     """Trip rows seen more than once (all columns equal, NULL equal to NULL), with ``copies``."""
     from tessera.operators.duplicates import repeated_rows
@@ -408,3 +436,15 @@ ZONE_LOOKUP_SQL = """
 SELECT LocationID AS location_id, Borough AS borough, Zone AS zone, service_zone
 FROM taxi_zones WHERE LocationID IS NOT NULL
 """
+
+PEAK_TRIPS_UNDER_WAY_SQL = """
+WITH trips AS (SELECT tpep_pickup_datetime AS pickup, tpep_dropoff_datetime AS dropoff FROM yellow_trips
+               WHERE tpep_dropoff_datetime > tpep_pickup_datetime),
+     days AS (SELECT DISTINCT CAST(pickup AS DATE) AS trip_date FROM trips),
+     changes AS (SELECT pickup AS time, 1 AS change FROM trips UNION ALL SELECT dropoff, -1 FROM trips
+                 UNION ALL SELECT CAST(trip_date AS TIMESTAMP), 0 FROM days),
+     counts AS (SELECT time, sum(sum(change)) OVER (ORDER BY time) AS n FROM changes GROUP BY time)
+SELECT trip_date, CAST(n AS BIGINT) AS peak_trips, time AS peak_time
+FROM counts JOIN days ON trip_date = CAST(time AS DATE)
+QUALIFY row_number() OVER (PARTITION BY trip_date ORDER BY n DESC, time) = 1
+"""

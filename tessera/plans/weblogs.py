@@ -2,13 +2,12 @@
 
 Every function here works on batch and streaming DataFrames alike (the streaming jobs
 in :mod:`tessera.streaming.log_monitor` reuse them), except :func:`late_lines`, which
-needs a global order, and :func:`distinct_hosts_per_window_approx`, which counts small
-windows exactly in a second pass.
+needs a global order, and :func:`host_sessions`, which looks back over each host's records.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tessera.functions.logfields import INTEGER_PATTERN, base10_integer, line_records, named_fields, record_fields
@@ -19,6 +18,7 @@ from tessera.schemas import LOG_RECORD_FIELDS
 WINDOW_LENGTH = "60 seconds"
 WINDOW_SLIDE = "30 seconds"
 WATERMARK_DELAY = "3 seconds"
+SESSION_GAP = "30 minutes"
 
 
 def records(lines: DataFrame) -> DataFrame:
@@ -136,6 +136,30 @@ def late_lines(lines: DataFrame, delay_seconds: float = 3.0) -> DataFrame:
     )
 
 
+def host_sessions(parsed: DataFrame, gap: str = SESSION_GAP) -> DataFrame:
+    """Per hostname, runs of records with no pause longer than ``gap``, with records and bytes.
+
+    Records of one host within one slot of length ``gap`` always share a session, so they are
+    added up first.  A busy host then has at most one row per slot, however many its records.
+    """
+    slots = (
+        parsed.where(F.col("hostname").isNotNull())
+        .groupBy("hostname", F.window("timestamp", gap))
+        .agg(F.min("timestamp").alias("first"), F.max("timestamp").alias("last"),
+             F.count(F.lit(1)).alias("record_count"), F.sum("bytes").alias("total_bytes"))
+    )
+    in_time = Window.partitionBy("hostname").orderBy("first")
+    pause_over = F.lag("last").over(in_time) + F.expr(f"INTERVAL {gap}")
+    starts = F.when(F.col("first") <= pause_over, 0).otherwise(1)
+    return (
+        slots.withColumn("_starts", starts).withColumn("_session", F.sum("_starts").over(in_time))
+        .groupBy("hostname", "_session")
+        .agg(F.min("first").alias("session_start"), F.max("last").alias("session_end"),
+             F.sum("record_count").alias("record_count"), F.sum("total_bytes").alias("total_bytes"))
+        .drop("_session")
+    )
+
+
 # DuckDB SQL stating the same results over tables registered under their own names.
 
 RECORDS_SQL = """
@@ -203,3 +227,13 @@ FROM (SELECT line_no, "timestamp",
       FROM log_lines)
 WHERE epoch_us(high) - epoch_us("timestamp") > 3000000
 """
+
+HOST_SESSIONS_SQL = f"""
+SELECT hostname, min("timestamp") AS session_start, max("timestamp") AS session_end, count(*) AS record_count,
+       CAST(sum(bytes) AS BIGINT) AS total_bytes
+FROM (SELECT *, sum(starts) OVER (PARTITION BY hostname ORDER BY "timestamp") AS session
+      FROM (SELECT *, CASE WHEN "timestamp" - lag("timestamp") OVER (PARTITION BY hostname ORDER BY "timestamp")
+                                <= INTERVAL 30 MINUTE THEN 0 ELSE 1 END AS starts
+            FROM ({RECORDS_SQL.replace("log_lines", "month_log_lines")}) WHERE hostname IS NOT NULL))
+GROUP BY hostname, session
+"""

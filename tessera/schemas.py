@@ -1,4 +1,4 @@
-"""Declared schemas of the six input tables.
+"""Declared schemas of the input tables.
 
 Inputs are typed once at the boundary, by column name, against these schemas
 (see :func:`tessera.sources.tables.read_table`).  Column names keep the names the
@@ -119,4 +119,5 @@ TABLES = {
     "eth_blocks": ETH_BLOCKS,
     "eth_transactions": ETH_TRANSACTIONS,
     "log_lines": LOG_LINES,
+    "month_log_lines": LOG_LINES,
 }

@@ -9,7 +9,8 @@ import os
 
 import duckdb
 
-TABLE_NAMES = ("taxi_zones", "yellow_trips", "green_trips", "eth_blocks", "eth_transactions", "log_lines")
+TABLE_NAMES = ("taxi_zones", "yellow_trips", "green_trips", "eth_blocks", "eth_transactions", "log_lines",
+               "month_log_lines")
 
 
 def data_dir(name: str) -> str:

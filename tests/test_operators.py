@@ -58,3 +58,26 @@ def test_distinct_estimate_is_exact_for_small_groups_and_close_for_large(spark):
     got = {r.k: r.n for r in distinct_estimate(df, ["k"], "v", "n").collect()}
     assert got["small"] == 17.0
     assert abs(got["large"] - 5000) <= 0.05 * 5000
+
+
+def test_prefix_ranges_are_cut_by_row_count_whatever_the_order_values(spark):
+    from tessera.operators.prefix import max_of_earlier
+
+    rows = [(i, (i * 37) % 101) for i in range(1000)] + [(10 ** 15, 5)]
+    df = spark.createDataFrame(rows, "n bigint, v int").repartition(5)
+    found = max_of_earlier(df, "n", "v", rows_per_range=100)
+    best, want = None, {}
+    for n, v in rows:
+        want[n], best = best, v if best is None else max(best, v)
+    assert {r.n: r.prior_max for r in found.collect()} == want
+
+
+def test_upsert_looks_only_at_stored_rows_in_the_range_of_the_batch(spark, scratch):
+    from tessera.operators.keyed_store import read_store, upsert
+
+    load = lambda rows: upsert(spark, spark.createDataFrame(rows, "k string, n bigint"), f"{scratch}/store", ["k"], "n")
+    assert load([("a", 1), ("b", 2), ("b", 2), ("none", None)]) == 3
+    assert load([("b", 2), ("c", 3)]) == 1
+    assert load([("none", None)]) == 0
+    assert load([]) == 0
+    assert sorted(r.k for r in read_store(spark, f"{scratch}/store").collect()) == ["a", "b", "c", "none"]

@@ -20,6 +20,7 @@ CASES = [
     (taxi.zone_pickup_counts, sql.ZONE_PICKUP_COUNTS_SQL),
     (taxi.borough_flow_matrix, sql.BOROUGH_FLOW_MATRIX_SQL),
     (taxi.duplicate_trip_rows, sql.DUPLICATE_TRIP_ROWS_SQL),
+    (taxi.peak_trips_under_way, sql.PEAK_TRIPS_UNDER_WAY_SQL),
     (taxi.monthly_payment_totals, sql.MONTHLY_PAYMENT_TOTALS_SQL),
     (taxi.zone_hourly_demand, sql.ZONE_HOURLY_DEMAND_SQL),
     (taxi.zone_lookup_load, sql.ZONE_LOOKUP_SQL),

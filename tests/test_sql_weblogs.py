@@ -16,6 +16,7 @@ CASES = [
     (weblogs.malformed_log_records, sql.MALFORMED_LOG_RECORDS_SQL),
     (weblogs.line_record_totals, sql.LINE_RECORD_TOTALS_SQL),
     (weblogs.late_log_lines, sql.LATE_LOG_LINES_SQL),
+    (weblogs.host_sessions, sql.HOST_SESSIONS_SQL),
 ]
 
 
