@@ -14,7 +14,9 @@ import heapq
 import json
 import os
 import unicodedata
-from collections.abc import Iterable, Iterator
+from collections.abc import Callable, Iterable, Iterator
+from itertools import chain
+from operator import itemgetter
 
 import numpy as np
 import pyarrow as pa
@@ -212,25 +214,29 @@ def frequent_words(texts: DataFrame, text_col: str = "text", count: int = LEXICO
 
 
 class Encoder:
-    """What a task needs to encode: the rules, the lexicon, and the words it has met."""
+    """What a task needs to encode: the rules, the lexicon, and the words it has met.
 
-    def __init__(self, definition: str, lexicon_file: str):
+    It remembers ``show(token ids)`` of each word, so what is made of a word's ids is made once.
+    """
+
+    def __init__(self, definition: str, lexicon_file: str, show: Callable[[WordBpe, tuple[int, ...]], object]):
         self.bpe = WordBpe(definition)
         self.lexicon = Lexicon(SparkFiles.get(lexicon_file))
-        self.known: dict[str, tuple[int, ...]] = {}
+        self.show = show
+        self.known: dict[str, object] = {}
 
-    def encode(self, texts: Iterable[str | None]) -> Iterator[list[int]]:
+    def encode(self, texts: Iterable[str | None]) -> Iterator[list]:
+        """What is remembered of each word, for all words of each text in order."""
         split = [self.bpe.words(text or "") for text in texts]
         if len(self.known) > REMEMBERED_WORDS:
             self.known = {}
         if not self.known:
-            self.known = {token: (i,) for token, i in self.bpe.marked.items()}
-        known = self.known
-        new = list({w for words in split for w in words if w not in known})
+            self.known = {token: self.show(self.bpe, (i,)) for token, i in self.bpe.marked.items()}
+        new = list(set().union(*split).difference(self.known))
         for word, ids in zip(new, self.lexicon.find(new)):
-            known[word] = ids or self.bpe.merge(word)
+            self.known[word] = self.show(self.bpe, ids or self.bpe.merge(word))
         for words in split:
-            yield [i for w in words for i in known[w]]
+            yield list(map(self.known.__getitem__, words))
 
 
 class Codec:
@@ -250,9 +256,10 @@ class Codec:
         definition, file = self.definition, self.file
 
         def run(batches):
-            encoder = Encoder(definition.value, file)
+            encoder = Encoder(definition.value, file, lambda bpe, ids: ids)
             for batch in slices(batches):
-                ids = pa.array(list(encoder.encode(batch.column(1).to_pylist())), pa.list_(pa.int32()))
+                ids = pa.array([list(chain.from_iterable(words)) for words in encoder.encode(batch.column(1).to_pylist())],
+                               pa.list_(pa.int32()))
                 yield pa.record_batch([batch.column(0), ids], ["id", "token_ids"])
 
         kind = texts.schema[id_col].dataType.simpleString()
@@ -283,13 +290,13 @@ class Codec:
         definition, file = self.definition, self.file
 
         def run(batches):
-            encoder = Encoder(definition.value, file)
-            tokens = encoder.bpe.tokens
-            numbers = {i: str(i) for i in tokens}
+            encoder = Encoder(definition.value, file, lambda bpe, ids: (
+                len(ids), " ".join(map(str, ids)), " ".join([bpe.tokens[i] for i in ids])))
             digest = lambda strings: hashlib.sha256(" ".join(strings).encode("utf-8")).hexdigest()
+            count, coded_word, decoded_word = map(itemgetter, range(3))
             for batch in slices(batches):
-                rows = [(len(ids), digest([numbers[i] for i in ids]), digest([tokens[i] for i in ids]))
-                        for ids in encoder.encode(batch.column(1).to_pylist())]
+                rows = [(sum(map(count, words)), digest(map(coded_word, words)), digest(map(decoded_word, words)))
+                        for words in encoder.encode(batch.column(1).to_pylist())]
                 counts, coded, decoded = zip(*rows)
                 yield pa.record_batch([batch.column(0), pa.array(counts, pa.int64()), pa.array(coded), pa.array(decoded)],
                                       ["id", "n_tokens", "ids_sha256", "decoded_sha256"])
