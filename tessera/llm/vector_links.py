@@ -40,11 +40,15 @@ def normal(x: float) -> float:
     return 0.5 * (1 + math.erf(x / math.sqrt(2)))
 
 
+def met_in(count: int) -> float:
+    """The chance that a pair at the least cosine meets in at least so many windows."""
+    inside = 2 * normal(HALF_WIDTH) - 1
+    return sum(math.comb(WINDOWS, n) * inside**n * (1 - inside) ** (WINDOWS - n) for n in range(count, WINDOWS + 1))
+
+
 def least_count(recall: float) -> int:
     """The windows in which a pair at the least cosine is found at least with this probability."""
-    inside = 2 * normal(HALF_WIDTH) - 1
-    chance = lambda n: math.comb(WINDOWS, n) * inside**n * (1 - inside) ** (WINDOWS - n)
-    return max(n for n in range(WINDOWS + 1) if sum(map(chance, range(n, WINDOWS + 1))) >= recall)
+    return max(n for n in range(WINDOWS + 1) if met_in(n) >= recall)
 
 
 def tables_for(count: int, distance: float, recall: float) -> tuple[int, int]:
@@ -85,21 +89,19 @@ def compare(table: pa.Table, least_cosine: float, needed: int, half_width: float
     copies, part = table.column("copies").to_numpy(), table.column("part").to_numpy()
     first, second = table.column("low")[0].as_py(), table.column("high")[0].as_py()
     links, forest = np.zeros(size, np.int64), Forest(size)
-    by_first = np.argsort(windows[:, 0], kind="stable")
-    sorted_first = windows[by_first, 0]
-    for start in range(0, size, 256):
-        own = by_first[start:start + 256]
-        low, high = np.searchsorted(sorted_first, [windows[own[0], 0] - half_width, windows[own[-1], 0] + half_width])
-        others = by_first[low:high + 1]
+    # Every pair of the block is looked at once: within one part, or across two.
+    left, right = np.flatnonzero(part == first), np.flatnonzero(part == second)
+    places = np.ascontiguousarray(windows.T)
+    for start in range(0, len(left), 256):
+        own, others = left[start:start + 256], right[start if first == second else 0:]
         met = np.zeros((len(own), len(others)), np.int8)
-        for i in range(windows.shape[1]):
-            met += np.abs(windows[own, i][:, None] - windows[others, i][None, :]) <= half_width
+        for place in places:
+            met += np.abs(place[own][:, None] - place[others][None, :]) <= half_width
         a, b = np.nonzero(met >= needed)
         a, b = own[a], others[b]
-        good = a != b
-        if first != second:
-            good &= part[a] != part[b]
-        a, b = a[good], b[good]
+        if first == second:
+            once = a < b
+            a, b = a[once], b[once]
         for cut_at in range(0, len(a), 100_000):
             x, y = a[cut_at:cut_at + 100_000], b[cut_at:cut_at + 100_000]
             good = np.einsum("ij,ij->i", vectors[x], vectors[y]) >= least_cosine
@@ -107,6 +109,7 @@ def compare(table: pa.Table, least_cosine: float, needed: int, half_width: float
             good &= ~(cells[x, :number] == cells[y, :number]).any(axis=1)
             x, y = x[good], y[good]
             np.add.at(links, x, copies[y])
+            np.add.at(links, y, copies[x])
             forest.join(x, y)
     linked = np.flatnonzero(links)
     return pa.table({"id": ids[linked], "links": links[linked], "root": ids[forest.root[linked]]})
@@ -130,8 +133,9 @@ def link_vectors(vectors: DataFrame, id_col: str, vector_col: str, least_cosine:
     classes = cut(keyed.where("value is not null").groupBy("value").agg(F.min("id").alias("first"), F.count("*").alias("copies")))
     count = classes.count()
     distance = math.sqrt(2 * (1 - least_cosine))
-    guards, tables = tables_for(count, distance, recall)
     needed, half_width = least_count(recall), HALF_WIDTH * distance
+    # Cell borders and windows may together lose no more pairs than the recall allows.
+    guards, tables = tables_for(count, distance, recall / met_in(needed))
 
     def placed(batches):
         """The unit vector, its place in the counted projections, and its cell in each table."""

@@ -3,6 +3,7 @@
 import random
 
 import numpy as np
+import pytest
 
 import corpus_pipeline
 from tessera.llm import near_duplicates, secret_scan, sequence_packing, sharding, vector_links
@@ -95,6 +96,21 @@ def test_vector_links_equal_brute_force(spark):
     assert all(found[i].n_links == 0 and found[i].kept for i in range(1_000, 1_000 + len(odd)))
 
 
+@pytest.mark.parametrize("count", [1_200, 4_000])
+def test_links_near_the_least_cosine_are_found_from_both_sides(spark, count):
+    """In one block of vectors, and across cells whose vectors are dealt into parts."""
+    draw = np.random.default_rng(2)
+    unit = lambda x: x / np.linalg.norm(x, axis=1, keepdims=True)
+    one, other = unit(draw.standard_normal((count, 64))), draw.standard_normal((count, 64))
+    other = unit(other - (one * other).sum(axis=1, keepdims=True) * one)
+    cosine = draw.uniform(0.9501, 0.96, (count, 1))
+    vectors = np.concatenate([one, cosine * one + np.sqrt(1 - cosine**2) * other])
+    rows = spark.createDataFrame([(i, v.tolist()) for i, v in enumerate(vectors)], "id long, v array<double>")
+    links = vector_links.link_vectors(rows, "id", "v").toPandas().sort_values("id")["n_links"].to_numpy()
+    assert (links[:count] == links[count:]).all()
+    assert links[:count].mean() >= vector_links.RECALL
+
+
 def test_packing_places_every_token_once(spark):
     draw = random.Random(9)
     sizes = [0, None, 40_000] + [draw.randint(1, 6_000) for _ in range(300)]
