@@ -33,8 +33,9 @@ LEAST_PERCENT = 80
 # At 80 % similarity a pair misses all of 24 bands of 5 minima once in 14,000 times.
 BANDS, BAND_ROWS = 24, 5
 HASHES = BANDS * BAND_ROWS
-# Signatures may fall short of the least similarity by this many standard deviations.
-SLACK = 4
+# Signatures may fall short of the least similarity by this many standard deviations, which
+# one pair in fifty million exceeds.  Unrelated texts stay far below even so.
+SLACK = 6
 # Members of its largest component that a text outside it is compared with before all others.
 PIVOTS = 4
 # Texts of one band that are compared in one task, on either side.
@@ -103,6 +104,10 @@ class Shingler:
             mixed ^= mixed >> np.uint64(32)
         return mixed.view(np.int64)
 
+    def signature(self, minima: np.ndarray) -> bytes:
+        """A byte of each minimum, mixed first: the minima of a large set all begin with zeros."""
+        return (minima * np.uint64(0xD6E8FEB86659FD93) >> np.uint64(56)).astype(np.uint8).tobytes()
+
 
 def sketch(texts: DataFrame, words: int) -> DataFrame:
     """For each row of (id, text): its number of shingles, a digest of the set, bands and signature."""
@@ -116,7 +121,7 @@ def sketch(texts: DataFrame, words: int) -> DataFrame:
                 batch.column(0), pa.array([len(s) for s in sets], pa.int64()),
                 pa.array([hashlib.blake2b(s.tobytes(), digest_size=16).digest() for s in sets], pa.binary()),
                 pa.array([shingler.bands(m) if len(s) else None for m, s in zip(minima, sets)], pa.list_(pa.int64())),
-                pa.array([(m >> np.uint64(56)).astype(np.uint8).tobytes() for m in minima], pa.binary())],
+                pa.array([shingler.signature(m) for m in minima], pa.binary())],
                 ["id", "n_shingles", "digest", "bands", "signature"])
 
     return texts.mapInArrow(run, "id long, n_shingles long, digest binary, bands array<long>, signature binary")

@@ -81,6 +81,17 @@ def test_near_duplicates_equal_brute_force(spark):
     assert all(row.kept == (row.id == row.component_id) for row in found.values())
 
 
+def test_signatures_tell_long_texts_apart(spark):
+    draw = random.Random(6)
+    words = [[f"w{draw.randint(0, 10**6)}" for _ in range(2_000)] for _ in range(6)]
+    texts = [" ".join(w) for w in words] + [" ".join(words[0][:1_900])]
+    rows = spark.createDataFrame(list(enumerate(texts)), "id long, text string")
+    found = {row.id: np.frombuffer(row.signature, np.uint8) for row in near_duplicates.sketch(rows, 2).collect()}
+    least = near_duplicates.least_equal_minima(near_duplicates.LEAST_PERCENT)
+    alike = {(a, b) for a in found for b in found if a < b and (found[a] == found[b]).sum() >= least}
+    assert alike == {(0, 6)}
+
+
 def test_vector_links_equal_brute_force(spark):
     draw = np.random.default_rng(1)
     base = draw.standard_normal((60, 16))
