@@ -23,11 +23,19 @@ def read(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(table_path(tables_dir, name))
 
 
-def slices(batches: Iterator[pa.RecordBatch], rows: int = 256) -> Iterator[pa.RecordBatch]:
-    """The batches in pieces of at most ``rows`` rows, so a task unpacks few texts at once."""
+def slices(batches: Iterator[pa.RecordBatch], rows: int = 256, size: int = 32 << 20) -> Iterator[pa.RecordBatch]:
+    """The batches in pieces of at most ``rows`` rows and, if they have several, ``size`` bytes.
+
+    So a task unpacks few texts at once, however long they are.
+    """
     for batch in batches:
-        for start in range(0, batch.num_rows, rows):
-            yield batch.slice(start, rows)
+        start = 0
+        while start < batch.num_rows:
+            piece = batch.slice(start, rows)
+            while piece.num_rows > 1 and piece.nbytes > size:
+                piece = piece.slice(0, piece.num_rows // 2)
+            start += piece.num_rows
+            yield piece
 
 
 def share_file(spark: SparkSession, payload: bytes, name: str) -> str:
