@@ -42,3 +42,13 @@ def ntz(text: str) -> Column:
     """
     _dt.datetime.fromisoformat(text)
     return F.lit(text).cast("timestamp_ntz")
+
+
+def seconds_between(start: Column | str, end: Column | str) -> Column:
+    """Seconds, with their fraction, from one wall-clock timestamp without a zone to another."""
+    def since_1970(at: Column) -> Column:
+        return (F.unix_date(at.cast("date")).cast("bigint") * SECONDS_PER_DAY + F.hour(at) * 3600 + F.minute(at) * 60
+                + F.extract(F.lit("SECOND"), at))
+
+    first, last = (F.col(at) if isinstance(at, str) else at for at in (start, end))
+    return since_1970(last) - since_1970(first)

@@ -88,6 +88,16 @@ def zones_reachable_from(spark: SparkSession, root: str) -> DataFrame:
     return zone_graph.zones_reachable_from(verts, e)
 
 
+def travel_times_to_landmark(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
+    """The whole travel-time job: writes the median time of every zone pair to
+    ``<out>/pair_travel_times`` and returns every zone's shortest total time to the landmark."""
+    out = out or run_folder(spark, "travel_times_to_landmark")
+    verts = _vertices(spark, root)
+    times = zone_graph.pair_travel_times(load(spark, root, "green_trips"), verts)
+    times.write.parquet(f"{out}/pair_travel_times")
+    return zone_graph.travel_times_to_landmark(verts, spark.read.schema(times.schema).parquet(f"{out}/pair_travel_times"))
+
+
 def zone_graph_analysis(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
     """The whole trip-graph job.
 

@@ -157,6 +157,32 @@ def bfs_levels(seeds: Sequence[int], vertices: DataFrame, edges: DataFrame, forw
         state = cut(state)
 
 
+def shortest_to(vertices: DataFrame, edges: DataFrame, landmark: int) -> DataFrame:
+    """``(id, total)``: the least sum of ``length`` over all directed paths from each vertex to ``landmark``.
+
+    ``edges`` has one row per ordered pair (``src, dst, length``), and lengths are positive.
+    The landmark itself has 0, and a vertex without a path NULL.  A path over more edges may
+    be shorter, so totals are corrected: a vertex whose total fell in one round offers its
+    neighbours a new one in the next, until none falls.
+    """
+    backwards = edges.where("src <> dst").select(F.col("dst").alias("_from"), F.col("src").alias("_to"), "length")
+    steps = sized_for_broadcast(cut(_with_first_edge(backwards, "_from", "_to")))
+    start = F.when(F.col("id") == F.lit(landmark), F.lit(0).cast("bigint"))
+    state = cut(vertices.select("id").distinct().select("id", start.alias("total"), start.isNotNull().alias("fell")))
+    while not is_empty(state.where("fell")):
+        for _ in range(ROUNDS_PER_CHECKPOINT):
+            rows = _propagate(
+                state, steps, (F.col("id") == F.col("_from")) & F.col("fell"),
+                carry=[F.col("id").alias("id"), F.col("total").alias("total"), F.col("total").alias("before")],
+                message=[F.col("_to").alias("id"), (F.col("total") + F.col("length")).alias("total"),
+                         F.lit(None).cast("bigint").alias("before")])
+            least = rows.groupBy("id").agg(F.min("total").alias("total"), F.max("before").alias("before"))
+            fell = F.col("total").isNotNull() & (F.col("before").isNull() | (F.col("total") < F.col("before")))
+            state = least.select("id", "total", fell.alias("fell"))
+        state = cut(state)
+    return state.select("id", "total")
+
+
 def hops_to(vertices: DataFrame, edges: DataFrame, landmarks: Sequence[int]) -> DataFrame:
     """``(id, landmark, distance)`` for every vertex and landmark; NULL when unreachable.
 

@@ -4,9 +4,10 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from tessera.functions.dates import seconds_between
 from tessera.operators import graph
 
 LANDMARK = 1
@@ -62,6 +63,32 @@ def hops_to_landmarks(verts: DataFrame, e: DataFrame, landmarks: Sequence[int] =
     return graph.hops_to(verts, e, landmarks)
 
 
+def pair_travel_times(trips: DataFrame, verts: DataFrame, pickup: str = "lpep_pickup_datetime",
+                      dropoff: str = "lpep_dropoff_datetime") -> DataFrame:
+    """``src, dst, trips, length``: per ordered zone pair, its trips of a second or more and their
+    median time in whole seconds (the lower middle one of an even number).
+
+    Trips are first counted by their seconds, so even the busiest pair has no more rows to
+    order than it has different times.
+    """
+    timed = trips.select(F.col("PULocationID").alias("src"), F.col("DOLocationID").alias("dst"),
+                         F.floor(seconds_between(pickup, dropoff)).alias("seconds")).where("seconds >= 1")
+    counted = timed.groupBy("src", "dst", "seconds").agg(F.count(F.lit(1)).alias("trips"))
+    pair = Window.partitionBy("src", "dst")
+    up_to = F.sum("trips").over(pair.orderBy("seconds"))
+    medians = (counted.withColumn("_up_to", up_to).withColumn("_all", F.sum("trips").over(pair))
+               .where("2 * _up_to >= _all").groupBy("src", "dst")
+               .agg(F.first("_all").alias("trips"), F.min("seconds").alias("length")))
+    for end in ("src", "dst"):
+        medians = medians.join(verts.select(F.col("id").cast("int").alias(end)).distinct(), end, "left_semi")
+    return medians.select("src", "dst", "trips", "length")
+
+
+def travel_times_to_landmark(verts: DataFrame, pair_times: DataFrame, landmark: int = LANDMARK) -> DataFrame:
+    """``id, travel_seconds``: from every zone the shortest total time to the landmark."""
+    return graph.shortest_to(verts, pair_times, landmark).withColumnRenamed("total", "travel_seconds")
+
+
 def zone_pagerank(verts: DataFrame, e: DataFrame, reset: float = 0.17, tol: float = 0.01,
                   weight: str | None = None) -> DataFrame:
     """Delta-propagation PageRank of every vertex, ranks summing to the vertex count."""
@@ -210,3 +237,25 @@ ZONE_GRAPH_ANALYSIS_SQL = f"""
 SELECT h.id, h.distance AS shortest_distance, p.pagerank
 FROM ({hops_sql((1,))}) h JOIN ({ZONE_PAGERANK_SQL}) p ON p.id = h.id
 """
+
+PAIR_TRAVEL_TIMES_SQL = f"""
+SELECT src, dst, count(*) AS trips, quantile_disc(seconds, 0.5) AS length
+FROM (SELECT PULocationID AS src, DOLocationID AS dst,
+             (epoch_us(lpep_dropoff_datetime) - epoch_us(lpep_pickup_datetime)) // 1000000 AS seconds FROM green_trips)
+WHERE seconds >= 1 AND src IN (SELECT id FROM ({_VERTICES})) AND dst IN (SELECT id FROM ({_VERTICES}))
+GROUP BY src, dst
+"""
+
+# The key keeps one row per zone, so a shorter time replaces the one found before.
+TRAVEL_TIMES_TO_LANDMARK_SQL = f"""
+WITH RECURSIVE e AS ({PAIR_TRAVEL_TIMES_SQL}),
+best(id, total) USING KEY (id) AS (
+  SELECT id, CAST(0 AS BIGINT) FROM ({_VERTICES}) WHERE id = {LANDMARK}
+  UNION
+  SELECT e.src, min(best.total + e.length)
+  FROM best JOIN e ON e.dst = best.id LEFT JOIN recurring.best AS known ON known.id = e.src
+  WHERE known.total IS NULL OR best.total + e.length < known.total
+  GROUP BY e.src
+)
+SELECT v.id, best.total AS travel_seconds FROM ({_VERTICES}) v LEFT JOIN best ON best.id = v.id
+"""

@@ -81,6 +81,14 @@ def table_location(spark: SparkSession, root: str, name: str) -> tuple[str, str]
     return path, fmt
 
 
+def stream_location(spark: SparkSession, root: str, name: str) -> str:
+    """Where a file stream reads table ``name`` from: a folder or pattern of Parquet files."""
+    path, fmt = table_location(spark, root, name)
+    if fmt != "parquet":
+        raise ValueError(f"a stream of {name} needs Parquet files, not {fmt}: {path}")
+    return table_pattern(root, name) if path == table_path(root, name) else path
+
+
 def load(spark: SparkSession, root: str, name: str) -> DataFrame:
     """Read table ``name`` with its declared schema (see :func:`table_location`)."""
     path, fmt = table_location(spark, root, name)

@@ -66,6 +66,24 @@ def batch_writer(path: str) -> Callable[[DataFrame, int], None]:
     return write
 
 
+def whole_result_writer(path: str) -> Callable[[DataFrame, int], None]:
+    """A :func:`batch_writer` for complete mode, where each batch holds the whole result.
+
+    It keeps the batch before the latest for readers that have just planned to read it, and
+    removes what it wrote itself before that.
+    """
+    write, own = batch_writer(path), []
+
+    def replace(batch: DataFrame, batch_id: int) -> None:
+        write(batch, batch_id)
+        own.append(batch_id)
+        while len(own) > 2:
+            context = batch.sparkSession.sparkContext
+            folder = context._jvm.org.apache.hadoop.fs.Path(f"{path}/{BATCH_COLUMN}={own.pop(0)}")
+            folder.getFileSystem(context._jsc.hadoopConfiguration()).delete(folder, True)
+    return replace
+
+
 def _query_name(name: str, out: str) -> str:
     """Query names must be unique among a session's active queries; the run folder is."""
     return f"{name}@{os.path.basename(out.rstrip('/'))}"
@@ -75,7 +93,7 @@ def _start(df: DataFrame, name: str, mode: str, checkpoint: str, sink: str, trig
     return (
         df.writeStream.queryName(_query_name(name, os.path.dirname(sink))).outputMode(mode)
         .option("checkpointLocation", checkpoint)
-        .foreachBatch(batch_writer(sink))
+        .foreachBatch((whole_result_writer if mode == "complete" else batch_writer)(sink))
         .trigger(**trigger)
         .start()
     )
@@ -228,7 +246,9 @@ def _sum_counts(df: DataFrame) -> DataFrame:
 def _latest_compaction(spark: SparkSession, sink: str) -> tuple[DataFrame | None, int]:
     try:
         compacted = spark.read.parquet(f"{sink}/{COMPACTED}")
-    except AnalysisException:
+    except AnalysisException as error:
+        if error.getCondition() != "PATH_NOT_FOUND":
+            raise
         return None, -1
     through = compacted.agg(F.max(THROUGH_COLUMN)).first()[0]
     if through is None:
@@ -255,6 +275,8 @@ def compact_window_counts(spark: SparkSession, sink: str) -> int:
     through = parts.agg(F.max(BATCH_COLUMN)).first()[0]
     if through is None:
         return -1
+    if _latest_compaction(spark, sink)[1] >= through:
+        return int(through)
     totals = _sum_counts(_restrict(parts, spark, sink, int(through)))
     totals.write.mode("overwrite").parquet(f"{sink}/{COMPACTED}/{THROUGH_COLUMN}={int(through)}")
     return int(through)

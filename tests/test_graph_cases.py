@@ -131,3 +131,26 @@ def test_graph_without_edges(spark):
     assert {r.id: r.pagerank for r in graph.pagerank(v, e).collect()} == pytest.approx({1: 1.0, 2: 1.0, 3: 1.0})
     assert {r.id: r.distance for r in graph.hops_to(v, e, [2]).collect()} == {1: None, 2: 0, 3: None}
     assert {r.id: r.component for r in graph.components(v, e).collect()} == {1: 1, 2: 2, 3: 3}
+
+
+@pytest.mark.parametrize("seed", range(3))
+def test_shortest_totals_on_random_graphs(spark, seed):
+    draw = random.Random(seed)
+    # Short edges are common between neighbours, so the best paths often have many of them.
+    lengths = {(a, b): draw.randint(1, 9) * abs(a - b) ** 2 for a, b in
+               {(draw.randint(1, 40), draw.randint(1, 40)) for _ in range(170)}}
+    lengths = {pair: max(1, length) for pair, length in lengths.items()}
+    least = {1: 0}
+    for _ in range(40):
+        for (a, b), length in lengths.items():
+            if b in least:
+                least[a] = min(least.get(a, least[b] + length), least[b] + length)
+    v = spark.createDataFrame([(i,) for i in range(1, 42)], "id int")
+    e = spark.createDataFrame([(*pair, length) for pair, length in lengths.items()], "src int, dst int, length long")
+    assert {r.id: r.total for r in graph.shortest_to(v, e, 1).collect()} == {i: least.get(i) for i in range(1, 42)}
+
+
+def test_shortest_totals_without_edges_or_landmark(spark):
+    v, none = spark.createDataFrame([(1,), (2,)], "id int"), spark.createDataFrame([], "src int, dst int, length long")
+    assert {r.id: r.total for r in graph.shortest_to(v, none, 1).collect()} == {1: 0, 2: None}
+    assert {r.id: r.total for r in graph.shortest_to(v, none, 3).collect()} == {1: None, 2: None}

@@ -19,6 +19,7 @@ CASES = [
     (zone_graph.zone_edge_weights, sql.ZONE_EDGE_WEIGHTS_SQL),
     (zone_graph.zones_reachable_from, sql.ZONES_REACHABLE_FROM_SQL),
     (zone_graph.zone_components, sql.ZONE_COMPONENTS_SQL),
+    (zone_graph.travel_times_to_landmark, sql.TRAVEL_TIMES_TO_LANDMARK_SQL),
 ]
 
 
@@ -42,3 +43,9 @@ def test_whole_graph_job(spark):
 def test_yellow_graph_pagerank(spark):
     root = data_dir("sf0.001")
     assert_same(zone_graph.yellow_zone_pagerank(spark, root), root, sql.YELLOW_ZONE_PAGERANK_SQL)
+
+
+def test_travel_time_job_writes_the_median_of_every_pair(spark, scratch):
+    root = data_dir("odd")
+    zone_graph.travel_times_to_landmark(spark, root, scratch + "/out")
+    assert_same(spark.read.parquet(f"{scratch}/out/pair_travel_times"), root, sql.PAIR_TRAVEL_TIMES_SQL)

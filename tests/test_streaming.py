@@ -1,6 +1,7 @@
 """Streaming jobs: late-data behaviour, stream equals batch, restart from checkpoints."""
 
 import datetime as dt
+import os
 
 from pyspark.sql import functions as F
 
@@ -97,3 +98,11 @@ def test_compaction_keeps_totals(spark, scratch):
     assert log_monitor.compact_window_counts(spark, f"{scratch}/sink") == 3
     assert log_monitor.compact_window_counts(spark, f"{scratch}/sink") == 3
     assert sorted(log_monitor.window_count_totals(spark, f"{scratch}/sink").collect()) == before
+
+
+def test_whole_results_replace_each_other(spark, scratch):
+    write = log_monitor.whole_result_writer(f"{scratch}/sink")
+    for batch_id in range(5):
+        write(spark.range(batch_id + 1), batch_id)
+    assert sorted(name for name in os.listdir(f"{scratch}/sink")) == ["batch_id=3", "batch_id=4"]
+    assert log_monitor.latest_batch(spark, f"{scratch}/sink").count() == 5
