@@ -7,7 +7,8 @@ from pyspark.sql import functions as F
 
 from tessera import schemas
 from tessera.operators import keyed_store
-from tessera.plans import ledger
+from tessera.operators.lineage import cut
+from tessera.plans import accounts, ledger
 from tessera.session import run_folder
 from tessera.sources.tables import load
 
@@ -133,21 +134,25 @@ def ledger_daily_report(spark: SparkSession, root: str, out: str | None = None)
 
     enriched = spark.read.schema(joined.schema).parquet(f"{out}/transactions_with_blocks")
     enriched.agg(F.count(F.lit(1)).alias("n_rows")).write.parquet(f"{out}/tx_block_count")
-    september = enriched.where((F.col("block_date") >= F.lit("2015-09-01").cast("date"))
-                               & (F.col("block_date") < F.lit("2015-10-01").cast("date")))
-    (september.groupBy("block_date")
-     .agg(F.count_distinct("block_number").alias("block_count"),
-          F.count_distinct("from_address").alias("unique_senders"))
-     .orderBy("block_date").write.parquet(f"{out}/daily_chain_activity"))
-    october = enriched.where((F.col("block_date") >= F.lit("2015-10-01").cast("date"))
-                             & (F.col("block_date") < F.lit("2015-11-01").cast("date"))
-                             & (F.col("transaction_index") == 0))
-    (october.groupBy("block_date")
-     .agg(F.sum("fee").cast("decimal(38,0)").alias("total_transaction_fee"))
-     .orderBy("block_date").write.parquet(f"{out}/daily_first_tx_fees"))
+    activity = ledger.activity_per_day(ledger.within_days(enriched, *ledger.ACTIVITY_DAYS))
+    activity.write.parquet(f"{out}/daily_chain_activity")
+    first = ledger.within_days(enriched, *ledger.FEE_DAYS).where("transaction_index = 0")
+    ledger.fees_per_day(first).write.parquet(f"{out}/daily_first_tx_fees")
     return spark.read.parquet(f"{out}/daily_first_tx_fees").orderBy("block_date")
 
 
+def account_statement(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
+    """The whole account job.
+
+    Settles heights with competing blocks, writes the block rows that do not stand to
+    ``<out>/replaced_blocks``, and returns what every address sent, received, paid and earned.
+    """
+    out = out or run_folder(spark, "account_statement")
+    blocks = cut(accounts.settled(_blocks(spark, root)))
+    blocks.where("not stands").drop("stands").write.parquet(f"{out}/replaced_blocks")
+    return accounts.statement(_txs(spark, root), blocks.where("stands"))
+
+
 def load_ledger_batch(spark: SparkSession, blocks: DataFrame, txs: DataFrame, store: str) -> tuple[int, int]:
     """Upsert one export batch into the stored ledger at ``store``; returns rows added.
 

@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tessera.session import run_folder
 from tessera.sources.tables import stream_location
-from tessera.streaming import live_run, log_monitor
+from tessera.streaming import live_run, log_monitor, request_archive as archiving
 
 
 def log_stream_monitor(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
@@ -36,3 +36,12 @@ def live_log_run(spark: SparkSession, root: str, out: str | None = None, seconds
     :func:`log_monitor.read_socket_lines`."""
     lines = log_monitor.read_line_files(spark, stream_location(spark, root, "log_lines"))
     return live_run.run(lines, out or run_folder(spark, "live_log_run"), seconds)
+
+
+def request_archive(spark: SparkSession, root: str, archive: str | None = None) -> DataFrame:
+    """Bring the request archive up to date with the month's line stream; return all archived requests."""
+    archive = archive or run_folder(spark, "request_archive")
+    lines = log_monitor.read_line_files(spark, stream_location(spark, root, "month_log_lines"))
+    log_monitor.drain_and_stop([archiving.start(lines, archive)])
+    return archiving.read_archive(spark, archive).drop("request", archiving.DAY).select(
+        "idx", "hostname", "request_time", "method", "resource", "responsecode", "bytes")

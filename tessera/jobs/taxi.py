@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from tessera import schemas
-from tessera.plans import taxi
+from tessera.plans import taxi, tip_forecast as tips
 from tessera.session import run_folder
 from tessera.sources.csv_files import read_csv, write_csv
 from tessera.sources.tables import load
@@ -106,6 +106,11 @@ def monthly_payment_totals(spark: SparkSession, root: str) -> DataFrame:
     return taxi.monthly_payment_totals(_yellow(spark, root))
 
 
+def tip_forecast(spark: SparkSession, root: str) -> DataFrame:
+    """December's yellow trips with the tips that the trips from January to November lead to expect."""
+    return tips.forecast(_yellow(spark, root))
+
+
 def trip_quarantine(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
     """Split yellow trips into quarantined and clean rows with one scan and one write.
 
@@ -133,13 +138,17 @@ def read_clean_trips(spark: SparkSession, out: str) -> DataFrame:
 
 
 def csv_roundtrip(spark: SparkSession, root: str, out: str | None = None, single_file_copy: bool = False,
-                  files: int = 8) -> DataFrame:
-    """Write yellow trips as ``files`` headered CSV files into a run-stamped folder and read them back
-    typed, through a file pattern, with the header checked against the declared schema."""
-    out = out or run_folder(spark, "yellow_trips_csv")
-    write_csv(_yellow(spark, root), f"{out}/files", files=files)
+                  least_files: int = 8) -> DataFrame:
+    """Write yellow trips as headered CSV files into a run-stamped folder and read them back
+    typed, through a file pattern, with the header checked against the declared schema.
+
+    Each task writes what it reads.  Only a table that one task would read is dealt to
+    ``least_files``.
+    """
+    out, trips = out or run_folder(spark, "yellow_trips_csv"), _yellow(spark, root)
+    write_csv(trips, f"{out}/files", files=least_files if trips.rdd.getNumPartitions() == 1 else None)
     if single_file_copy:
-        write_csv(_yellow(spark, root), f"{out}/single", single_file=True)
+        write_csv(trips, f"{out}/single", single_file=True)
     return read_csv(spark, f"{out}/files/*.csv", schemas.YELLOW_TRIPS)
 
 
@@ -160,7 +169,8 @@ def taxi_tip_report(spark: SparkSession, root: str, out: str | None = None) -> D
     taxi.row_count(trips).write.parquet(f"{out}/trip_count")
     taxi.short_expensive_trips_daily(trips).write.parquet(f"{out}/short_expensive_trips_daily")
     enriched = taxi.with_route(taxi.with_zones(trips, zones))
-    enriched.write.partitionBy("month").parquet(f"{out}/trips_with_route")
+    # Few tasks then write each month, and adaptive execution splits a busy one.
+    enriched.hint("rebalance", "month").write.partitionBy("month").parquet(f"{out}/trips_with_route")
 
     routed = spark.read.schema(enriched.schema).parquet(f"{out}/trips_with_route").select("month", "route", "tip_amount")
     taxi.route_month_tips(routed).write.parquet(f"{out}/route_month_tips")

@@ -32,13 +32,11 @@ def graph_edges(spark: SparkSession, root: str) -> DataFrame:
 
 
 def graph_triplets(spark: SparkSession, root: str) -> DataFrame:
-    verts, e = _graph(spark, root)
-    return zone_graph.triplets(e, verts)
+    return zone_graph.triplets(zone_graph.trip_ends(load(spark, root, "green_trips")), _vertices(spark, root))
 
 
 def same_area_trips(spark: SparkSession, root: str) -> DataFrame:
-    verts, e = _graph(spark, root)
-    return zone_graph.same_area_trips(e, verts)
+    return zone_graph.same_area_trips(zone_graph.trip_ends(load(spark, root, "green_trips")), _vertices(spark, root))
 
 
 def same_area_trip_count(spark: SparkSession, root: str) -> DataFrame:
@@ -115,7 +113,7 @@ def zone_graph_analysis(spark: SparkSession, root: str, out: str | None = None)
     pairs = cut(graph.pair_counts(edges))
 
     taxi.row_count(trips).write.parquet(f"{out}/green_trip_count")
-    zone_graph.triplets(edges, verts).write.parquet(f"{out}/graph_triplets")
+    zone_graph.triplets(zone_graph.trip_ends(trips), verts).write.parquet(f"{out}/graph_triplets")
     zone_graph.same_area_trip_count(pairs, verts).write.parquet(f"{out}/same_area_trip_count")
 
     def hops() -> None:

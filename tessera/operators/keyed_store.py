@@ -45,7 +45,8 @@ def upsert(spark: SparkSession, batch: DataFrame, path: str, key: Sequence[str],
 
     ``position`` names a column that copies of a row agree on and that loads advance along,
     such as a block number.  Only stored rows within the batch's range of it are looked at,
-    and Parquet statistics skip the files of other loads.
+    and Parquet statistics skip the files of other loads.  It is part of the key in effect: a
+    key that comes back with another position is a new row.
     """
     key = list(key)
     fresh = batch

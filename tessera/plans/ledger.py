@@ -69,9 +69,18 @@ def join_row_count(txs: DataFrame, blocks: DataFrame) -> DataFrame:
     return t.join(b, "h").agg(F.coalesce(F.sum(F.col("t") * F.col("b")), F.lit(0)).cast("bigint").alias("n_rows"))
 
 
-def daily_chain_activity(txs: DataFrame, blocks: DataFrame, start: str = "2015-09-01", end: str = "2015-10-01") -> DataFrame:
-    """Per UTC day in ``[start, end)``: distinct block numbers and distinct senders among joined rows."""
-    rows = joined(txs.select("block_hash", "block_number", "from_address"), blocks, start=start, end=end)
+# The days that the daily reports cover: from the first up to, not including, the second.
+ACTIVITY_DAYS = ("2015-09-01", "2015-10-01")
+FEE_DAYS = ("2015-10-01", "2015-11-01")
+
+
+def within_days(rows: DataFrame, start: str, end: str) -> DataFrame:
+    """Rows whose ``block_date`` lies in ``[start, end)``; prunes a table partitioned by it."""
+    return rows.where((F.col("block_date") >= F.lit(start).cast("date")) & (F.col("block_date") < F.lit(end).cast("date")))
+
+
+def activity_per_day(rows: DataFrame) -> DataFrame:
+    """Per ``block_date`` of joined rows: distinct block numbers and distinct senders."""
     return (
         rows.groupBy("block_date")
         .agg(F.count_distinct("block_number").alias("block_count"),
@@ -80,16 +89,24 @@ def daily_chain_activity(txs: DataFrame, blocks: DataFrame, start: str = "2015-0
     )
 
 
-def daily_first_tx_fees(txs: DataFrame, blocks: DataFrame, start: str = "2015-10-01", end: str = "2015-11-01",
+def daily_chain_activity(txs: DataFrame, blocks: DataFrame, start: str = ACTIVITY_DAYS[0],
+                         end: str = ACTIVITY_DAYS[1]) -> DataFrame:
+    """Per UTC day in ``[start, end)``: distinct block numbers and distinct senders among joined rows."""
+    return activity_per_day(
+        joined(txs.select("block_hash", "block_number", "from_address"), blocks, start=start, end=end))
+
+
+def daily_first_tx_fees(txs: DataFrame, blocks: DataFrame, start: str = FEE_DAYS[0], end: str = FEE_DAYS[1],
                         tx_index: int = 0) -> DataFrame:
     """Per UTC day in ``[start, end)``: exact total fee of the joined transactions at ``tx_index``."""
     first = txs.where(F.col("transaction_index") == F.lit(tx_index)).select("block_hash", "gas", "gas_price")
     rows = joined(first, blocks, start=start, end=end)
-    return (
-        rows.groupBy("block_date")
-        .agg(exact_wei_sum(wei_product("gas", "gas_price")).alias("total_transaction_fee"))
-        .orderBy("block_date")
-    )
+    return fees_per_day(rows.select("block_date", wei_product("gas", "gas_price").alias("fee")))
+
+
+def fees_per_day(rows: DataFrame) -> DataFrame:
+    """Per ``block_date``: the exact total of ``fee``."""
+    return rows.groupBy("block_date").agg(exact_wei_sum("fee").alias("total_transaction_fee")).orderBy("block_date")
 
 
 def transactions_with_blocks(txs: DataFrame, blocks: DataFrame) -> DataFrame:
@@ -181,9 +198,8 @@ def top_senders(txs: DataFrame, k: int = 10) -> DataFrame:
 def daily_unique_senders_approx(txs: DataFrame) -> DataFrame:
     """Per UTC day of ``block_timestamp``: estimated distinct senders.
 
-    Each day keeps a fixed-size HyperLogLog++ sketch (a few kB at ``rsd=0.01``) that merges
-    map-side, so busy days cost no more than quiet ones; days with few senders, where one
-    sketch collision would be a large relative error, are counted exactly.
+    Each day keeps one sketch of bounded size that merges map-side, so busy days cost no more
+    than quiet ones.
     """
     dated = txs.select(utc_date_from_epoch("block_timestamp").alias("tx_date"), "from_address")
     return distinct_estimate(dated, ["tx_date"], "from_address", "approx_senders")

@@ -23,10 +23,14 @@ def vertices(zones: DataFrame) -> DataFrame:
     )
 
 
+def trip_ends(trips: DataFrame) -> DataFrame:
+    """One ``(src, dst)`` row per trip, whatever its ends; joins with the vertices drop unknown ones."""
+    return trips.select(F.col("PULocationID").cast("int").alias("src"), F.col("DOLocationID").cast("int").alias("dst"))
+
+
 def edges(trips: DataFrame, verts: DataFrame) -> DataFrame:
     """One ``(src, dst)`` edge per trip whose two ends are vertices (parallel edges and loops kept)."""
-    pairs = trips.select(F.col("PULocationID").cast("int").alias("src"), F.col("DOLocationID").cast("int").alias("dst"))
-    return graph.edges_between_known(pairs, verts)
+    return graph.edges_between_known(trip_ends(trips), verts)
 
 
 def triplets(e: DataFrame, verts: DataFrame) -> DataFrame:

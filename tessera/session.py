@@ -76,6 +76,12 @@ def checkpoint_root(spark: SparkSession) -> str:
     return folder
 
 
+def path_exists(spark: SparkSession, path: str) -> bool:
+    """True if there is a file or folder at ``path``, in whatever store it lies."""
+    place = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    return place.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(place)
+
+
 def run_folder(spark: SparkSession, job: str) -> str:
     """A new folder path for one run of ``job``, named with the run time, under the work root."""
     stamp = _dt.datetime.now(_dt.timezone.utc).strftime("%Y%m%dT%H%M%S")

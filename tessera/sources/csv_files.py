@@ -45,8 +45,8 @@ def read_csv(spark: SparkSession, path: str, schema: T.StructType, multiline: bo
 def write_csv(df: DataFrame, folder: str, single_file: bool = False, files: int | None = None) -> str:
     """Write ``df`` as headered CSV into ``folder`` and return it.
 
-    Each task writes its own file.  With ``files`` the rows are dealt evenly to that many.  ``single_file`` funnels everything through one task, so use
-    it only for small results.
+    Each task writes its own file.  With ``files`` the rows are dealt evenly to that many.
+    ``single_file`` funnels everything through one task, so use it only for small results.
     """
     out = df.coalesce(1) if single_file else df.repartition(files) if files else df
     writer = out.write.mode("errorifexists").options(**CSV_OPTIONS)

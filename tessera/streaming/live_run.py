@@ -23,6 +23,7 @@ from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
 from tessera.plans import weblogs
+from tessera.session import path_exists
 from tessera.streaming.log_monitor import BATCH_COLUMN
 
 SECONDS = 100.0
@@ -91,13 +92,8 @@ def run(lines: DataFrame, out: str, seconds: float = SECONDS, trigger: str = "1
     results = {"successful_gets_by_host": "partial_gets", "gif_request_counts": "partial_gifs"}
     for name, partial in results.items():
         # Without a line there is no batch, and nothing to add up.
-        found = totals(spark, out, partial) if written(spark, f"{out}/{partial}") else \
+        found = totals(spark, out, partial) if path_exists(spark, f"{out}/{partial}") else \
             spark.createDataFrame([], COUNTS[partial][1])
         found.write.parquet(f"{out}/{name}")
     return spark.read.schema(GIFS).parquet(f"{out}/gif_request_counts")
 
-
-def written(spark: SparkSession, path: str) -> bool:
-    """Whether a folder exists."""
-    folder = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
-    return folder.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(folder)

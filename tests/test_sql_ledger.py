@@ -3,6 +3,7 @@
 import pytest
 
 from tessera.jobs import ledger
+from tessera.plans import accounts
 from tessera.plans import ledger as sql
 from tests.sqlcheck import assert_same, data_dir
 
@@ -20,6 +21,7 @@ CASES = [
     (ledger.miner_share_daily, sql.MINER_SHARE_DAILY_SQL),
     (ledger.transactions_with_blocks, sql.TRANSACTIONS_WITH_BLOCKS_SQL),
     (ledger.ledger_incremental_load, sql.STORED_TRANSACTIONS_SQL),
+    (ledger.account_statement, accounts.ACCOUNT_STATEMENT_SQL),
 ]
 
 ORDERED = [
