@@ -11,6 +11,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tessera.operators.joins import sized_for_broadcast
+from tessera.operators.lineage import cut
 from tessera.session import checkpoint_root
 from tessera.sources.tables import table_path
 
@@ -38,6 +40,16 @@ def slices(batches: Iterator[pa.RecordBatch], rows: int = 256, size: int = 32 <<
             yield piece
 
 
+def one_per_key(df: DataFrame, key: str) -> DataFrame:
+    """``df`` with one row for each value of ``key``; rows without one stay.
+
+    Keys hardly ever repeat, so only the rows of those that do are moved.
+    """
+    repeated = cut(df.groupBy(F.col(key).alias("_key")).count().where("count > 1 and _key is not null").select("_key"))
+    repeated, found = sized_for_broadcast(repeated), F.col(key) == F.col("_key")
+    return df.join(repeated, found, "left_anti").unionAll(df.join(repeated, found, "left_semi").dropDuplicates([key]))
+
+
 def share_file(spark: SparkSession, payload: bytes, name: str) -> str:
     """Write ``payload`` to the shared checkpoint folder and hand it to every executor.
 

@@ -4,7 +4,8 @@ A template matches a block of neighbouring words if the block holds at least a g
 the template's words.  Words are ordered by how many texts hold them, the rarest first.  A
 block that meets the threshold must then hold one of a template's first few words, so only
 blocks around those words are looked at; every other block is ruled out unseen, and none
-that matches is missed.
+that matches is missed.  Where such a word stands in the order also bounds how many words the
+two can share, as only those that come after it can follow.
 """
 
 from __future__ import annotations
@@ -17,6 +18,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tessera.llm import license_texts
 from tessera.llm.common import read, slices
 
 # ASCII letters in lower case, digits and all other bytes from 128 on make up words.
@@ -64,6 +66,11 @@ NOTICES = [
 ]
 
 
+# Whole texts of licenses that are short enough to be copied into files.
+TEXTS = [Template.of("mit", license_texts.MIT), Template.of("isc", license_texts.ISC),
+         Template.of("bsd", license_texts.BSD_2), Template.of("zlib", license_texts.ZLIB)]
+
+
 def text_counts(texts: DataFrame, text_col: str, vocabulary: set[bytes]) -> Counter[bytes]:
     """In how many texts each word of ``vocabulary`` occurs, over all rows."""
 
@@ -87,8 +94,11 @@ class Matcher:
         self.sets = [frozenset(t.words) for t in templates]
         self.needed = [math.ceil(t.threshold * len(s) - 1e-9) for t, s in zip(templates, self.sets)]
         self.index: dict[bytes, list[tuple[int, int]]] = {}
-        for number, words in enumerate(self.sets):
-            ordered = sorted(words, key=lambda w: (texts_with[w], w))
+        # The rarest word of all comes first; each template's words keep this order.
+        every = sorted(set().union(*self.sets), key=lambda w: (texts_with[w], w))
+        self.order = {word: place for place, word in enumerate(every)}
+        self.ordered = [sorted(words, key=self.order.__getitem__) for words in self.sets]
+        for number, (words, ordered) in enumerate(zip(self.sets, self.ordered)):
             for rank, word in enumerate(ordered[:len(words) - self.needed[number] + 1]):
                 self.index.setdefault(word, []).append((number, rank))
 
@@ -111,10 +121,12 @@ class Matcher:
         for (number, block), rank in blocks.items():
             template, needed, size = self.templates[number], self.needed[number], len(self.templates[number].words)
             held = words[block * size:(block + 2) * size]
-            # Too short a block, or one whose rarest common word comes too late in the order, can't match.
-            if len(held) < needed or len(self.sets[number]) - rank < needed:
+            # Too short a block can't match, nor one with too few words from its rarest common word on.
+            first = self.order[self.ordered[number][rank]]
+            held_after = [word for word in set(held) if self.order.get(word, -1) >= first]
+            if len(held_after) < needed:
                 continue
-            shared = len(self.sets[number].intersection(held))
+            shared = len(self.sets[number].intersection(held_after))
             if shared < needed:
                 continue
             if template.phrase:
@@ -134,7 +146,7 @@ def scan(texts: DataFrame, id_col: str, text_col: str = "text",
 
     Null and empty texts have no words and no matches.
     """
-    templates = templates or PHRASES + NOTICES
+    templates = templates or PHRASES + NOTICES + TEXTS
     vocabulary = {word for template in templates for word in template.words}
     matcher = Matcher(templates, text_counts(texts, text_col, vocabulary))
     matches = pa.list_(pa.struct([("label", pa.string()), ("phrase", pa.bool_()), ("first_word", pa.int64()),

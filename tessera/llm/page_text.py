@@ -1,10 +1,14 @@
-"""Main text of web pages, by markup and by comparison with the nearest page of the same site.
+"""Main text of web pages, by markup and by comparison with the nearest pages of the same site.
 
 Pages are ordered by host and path, so a page's neighbours are those with the nearest
 addresses.  The lines of a page are aligned with those of the nearer neighbour by their
-longest common subsequence.  Lines that both share come from the site and not from the page,
-and go.  Where a page marks its article, that decides instead: neighbours may well quote the
-same passage.  Elements that hold menus, adverts, forms and the like never count.
+longest common subsequence.  Lines that both share, and that the neighbour on the other side
+has too, come from the site and not from the page, and go.
+
+Markup narrows down what is compared.  Elements that hold menus, adverts, forms and the like
+never count.  Where a page marks its article, only the article counts, and of its lines only
+those in elements of doubtful purpose are compared: sites quote the same passage in several
+articles.
 """
 
 from __future__ import annotations
@@ -12,8 +16,10 @@ from __future__ import annotations
 import html
 import os.path
 import re
+from collections.abc import Iterator
 from typing import NamedTuple
 
+import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -34,16 +40,38 @@ BLOCKS = {
 }
 # Blocks that people leave open, and elements that have no end.
 OPEN = {"p", "li", "dd", "dt", "td", "th", "tr", "hr", "body", "html"}
-# Words in class names, ids and roles that tell what an element is for.
-FURNITURE = re.compile(r"""(?x)(?:^|[\s_-])(?:ads?|advert\w*|sponsor\w*|promo\w*|banner|cookies?|consent|gdpr|notices?|alert|popup|modal
-    |menu|nav|navbar|navigation|breadcrumbs?|side-?bar|complementary|footer|header|masthead|contentinfo|search
-    |comments?|replies|disqus|respond|share|sharing|social|related|recommended|newsletter|subscribe|signup|login)(?:$|[\s_-])""", re.I)
+# Words in class names, ids and roles that tell that an element isn't part of the text, and
+# words that say nothing about it.
+FURNITURE = re.compile(r"""(?x)ads?|advert\w*|sponsor\w*|promo\w*|banner|cookies?|consent|gdpr|notices?|alert|popup|modal
+    |menu|nav|navbar|navigation|breadcrumbs?|sidebar|complementary|footer|header|masthead|contentinfo|search
+    |comments?|replies|disqus|respond|share|sharing|social|related|recommended|newsletter|subscribe|signup|login""", re.I)
+NEUTRAL = re.compile(r"(?x)site|page|side|bar|top|bottom|left|right|list|item|items|box|area|block|slot|unit|section|widget|links"
+                     r"|buttons?|form|wrapper|container|inner|outer|main|global|primary|secondary|\d*", re.I)
+
+
+def purpose(told: str, in_article: bool) -> int:
+    """What an element's class names, id and role say: 2 for furniture, 1 for a doubt, 0 for text.
+
+    A name counts as a whole.  ``site-footer`` is furniture, but ``with-sidebar`` and
+    ``entry-header`` only raise a doubt.  So does the header of an article.
+    """
+    found = 0
+    for name in told.lower().replace("side-bar", "sidebar").split():
+        parts = re.split(r"[-_]+", name)
+        named = [part for part in parts if FURNITURE.fullmatch(part)]
+        if named:
+            sure = all(part in named or NEUTRAL.fullmatch(part) for part in parts)
+            found = max(found, 2 if sure and not (in_article and named == ["header"]) else 1)
+    return found
 
 
 class Line(NamedTuple):
     text: str
     in_article: bool
-    only_links: bool
+    # In an element of doubtful purpose within the article, or nothing but links.
+    doubtful: bool
+    # In an element outside the article that looks like furniture, but may hold the article.
+    wrapped: bool
 
 
 def lines_of(page: str | None) -> list[Line]:
@@ -51,16 +79,16 @@ def lines_of(page: str | None) -> list[Line]:
     page = page or ""
     lines: list[Line] = []
     parts: list[str] = []
-    # Open elements that matter: name, whether hidden, whether in an article.
-    stack: list[tuple[str, bool, bool]] = []
-    hidden = in_article = False
+    # Open elements that matter: name, then whether hidden, in an article, doubtful, wrapped.
+    stack: list[tuple[str, bool, bool, bool, bool]] = []
+    hidden = in_article = doubtful = wrapped = False
     links = plain = 0
 
     def end_block() -> None:
         nonlocal links, plain
         text = " ".join(html.unescape("".join(parts)).split())
         if text:
-            lines.append(Line(text, in_article, links > 0 and not plain))
+            lines.append(Line(text, in_article, doubtful or links > 0 and not plain, wrapped))
         parts.clear()
         links = plain = 0
 
@@ -95,60 +123,102 @@ def lines_of(page: str | None) -> list[Line]:
                     del stack[depth:]
             else:
                 told = " ".join(filter(None, (x for found in ATTRIBUTE.findall(attributes) for x in found[1:])))
-                furniture = name not in ("article", "main") and FURNITURE.search(told) or \
-                    name == "article" and re.search(r"comment|teaser|related", told, re.I)
-                page_header = name == "header" and not in_article
-                stack.append((name, hidden or name in HIDDEN or page_header or bool(furniture),
-                              in_article or name in ("article", "main") or "articlebody" in attributes.lower()))
-            _, hidden, in_article = stack[-1] if stack else ("", False, False)
+                if name in ("article", "main") or "articlebody" in attributes.lower():
+                    # Comments and teasers are often articles of their own.
+                    aside = name == "article" and re.search(r"comment|teaser|related", told, re.I)
+                    stack.append((name, hidden or bool(aside), True, doubtful, wrapped))
+                else:
+                    says = purpose(told, in_article)
+                    around = not in_article and (says == 2 or name in ("form", "header"))
+                    out = name in HIDDEN and (in_article or name != "form") or in_article and says == 2
+                    stack.append((name, hidden or out, in_article, doubtful or in_article and says == 1, wrapped or around))
+            _, hidden, in_article, doubtful, wrapped = stack[-1] if stack else ("", False, False, False, False)
             in_link = False
     add(page[at:])
     end_block()
     return lines
 
 
-def shared_lines(lines: list[str], others: list[str]) -> set[int]:
-    """Positions in ``lines`` of a longest common subsequence with ``others``.
+def rows_of(held: list[str], others: list[str]) -> Iterator[int]:
+    """For each beginning of ``held``, how its longest common subsequence with ``others`` grows.
 
-    Each bit of a row stands for a line of ``others``, so a row costs a few long-integer steps.
+    Each bit of a row stands for a line of ``others``, so a row costs a few long-integer
+    steps.  The zeros in a row's lowest bits count how long the subsequence is there.
     """
     places: dict[str, int] = {}
-    both = set(lines) & set(others)
-    others = [line for line in others if line in both]
     for i, line in enumerate(others):
         places[line] = places.get(line, 0) | 1 << i
-    full = (1 << len(others)) - 1
-    held = [(i, line) for i, line in enumerate(lines) if line in both]
-    rows = [full]
-    for _, line in held:
-        before = rows[-1]
-        hit = before & places[line]
-        rows.append(((before + hit) | (before - hit)) & full)
-    # The zeros in a row's lowest bits count how long the subsequence is there; walk back over them.
-    found, end = set(), len(others)
-    for number in range(len(held), 0, -1):
-        while end and rows[number] >> (end - 1) & 1:
-            end -= 1
-        if not end:
-            break
-        mask = (1 << end) - 1
-        if (~rows[number] & mask).bit_count() > (~rows[number - 1] & mask).bit_count():
-            found.add(held[number - 1][0])
-            end -= 1
+    row = full = (1 << len(others)) - 1
+    yield row
+    for line in held:
+        hit = row & places.get(line, 0)
+        row = ((row + hit) | (row - hit)) & full
+        yield row
+
+
+def lengths(held: list[str], others: list[str]) -> np.ndarray:
+    """Length of the longest common subsequence of ``held`` and each beginning of ``others``."""
+    *_, row = rows_of(held, others)
+    bits = np.unpackbits(np.frombuffer(row.to_bytes(len(others) // 8 + 1, "little"), np.uint8), bitorder="little")
+    return np.concatenate([[0], np.cumsum(1 - bits[:len(others)].astype(np.int64))])
+
+
+def shared_lines(lines: list[str], others: list[str], table: int = 1 << 26) -> set[int]:
+    """Positions in ``lines`` of a longest common subsequence with ``others``.
+
+    Texts whose rows would take more than ``table`` bits are divided where the best
+    subsequences of both halves meet, so memory grows with their lines and not with the
+    square.
+    """
+    both = set(lines) & set(others)
+    found: set[int] = set()
+    parts = [([i for i, line in enumerate(lines) if line in both], [line for line in others if line in both])]
+    while parts:
+        places, others = parts.pop()
+        held = [lines[i] for i in places]
+        if len(held) > 1 and len(held) * len(others) > table:
+            half = len(held) // 2
+            end = int(np.argmax(lengths(held[:half], others) + lengths(held[half:][::-1], others[::-1])[::-1]))
+            parts += [(places[:half], others[:end]), (places[half:], others[end:])]
+            continue
+        rows, end = list(rows_of(held, others)), len(others)
+        for number in range(len(held), 0, -1):
+            while end and rows[number] >> (end - 1) & 1:
+                end -= 1
+            if not end:
+                break
+            mask = (1 << end) - 1
+            if (~rows[number] & mask).bit_count() > (~rows[number - 1] & mask).bit_count():
+                found.add(places[number - 1])
+                end -= 1
     return found
 
 
-def main_text(lines: list[Line], nearest: list[Line]) -> str:
-    """The article of a page, given its lines and those of the nearest page of its site."""
-    if any(line.in_article for line in lines):
-        return "\n".join(line.text for line in lines if line.in_article)
-    lines = [line for line in lines if not line.only_links]
-    shared = shared_lines([line.text for line in lines], [line.text for line in nearest])
-    own = [line.text for i, line in enumerate(lines) if i not in shared]
-    # Pages that share most of their text are copies of one page, not two pages of one site.
-    if 2 * sum(map(len, own)) < sum(len(line.text) for line in lines):
-        own = [line.text for line in lines]
-    return "\n".join(own)
+def from_site(lines: list[str], nearest: list[str], other: list[str] | None) -> set[int]:
+    """Positions of the lines that come from the site: those that a page shares with both its neighbours.
+
+    A copy of the page on one side then takes nothing away, as the page on the other side
+    lacks its text.  The first and last page of a site have one neighbour; it decides alone.
+    Where neighbours have nothing but the page's own lines, no difference can be seen.
+    """
+    shared = shared_lines(lines, nearest)
+    if other is not None:
+        held = set(other)
+        shared = {i for i in shared if lines[i] in held}
+    return shared if len(shared) < len(lines) else set()
+
+
+def main_text(lines: list[Line], nearest: list[Line] = (), other: list[Line] | None = None) -> str:
+    """The article of a page, given its lines and those of the nearest pages of its site."""
+    marked = [line for line in lines if line.in_article]
+    # An element that looks like furniture may be wrapped around the whole article.
+    article = [line for line in marked if not line.wrapped] or marked
+    own = article or [line for line in lines if not line.wrapped and not line.doubtful]
+    if article and not any(line.doubtful for line in article):
+        return "\n".join(line.text for line in own)
+    texts = lambda some: [line.text for line in some]
+    shared = from_site(texts(own), texts(nearest), None if other is None else texts(other))
+    return "\n".join(line.text for i, line in enumerate(own) if i not in shared or article and not line.doubtful)
 
 
 def nearer(path: str, before: str | None, after: str | None) -> int:
@@ -170,8 +240,8 @@ def compare_neighbours(batches):
     def finish(before, this, after):
         near = [other if other and other[0] == this[0] else None for other in (before, after)]
         side = nearer(this[1], *(other and other[1] for other in near))
-        nearest = near[0 if side < 0 else 1][5] if side else []
-        text = main_text(this[5], nearest)
+        nearest, other = (near if side < 0 else near[::-1]) if side else (None, None)
+        text = main_text(this[5], nearest[5] if nearest else [], other and other[5])
         return this[3], this[4], text, len(text)
 
     before = this = None

@@ -1,15 +1,16 @@
 """Best-fit packing of documents into training sequences of several permitted lengths.
 
 Pieces of documents, longest first, go into the open sequence with the least room that still
-holds them.  Where none does, a new one is opened.  Which length to open is settled for all
-lengths jointly: each is tried as the usual length of new sequences, and the packing of the
-least total cost stays.  At the end every sequence shrinks to the shortest permitted length
-that holds its contents.
+holds them.  Where none does, a new one is opened.  Its length is the one that costs least
+for each token that it will hold, looking at the pieces still to come.  So all permitted
+lengths compete for every new sequence.  At the end each sequence shrinks to the shortest
+permitted length that holds its contents.
 """
 
 from __future__ import annotations
 
-from bisect import bisect_left, insort
+from bisect import bisect_left, bisect_right, insort
+from operator import neg
 
 import numpy as np
 import pyarrow as pa
@@ -31,19 +32,39 @@ def cost(length: int) -> float:
     return length * (1 + length / BALANCE)
 
 
-def best_fit(sizes: list[int], usual: int, lengths: tuple[int, ...]) -> tuple[list[int], list[int], list[int]]:
+def filled(sizes: list[int], at: int, room: int) -> int:
+    """What ``room`` would hold of the sizes from ``at`` on (largest first), each time taking the largest that fits."""
+    left = room
+    while left and (at := bisect_left(sizes, -left, lo=at, key=neg)) < len(sizes):
+        size = sizes[at]
+        count = min(left // size, bisect_right(sizes, -size, lo=at, hi=min(len(sizes), at + left // size), key=neg) - at)
+        left -= count * size
+        at += count
+    return room - left
+
+
+def best_fit(sizes: list[int], lengths: tuple[int, ...]) -> tuple[list[int], list[int], list[int]]:
     """Pack sizes (largest first); gives each one's sequence and offset, and the sequences' lengths."""
+
+    def least_cost(at: int) -> int:
+        size = sizes[at]
+
+        def per_token(length: int) -> float:
+            held = size + filled(sizes, at + 1, length - size)
+            return cost(lengths[bisect_left(lengths, held)]) / held
+
+        return min(lengths[bisect_left(lengths, size):], key=per_token)
+
     room: list[tuple[int, int]] = []
     used: list[int] = []
     places, offsets = [], []
-    for size in sizes:
+    for i, size in enumerate(sizes):
         at = bisect_left(room, (size, -1))
         if at < len(room):
             left, number = room.pop(at)
         else:
-            number = len(used)
+            left, number = least_cost(i), len(used)
             used.append(0)
-            left = max(usual, lengths[bisect_left(lengths, size)])
         places.append(number)
         offsets.append(used[number])
         used[number] += size
@@ -52,12 +73,6 @@ def best_fit(sizes: list[int], usual: int, lengths: tuple[int, ...]) -> tuple[li
     return places, offsets, [lengths[bisect_left(lengths, total)] for total in used]
 
 
-def pack_group(sizes: np.ndarray, lengths: tuple[int, ...]) -> tuple[list[int], list[int], list[int]]:
-    """The cheapest of the packings that the permitted lengths give as the usual one."""
-    packings = (best_fit(sizes.tolist(), usual, lengths) for usual in lengths)
-    return min(packings, key=lambda packing: sum(map(cost, packing[2])))
-
-
 PACKED = "piece int, start long, length long, sequence string, sequence_length int, offset int"
 
 
@@ -79,9 +94,10 @@ def pack(documents: DataFrame, id_col: str, tokens: Column, lengths: tuple[int,
     names = ["id", *(part.split()[0] for part in PACKED.split(", "))]
 
     def run(batches):
-        rows = pa.Table.from_batches(batches)
-        if not rows.num_rows:
+        batches = [batch for batch in batches if batch.num_rows]
+        if not batches:
             return
+        rows = pa.Table.from_batches(batches)
         ids, tokens = rows.column("id").to_numpy(), rows.column("tokens").to_numpy()
         group = rows.column("group").to_numpy()
         pieces = -(-tokens // longest)
@@ -92,7 +108,7 @@ def pack(documents: DataFrame, id_col: str, tokens: Column, lengths: tuple[int,
         owner, piece, size = owner[order], piece[order], size[order]
         cuts = np.flatnonzero(np.diff(group[owner], prepend=-1, append=-1))
         for a, b in zip(cuts, cuts[1:]):
-            places, offsets, final = pack_group(size[a:b], lengths)
+            places, offsets, final = best_fit(size[a:b].tolist(), lengths)
             number = group[owner[a]]
             yield pa.record_batch([
                 pa.array(ids[owner[a:b]], rows.schema.field("id").type), pa.array(piece[a:b], pa.int32()),

@@ -19,7 +19,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tessera.llm.common import read
+from tessera.llm.common import one_per_key, read
 from tessera.llm.components import connected_components
 from tessera.operators.lineage import cut
 
@@ -27,8 +27,9 @@ LEAST_COSINE = 0.95
 # Share of the pairs at the least cosine that must be found; closer pairs are found more often.
 RECALL = 0.99
 # Projections whose windows are counted, and half a window's width in standard deviations of
-# the difference between two vectors at the least cosine.
-WINDOWS, HALF_WIDTH = 16, 2.0
+# the difference between two vectors at the least cosine.  Narrow windows in more projections
+# hold fewer unrelated vectors than wide ones in few.
+WINDOWS, HALF_WIDTH = 24, 1.0
 # Width of a cell, for projections of unit vectors with a spread of 1.
 CELL_WIDTH = 1.6
 # Vectors compared with each other in one task, about.  Fuller cells are divided.
@@ -78,6 +79,23 @@ class Forest:
                     self.root = deeper
 
 
+def collisions(own: np.ndarray, others: np.ndarray, half_width: float) -> np.ndarray:
+    """In how many projections each of ``others`` (columns) lies in the window around each of ``own`` (rows).
+
+    Both have a row for each projection.  ``others`` is sorted in each, so a window is a run
+    of neighbours whose ends are found by halving.
+    """
+    met = np.zeros((own.shape[1], others.shape[1]), np.int8)
+    for centres, places in zip(own, others):
+        order = np.argsort(places, kind="stable")
+        places = places[order]
+        begins = np.searchsorted(places, centres - half_width, "left").tolist()
+        ends = np.searchsorted(places, centres + half_width, "right").tolist()
+        for counts, begin, end in zip(met, begins, ends):
+            counts[order[begin:end]] += 1
+    return met
+
+
 def compare(table: pa.Table, least_cosine: float, needed: int, half_width: float) -> pa.Table:
     """Links within one block of a cell: for each vector their number, and one of its component."""
     ids = table.column("id").to_numpy()
@@ -89,15 +107,12 @@ def compare(table: pa.Table, least_cosine: float, needed: int, half_width: float
     copies, part = table.column("copies").to_numpy(), table.column("part").to_numpy()
     first, second = table.column("low")[0].as_py(), table.column("high")[0].as_py()
     links, forest = np.zeros(size, np.int64), Forest(size)
-    # Every pair of the block is looked at once: within one part, or across two.
+    # Windows are opened around the vectors of one part, among those of the same or another one.
     left, right = np.flatnonzero(part == first), np.flatnonzero(part == second)
     places = np.ascontiguousarray(windows.T)
     for start in range(0, len(left), 256):
         own, others = left[start:start + 256], right[start if first == second else 0:]
-        met = np.zeros((len(own), len(others)), np.int8)
-        for place in places:
-            met += np.abs(place[own][:, None] - place[others][None, :]) <= half_width
-        a, b = np.nonzero(met >= needed)
+        a, b = np.nonzero(collisions(places[:, own], places[:, others], half_width) >= needed)
         a, b = own[a], others[b]
         if first == second:
             once = a < b
@@ -123,9 +138,9 @@ def link_vectors(vectors: DataFrame, id_col: str, vector_col: str, least_cosine:
     with; ``component_id``, the smallest id that links lead to, its own included; ``kept``,
     true where both ids are equal.  Vectors that are null, empty, zero or hold null or
     non-finite values link with nothing, and vectors of different lengths never link.  Ids
-    must be unique whole numbers.
+    must be whole numbers; of rows with the same id one counts.
     """
-    rows = vectors.select(F.col(id_col).alias("id"), F.col(vector_col).cast("array<double>").alias("vector"))
+    rows = one_per_key(vectors, id_col).select(F.col(id_col).alias("id"), F.col(vector_col).cast("array<double>").alias("vector"))
     usable = F.forall("vector", lambda x: x.isNotNull() & ~F.isnan(x) & (F.abs(x) < float("inf"))) \
         & F.exists("vector", lambda x: x != 0)
     keyed = rows.select("id", F.when(usable, F.struct(F.xxhash64("vector").alias("a"), F.hash("vector").alias("b")))
@@ -165,14 +180,16 @@ def link_vectors(vectors: DataFrame, id_col: str, vector_col: str, least_cosine:
 
     firsts = rows.join(classes.select(F.col("first").alias("id"), "copies"), "id")
     points = cut(firsts.mapInArrow(placed, "id long, copies long, vector array<double>, windows array<float>, cells array<long>"))
-    in_cells = points.select("*", F.posexplode("cells").alias("table", "cell"))
+    in_cells = points.select("id", F.posexplode("cells").alias("table", "cell"))
     # A cell with too many vectors is dealt into parts, and every two parts meet in a block.
-    crowded = (points.select(F.posexplode("cells").alias("table", "cell")).groupBy("table", "cell").count()
+    # Blocks are dealt out by themselves, so many tasks share a crowded cell.
+    crowded = (in_cells.groupBy("table", "cell").count()
                .where("count > 1").withColumn("parts", F.ceil(F.col("count") / BLOCK).cast("int")).drop("count"))
     part = F.pmod(F.xxhash64("id"), F.col("parts")).cast("int")
     blocks = (in_cells.join(crowded, ["table", "cell"]).withColumn("part", part)
               .withColumn("other", F.explode(F.sequence(F.lit(0), F.col("parts") - 1)))
-              .withColumn("low", F.least("part", "other")).withColumn("high", F.greatest("part", "other")))
+              .select("id", "table", "cell", "part", F.least("part", "other").alias("low"), F.greatest("part", "other").alias("high"))
+              .join(points, "id").repartition("table", "cell", "low", "high"))
 
     def run(table):
         return compare(table, least_cosine, needed, half_width)

@@ -38,8 +38,9 @@ from tessera.session import run_folder
 
 # Bytes of records after which a task begins another archive, as crawlers do.
 ARCHIVE_BYTES = 1 << 30
-# Bytes of an archive that one task reads through its index, about.
-SPAN = 64 << 20
+# Bytes of records that one task reads through an index, about, and the part of an archive that
+# isn't divided further.
+TASK_BYTES, SPAN = 32 << 20, 4 << 20
 CHUNK = 1 << 20
 SAME_PAYLOAD = "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"
 HTTP_HEAD = "HTTP/1.1 200 OK\r\nContent-Type: text/html; charset=utf-8\r\nContent-Length: {}\r\n\r\n"
@@ -237,8 +238,10 @@ def read_records(archives: DataFrame, with_payload: bool = True) -> DataFrame:
                 rows.append(record(file.read(length)))
             yield pa.record_batch([pa.array(column, kind) for column, kind in zip(zip(*rows), kinds)], names)
 
+    # The index is small beside what it points at, so the number of tasks follows from the records.
+    tasks = 1 + archives.agg(F.coalesce(F.sum("bytes"), F.lit(0))).first()[0] // TASK_BYTES
     return (archives.select("archive").mapInArrow(entries, "archive string, offset long, length long")
-            .repartition("archive", F.floor(F.col("offset") / SPAN)).sortWithinPartitions("archive", "offset")
+            .repartition(tasks, "archive", F.floor(F.col("offset") / SPAN)).sortWithinPartitions("archive", "offset")
             .mapInArrow(run, RECORDS))
 
 

@@ -15,6 +15,7 @@ import json
 import os
 import unicodedata
 from collections.abc import Callable, Iterable, Iterator
+from functools import cache
 from itertools import chain
 from operator import itemgetter
 
@@ -26,6 +27,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tessera.llm.common import read, share_file, slices
+from tessera.operators.lineage import cut
 
 # Words compiled into the lexicon.  It bounds the file (about 2 MB) and the driver's work.
 LEXICON_WORDS = 50_000
@@ -39,6 +41,39 @@ SHORT_WORD = 256
 WORD = regex.compile(r"'s|'t|'re|'ve|'m|'ll|'d|\p{L}+|\p{N}|[^\p{White_Space}\p{L}\p{N}]+")
 
 
+# Letters and numbers that Unicode got after version 16, by code point.  The vocabulary's own
+# splitter doesn't know them and takes them for signs.
+UNKNOWN_LETTERS = """
+558 58b-58c 88f c5c cdc 208f 209d-209f a7ce-a7cf a7d2 a7d4 a7dd a7e2 a7f1 ab6c-ab6d 107bb-107bf 10940-10959
+10ec5-10ec7 10ed9-10eee 11b0a 11db0-11ddb 11de0-11de9 11df1 1246f 12475-1247f 12550-12686 16ea0-16eb8 16ebb-16ed3
+16ff2-16ff6 187f8-187ff 18cd6-18cda 18d09-18d20 18d80-18df2 18e00-19191 191a0-191d2 1b123-1b128 1b168 1d6a6
+1df1f-1df24 1df2b-1df81 1df90-1df96 1dfcd-1dfff 1e6c0-1e6de 1e6e0-1e6e2 1e6e4-1e6e5 1e6e7-1e6ed 1e6f0-1e6f4
+1e6fe-1e6ff 2b73a-2b73f 2b81e 2cea2-2cead 323b0-33479 3d000-3fc3f
+"""
+# Capital letters that Python doesn't know yet, and how far on their small letters are.
+NEW_CAPITALS = {0x1C89: 1, 0xA7CB: -42_343, 0xA7CC: 1, 0xA7CE: 1, 0xA7D2: 1, 0xA7D4: 1, 0xA7DA: 1, 0xA7DC: -42_561,
+                **dict.fromkeys(range(0x10D50, 0x10D66), 32), **dict.fromkeys(range(0x16EA0, 0x16EB9), 27)}
+
+
+@cache
+def for_new_letters() -> tuple[regex.Pattern, regex.Pattern, dict[int, int]]:
+    """How to find texts with these letters, to split them, and to lower-case them."""
+    unknown = "".join("-".join(chr(int(end, 16)) for end in part.split("-")) for part in UNKNOWN_LETTERS.split())
+    letter, number = rf"[\p{{L}}--[{unknown}]]", rf"[\p{{N}}--[{unknown}]]"
+    split = rf"(?V1)'s|'t|'re|'ve|'m|'ll|'d|{letter}+|{number}|[^\p{{White_Space}}{letter}{number}]+"
+    return (regex.compile(f"[{unknown}{''.join(map(chr, NEW_CAPITALS))}]"), regex.compile(split),
+            {capital: capital + on for capital, on in NEW_CAPITALS.items()})
+
+
+def within_latin_1(text: str) -> bool:
+    """True if all characters have code points below 256; as quick as copying the text."""
+    try:
+        text.encode("latin-1")
+    except UnicodeEncodeError:
+        return False
+    return True
+
+
 def byte_letters() -> list[str]:
     """The letter that byte-level vocabularies write for each byte value.
 
@@ -116,7 +151,12 @@ class WordBpe:
                 found.append(piece)
             elif piece:
                 # A capital sigma becomes the same small letter everywhere in a word.
-                found += WORD.findall(unicodedata.normalize("NFC", piece).replace("Σ", "σ").lower())
+                piece, pattern = unicodedata.normalize("NFC", piece).replace("Σ", "σ").lower(), WORD
+                if not within_latin_1(piece):
+                    new, split, lower = for_new_letters()
+                    if new.search(piece):
+                        piece, pattern = piece.translate(lower), split
+                found += pattern.findall(piece)
         return found
 
 
@@ -207,10 +247,20 @@ class Lexicon:
 
 
 def frequent_words(texts: DataFrame, text_col: str = "text", count: int = LEXICON_WORDS) -> list[str]:
-    """The ``count`` most frequent runs of letters over all texts, lower-cased."""
+    """The most frequent runs of letters over all texts, lower-cased: ``count`` of them at most.
+
+    How often a word must occur follows from how many words occur how often.  Only the words
+    that do are sent to the driver; of equally frequent ones all are taken or none.
+    """
     words = texts.select(F.explode(F.regexp_extract_all(F.lower(text_col), F.lit(r"\p{L}+"), F.lit(0))).alias("word"))
-    top = words.groupBy("word").count().orderBy(F.desc("count"), "word").limit(count)
-    return [row["word"] for row in top.collect()]
+    counted = cut(words.groupBy("word").agg(F.count("*").alias("times")).where("times > 1"))
+    least = taken = 0
+    for row in counted.groupBy("times").count().orderBy(F.desc("times")).toLocalIterator():
+        taken += row["count"]
+        if taken > count:
+            break
+        least = row["times"]
+    return [row["word"] for row in counted.where(F.col("times") >= least).select("word").collect()] if least else []
 
 
 class Encoder:

@@ -1,6 +1,7 @@
 """Operators that relate texts to each other: shards, secrets, duplicates, packing, the pipeline."""
 
 import random
+from collections import Counter
 
 import numpy as np
 import pytest
@@ -134,6 +135,57 @@ def test_packing_places_every_token_once(spark):
         assert length == min(n for n in sequence_packing.LENGTHS if n >= pieces["length"].sum())
 
 
+def test_packing_costs_little_more_than_the_best(spark):
+    lengths, cost, draw, ratios = (4, 8, 16), sequence_packing.cost, random.Random(4), []
+
+    def best(sizes, used=()):
+        """The least cost over all ways to deal the sizes to sequences."""
+        if not sizes:
+            return sum(cost(min(n for n in lengths if n >= total)) for total in used)
+        rest, size = sizes[1:], sizes[0]
+        ways = [best(rest, (*used, size))]
+        ways += [best(rest, (*used[:i], used[i] + size, *used[i + 1:])) for i in range(len(used)) if used[i] + size <= lengths[-1]]
+        return min(ways)
+
+    for _ in range(40):
+        sizes = sorted((draw.randint(1, 12) for _ in range(7)), reverse=True)
+        ratios.append(sum(map(cost, sequence_packing.best_fit(sizes, lengths)[2])) / best(sizes))
+    assert max(ratios) < 1.35 and np.mean(ratios) < 1.08
+
+
+def test_equal_sizes_are_packed_as_one_by_one():
+    draw = random.Random(8)
+    for _ in range(50):
+        sizes = sorted((draw.choice([1, 2, 3, 5, 8]) for _ in range(60)), reverse=True)
+        capacity, room = draw.randint(8, 30), []
+        for size in sizes:
+            fits = [left for left in room if left >= size]
+            room.remove(min(fits)) if fits else None
+            room.append((min(fits) if fits else capacity) - size)
+        packed = sharding.best_fit_decreasing(sorted(Counter(sizes).items(), reverse=True), capacity, len(room))
+        held = Counter()
+        for size, number, count in packed:
+            held[number] += size * count
+        assert sorted(capacity - total for total in held.values()) == sorted(room)
+        assert sharding.best_fit_decreasing(sorted(Counter(sizes).items(), reverse=True), capacity, len(room) - 1) is None
+
+
+def test_one_row_for_each_vector_given_twice(spark):
+    rows = [(1, [1.0, 0.0]), (1, [1.0, 0.0]), (2, [1.0, 0.01]), (3, [0.0, 1.0])]
+    found = vector_links.link_vectors(spark.createDataFrame(rows, "id long, v array<double>"), "id", "v").collect()
+    assert sorted(map(tuple, found)) == [(1, 1, 1, True), (2, 1, 1, False), (3, 0, 3, True)]
+
+
+def test_pipeline_without_documents_and_with_repeated_rows(spark, tmp_path):
+    schema = "doc_id long, text string, lang string, source string, n_chars long"
+    text = "people talk about the weather and the water under the house"
+    for name, rows, count in (("none", [], 0), ("twice", [(1, text, "en", "a", 1)] * 2 + [(2, "rain", "en", "a", 1)], 2)):
+        spark.createDataFrame(rows, schema).write.parquet(str(tmp_path / name / "documents.parquet"))
+        packed = corpus_pipeline.run(spark, str(tmp_path / name))
+        assert packed.count() == count and {"doc_id", "sequence", "content"} <= set(packed.columns)
+        assert sequence_packing.document_sequences(spark, str(tmp_path / name)).count() == len(rows)
+
+
 def test_pipeline_stages(spark, tmp_path):
     # Made-up prose, with copies, a text without letters and a made-up credential.
     words = "the house and water with thing over under many rivers where people talk about weather".split()

@@ -1,6 +1,8 @@
 """Operators that read one text at a time: encoding, digests, languages, licenses, page text."""
 
 import os
+import random
+from collections import Counter
 
 import pytest
 from hypothesis import given, settings
@@ -38,6 +40,21 @@ def test_merging_equals_the_tokenizers_library(bpe, tokenizer, text):
     assert encode(bpe, text) == tokenizer.encode(text, add_special_tokens=False).ids
 
 
+def test_every_code_point_equals_the_tokenizers_library(bpe, tokenizer):
+    points = [chr(i) for i in range(0x110000) if not 0xD800 <= i < 0xE000]
+    texts = [" ".join(f"a{c}b !{c}1" for c in points[at:at + 64]) for at in range(0, len(points), 64)]
+    for text, coded in zip(texts, tokenizer.encode_batch(texts, add_special_tokens=False)):
+        assert encode(bpe, text) == coded.ids
+
+
+def test_words_for_the_lexicon(spark):
+    texts = spark.createDataFrame([("a a a a b b b c c",), ("d d e",), (None,)], "text string")
+    assert sorted(word_bpe.frequent_words(texts, count=4)) == ["a", "b", "c", "d"]
+    # Equally frequent words are taken together or not at all.
+    assert sorted(word_bpe.frequent_words(texts, count=3)) == ["a", "b"]
+    assert word_bpe.frequent_words(texts.limit(0)) == []
+
+
 def test_long_words_merge_like_short_ones(bpe):
     for word in ("the", "thethe" * 30, "a"):
         ids = [bpe.inner[b] for b in word.encode()[:-1]] + [bpe.final[word.encode()[-1]]]
@@ -121,6 +138,31 @@ def test_license_places_and_notices(spark):
     assert {m.label for m in found[6].matches} == {"bsd"}
 
 
+def test_license_blocks_equal_brute_force():
+    """Every block that shares enough words with a template is found, and no other."""
+    draw = random.Random(3)
+    words = [f"w{i}".encode() for i in range(40)]
+    templates = [licenses.Template(f"t{i}", tuple(draw.choices(words, k=draw.randint(4, 12))), 0.7, False) for i in range(12)]
+    counts = Counter({word: draw.randint(0, 50) for word in words})
+    matcher = licenses.Matcher(templates, counts)
+    for _ in range(60):
+        text = draw.choices(words, k=draw.randint(0, 60))
+        expected = []
+        for template in templates:
+            size, own = len(template.words), set(template.words)
+            for start in range(0, len(text), size):
+                held = text[start:start + 2 * size]
+                if len(own & set(held)) >= 0.7 * len(own) - 1e-9:
+                    expected.append((template.label, start, len(own & set(held)) / len(own)))
+        assert sorted((label, start, share) for label, _, start, _, share in matcher.find(text)) == sorted(expected)
+
+
+def test_whole_license_texts(spark):
+    text = licenses.license_texts.ISC.replace("author", "owner").lower()
+    (row,) = licenses.scan(spark.createDataFrame([(1, "Some code. " * 50 + text)], "id long, text string"), "id").collect()
+    assert {match.label for match in row.matches} == {"isc"}
+
+
 PAGE = """<html><head><title>T</title><style>p{}</style><script>var a="</p>";</script></head><body>
 <div class="menu"><a href="/">Home</a></div>%s<div id="comments"><p>Nice!</p></div><footer>&copy; site</footer>"""
 
@@ -145,6 +187,32 @@ def test_lines_shared_with_the_nearest_page_go(spark):
     assert found[4] == found[5] == ""
 
 
+@pytest.mark.parametrize("wrapper", ["layout with-sidebar", "no-sidebar", "modal", "search page"])
+def test_wrappers_of_an_article_and_its_header_stay(wrapper):
+    page = PAGE % f"""<div class="{wrapper}"><div class="sidebar">Other news</div><article><div class="entry-header">Title</div>
+        <p>Text</p><div class="comment-list"><p>Nice</p></div><form>Search</form><article class="comment">Good</article></article></div>"""
+    assert page_text.main_text(page_text.lines_of(page)) == "Title\nText"
+
+
+def test_doubtful_parts_of_an_article_go_if_the_site_repeats_them(spark):
+    page = lambda *own: PAGE % ("<article><div class='entry-header'>%s</div><p>Quote</p><p>%s</p><div class='post-share-hint'>Tell friends</div></article>" % own)
+    rows = [(i, f"http://a.org/{i}", page(f"Title {i}", f"Text {i}")) for i in range(4)]
+    found = page_text.extract(spark.createDataFrame(rows, "id long, url string, html string"), "id").collect()
+    assert {row.id: row.text for row in found} == {i: f"Title {i}\nQuote\nText {i}" for i in range(4)}
+
+
+def test_copies_keep_their_text_and_short_articles_lose_long_notices(spark):
+    notices = "<div>%s</div><div>%s</div>" % ("We use your data for many things " * 9, "Call us today " * 9)
+    page = lambda own: PAGE % (notices + f"<p>{own}</p>")
+    rows = [(1, "http://a.org/1", page("Rain")), (2, "http://a.org/2", page("Snow")), (3, "http://a.org/3", page("Snow")),
+            (4, "http://a.org/4", page("Wind")), (4, "http://a.org/4", page("Wind")), (5, "http://a.org/5", page("Hail")),
+            (6, "http://b.org/1", "<p>Alone</p>"), (7, "http://b.org/1", "<p>Alone</p>")]
+    pages = spark.createDataFrame([(*row, "mine", 0) for row in rows], "id long, url string, html string, text string, role int")
+    found = sorted((row.id, row.text) for row in page_text.extract(pages, "id").collect())
+    assert found == [(1, "Rain"), (2, "Snow"), (3, "Snow"), (4, "Wind"), (4, "Wind"), (5, "Hail"), (6, "Alone"), (7, "Alone")]
+    assert page_text.extract(pages.limit(0), "id").collect() == []
+
+
 @settings(max_examples=200, deadline=None)
 @given(a=st.lists(st.sampled_from("abcd"), max_size=12), b=st.lists(st.sampled_from("abcd"), max_size=12))
 def test_shared_lines_are_a_longest_common_subsequence(a, b):
@@ -152,6 +220,8 @@ def test_shared_lines_are_a_longest_common_subsequence(a, b):
     for i, x in enumerate(a):
         for j, y in enumerate(b):
             longest[i + 1][j + 1] = longest[i][j] + 1 if x == y else max(longest[i][j + 1], longest[i + 1][j])
-    found = [a[i] for i in sorted(page_text.shared_lines(a, b))]
-    rest = iter(b)
-    assert len(found) == longest[-1][-1] and all(x in rest for x in found)
+    # At once, and divided until nothing is left to divide.
+    for table in (1 << 26, 1):
+        found = [a[i] for i in sorted(page_text.shared_lines(a, b, table))]
+        rest = iter(b)
+        assert len(found) == longest[-1][-1] and all(x in rest for x in found)
