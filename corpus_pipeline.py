@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tessera.llm import languages, near_duplicates, secret_scan, sequence_packing
-from tessera.llm.common import read
+from tessera.llm.common import one_per_key, read
 from tessera.operators.joins import sized_for_broadcast
 from tessera.operators.lineage import cut
 
@@ -39,9 +39,9 @@ def keep_known_languages(spark: SparkSession, docs: DataFrame, tables_dir: str)
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """Keep the document with the smallest id of each group of near copies."""
-    dropped = cut(near_duplicates.near_duplicates(docs, "doc_id").where("not kept").select("doc_id"))
-    return docs.join(sized_for_broadcast(dropped), "doc_id", "left_anti").select(docs.columns)
+    """Keep the document with the smallest id of each group of near copies, and rows given twice once."""
+    dropped = cut(near_duplicates.near_duplicates(docs, "doc_id").where("not kept").select("doc_id").distinct())
+    return one_per_key(docs.join(sized_for_broadcast(dropped), "doc_id", "left_anti").select(docs.columns), "doc_id")
 
 
 def mask_secrets(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
@@ -50,7 +50,11 @@ def mask_secrets(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataF
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """Every piece of a document with its place in a training sequence and its UTF-8 bytes."""
+    """Every piece of a document with its place in a training sequence and its UTF-8 bytes.
+
+    Rows given twice are packed once.  A document needs an id to be packed.
+    """
+    docs = one_per_key(docs.where("doc_id is not null"), "doc_id")
     plan = sequence_packing.pack(docs, "doc_id", sequence_packing.byte_tokens("text"))
     content = F.encode(F.coalesce("text", F.lit("")), "utf-8")
     return (plan.join(docs.select("doc_id", content.alias("content")), "doc_id")
