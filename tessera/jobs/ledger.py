@@ -9,6 +9,7 @@ from tessera import schemas
 from tessera.operators import keyed_store
 from tessera.operators.lineage import cut
 from tessera.plans import accounts, ledger
+from tessera.plans import money_trail as trails
 from tessera.session import run_folder
 from tessera.sources.tables import load
 
@@ -153,6 +154,10 @@ def account_statement(spark: SparkSession, root: str, out: str | None = None) ->
     return accounts.statement(_txs(spark, root), blocks.where("stands"))
 
 
+def money_trail(spark: SparkSession, root: str, source: str | None = None) -> DataFrame:
+    return trails.money_trail(_txs(spark, root), source)
+
+
 def load_ledger_batch(spark: SparkSession, blocks: DataFrame, txs: DataFrame, store: str) -> tuple[int, int]:
     """Upsert one export batch into the stored ledger at ``store``; returns rows added.
 

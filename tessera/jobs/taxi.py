@@ -7,7 +7,8 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from tessera import schemas
-from tessera.plans import taxi, tip_forecast as tips
+from tessera.plans import cab_waits, taxi
+from tessera.plans import tip_forecast as tips
 from tessera.session import run_folder
 from tessera.sources.csv_files import read_csv, write_csv
 from tessera.sources.tables import load
@@ -111,6 +112,10 @@ def tip_forecast(spark: SparkSession, root: str) -> DataFrame:
     return tips.forecast(_yellow(spark, root))
 
 
+def zone_cab_waits(spark: SparkSession, root: str) -> DataFrame:
+    return cab_waits.zone_cab_waits(_yellow(spark, root))
+
+
 def trip_quarantine(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
     """Split yellow trips into quarantined and clean rows with one scan and one write.
 

@@ -81,6 +81,11 @@ def zone_components(spark: SparkSession, root: str) -> DataFrame:
     return zone_graph.zone_components(verts, e)
 
 
+def zone_triangles(spark: SparkSession, root: str) -> DataFrame:
+    verts, e = _graph(spark, root)
+    return zone_graph.zone_triangles(verts, e)
+
+
 def zones_reachable_from(spark: SparkSession, root: str) -> DataFrame:
     verts, e = _graph(spark, root)
     return zone_graph.zones_reachable_from(verts, e)

@@ -90,6 +90,28 @@ def degrees(edges: DataFrame, vertices: DataFrame) -> DataFrame:
     )
 
 
+def triangles(vertices: DataFrame, edges: DataFrame) -> DataFrame:
+    """``id, link_count, triangle_count`` of every vertex, whatever the edges' direction and number.
+
+    Each link points from the end with fewer links to the one with more.  A triangle is then
+    found once, from its least linked corner, and even a hub has few links that lead away:
+    no vertex has more than the square root of twice all links.
+    """
+    links = cut(edges.where("src <> dst").select(F.least("src", "dst").alias("a"), F.greatest("src", "dst").alias("b")).distinct())
+    degree = cut(links.select(F.explode(F.array("a", "b")).alias("id")).groupBy("id").agg(F.count(F.lit(1)).alias("links")))
+    for end in ("a", "b"):
+        links = links.join(degree.select(F.col("id").alias(end), F.struct("links", "id").alias(f"_{end}")), end)
+    links = cut(links.select(F.least("_a", "_b").alias("low"), F.greatest("_a", "_b").alias("high")))
+    second = links.select("low", F.col("high").alias("third"))
+    closing = links.select(F.col("low").alias("high"), F.col("high").alias("third"))
+    found = links.join(second, "low").where("high < third").join(closing, ["high", "third"])
+    corners = found.select(F.explode(F.array("low.id", "high.id", "third.id")).alias("id")).groupBy("id").agg(
+        F.count(F.lit(1)).alias("triangles"))
+    zero = F.lit(0).cast("bigint")
+    return vertices.select("id").join(degree, "id", "left").join(corners, "id", "left").select(
+        "id", F.coalesce("links", zero).alias("link_count"), F.coalesce("triangles", zero).alias("triangle_count"))
+
+
 def _with_first_edge(table: DataFrame, key: str, other: str) -> DataFrame:
     """Mark exactly one row per ``key`` (the one with the smallest ``other``) as ``_first``.
 

@@ -4,11 +4,12 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tessera.functions.dates import seconds_between
 from tessera.operators import graph
+from tessera.operators.median import lower_medians
 
 LANDMARK = 1
 
@@ -71,18 +72,10 @@ def pair_travel_times(trips: DataFrame, verts: DataFrame, pickup: str = "lpep_pi
                       dropoff: str = "lpep_dropoff_datetime") -> DataFrame:
     """``src, dst, trips, length``: per ordered zone pair, its trips of a second or more and their
     median time in whole seconds (the lower middle one of an even number).
-
-    Trips are first counted by their seconds, so even the busiest pair has no more rows to
-    order than it has different times.
     """
     timed = trips.select(F.col("PULocationID").alias("src"), F.col("DOLocationID").alias("dst"),
                          F.floor(seconds_between(pickup, dropoff)).alias("seconds")).where("seconds >= 1")
-    counted = timed.groupBy("src", "dst", "seconds").agg(F.count(F.lit(1)).alias("trips"))
-    pair = Window.partitionBy("src", "dst")
-    up_to = F.sum("trips").over(pair.orderBy("seconds"))
-    medians = (counted.withColumn("_up_to", up_to).withColumn("_all", F.sum("trips").over(pair))
-               .where("2 * _up_to >= _all").groupBy("src", "dst")
-               .agg(F.first("_all").alias("trips"), F.min("seconds").alias("length")))
+    medians = lower_medians(timed, ["src", "dst"], "seconds").withColumnsRenamed({"rows": "trips", "median": "length"})
     for end in ("src", "dst"):
         medians = medians.join(verts.select(F.col("id").cast("int").alias(end)).distinct(), end, "left_semi")
     return medians.select("src", "dst", "trips", "length")
@@ -93,6 +86,11 @@ def travel_times_to_landmark(verts: DataFrame, pair_times: DataFrame, landmark:
     return graph.shortest_to(verts, pair_times, landmark).withColumnRenamed("total", "travel_seconds")
 
 
+def zone_triangles(verts: DataFrame, e: DataFrame) -> DataFrame:
+    """Per zone: the zones linked to it in either direction, and the triangles it forms with them."""
+    return graph.triangles(verts, e)
+
+
 def zone_pagerank(verts: DataFrame, e: DataFrame, reset: float = 0.17, tol: float = 0.01,
                   weight: str | None = None) -> DataFrame:
     """Delta-propagation PageRank of every vertex, ranks summing to the vertex count."""
@@ -263,3 +261,12 @@ best(id, total) USING KEY (id) AS (
 )
 SELECT v.id, best.total AS travel_seconds FROM ({_VERTICES}) v LEFT JOIN best ON best.id = v.id
 """
+
+ZONE_TRIANGLES_SQL = f"""
+WITH l AS (SELECT DISTINCT least(src, dst) AS a, greatest(src, dst) AS b FROM ({_EDGES}) WHERE src <> dst),
+t AS (SELECT x.a, x.b, y.b AS c FROM l x JOIN l y ON x.b = y.a JOIN l z ON z.a = x.a AND z.b = y.b),
+corners AS (SELECT unnest([a, b, c]) AS id FROM t), ends AS (SELECT unnest([a, b]) AS id FROM l)
+SELECT v.id, (SELECT count(*) FROM ends WHERE ends.id = v.id) AS link_count,
+       (SELECT count(*) FROM corners WHERE corners.id = v.id) AS triangle_count
+FROM ({_VERTICES}) v
+"""

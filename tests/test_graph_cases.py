@@ -154,3 +154,16 @@ def test_shortest_totals_without_edges_or_landmark(spark):
     v, none = spark.createDataFrame([(1,), (2,)], "id int"), spark.createDataFrame([], "src int, dst int, length long")
     assert {r.id: r.total for r in graph.shortest_to(v, none, 1).collect()} == {1: 0, 2: None}
     assert {r.id: r.total for r in graph.shortest_to(v, none, 3).collect()} == {1: None, 2: None}
+
+
+def test_triangles_on_a_random_graph_with_a_hub(spark):
+    draw = random.Random(7)
+    edges = [(draw.randint(1, 30), draw.randint(1, 30)) for _ in range(150)] + [(1, i) for i in range(1, 40)] * 2
+    near = collections.defaultdict(set)
+    for a, b in edges:
+        if a != b:
+            near[a].add(b)
+            near[b].add(a)
+    v, e = make(spark, edges, 41)
+    expected = {i: (len(near[i]), sum(b in near[a] for a in near[i] for b in near[i] if a < b)) for i in range(1, 42)}
+    assert {row[0]: tuple(row[1:]) for row in graph.triangles(v, e).collect()} == expected

@@ -19,6 +19,7 @@ CASES = [
     (zone_graph.zone_edge_weights, sql.ZONE_EDGE_WEIGHTS_SQL),
     (zone_graph.zones_reachable_from, sql.ZONES_REACHABLE_FROM_SQL),
     (zone_graph.zone_components, sql.ZONE_COMPONENTS_SQL),
+    (zone_graph.zone_triangles, sql.ZONE_TRIANGLES_SQL),
     (zone_graph.travel_times_to_landmark, sql.TRAVEL_TIMES_TO_LANDMARK_SQL),
 ]
 

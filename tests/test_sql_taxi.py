@@ -3,6 +3,7 @@
 import pytest
 
 from tessera.jobs import taxi
+from tessera.plans import cab_waits
 from tessera.plans import taxi as sql
 from tests.sqlcheck import assert_same, data_dir
 
@@ -25,6 +26,7 @@ CASES = [
     (taxi.zone_hourly_demand, sql.ZONE_HOURLY_DEMAND_SQL),
     (taxi.zone_lookup_load, sql.ZONE_LOOKUP_SQL),
     (taxi.trip_quarantine, sql.TRIP_QUARANTINE_SQL),
+    (taxi.zone_cab_waits, cab_waits.ZONE_CAB_WAITS_SQL),
     (taxi.csv_roundtrip, sql.CSV_ROUNDTRIP_SQL),
     (taxi.taxi_tip_report, sql.ROUTE_MONTH_TIPS_SQL),
 ]
