@@ -10,7 +10,7 @@ import numpy as np
 import pytest
 from tokenizers import Tokenizer
 
-from tessera.llm import fingerprints, languages, licenses, near_duplicates, secret_scan, sharding, vector_links, word_bpe
+from tessera.llm import languages, licenses, near_duplicates, secret_scan, sharding, vector_links, word_bpe
 
 LOWER = {letter: letter + 32 for letter in range(65, 91)}
 sha = lambda text: hashlib.sha256(text.encode()).hexdigest()
@@ -59,35 +59,6 @@ def test_token_digests(spark, root, texts):
         for i, e in zip(texts, coded)}
 
 
-def test_edit_likeness(spark, root, texts):
-    found = by_id(fingerprints.edit_likeness(spark, root))
-    order = sorted(texts, reverse=True)
-
-    def codes(text):
-        """Length and bucket quartiles, counted triplet by triplet."""
-        raw, counts = text.encode(), [0] * fingerprints.BUCKETS
-        for at in range(len(raw) - 2):
-            x = int.from_bytes(raw[at:at + 3], "little") * 2654435761 % 2**32
-            counts[(x ^ x >> 15) * 2246822519 % 2**32 >> 22] += 1
-        cuts = [sorted(counts)[len(counts) * q // 4 - 1] for q in (1, 2, 3)]
-        return [min(255, round(8 * np.log2(1 + len(raw))))] + [sum(count > cut for cut in cuts) for count in counts]
-
-    def alike(a, b):
-        most = sum(map(max, a[1:], b[1:])) + abs(a[0] - b[0])
-        return 1 - sum(abs(x - y) for x, y in zip(a, b)) / most if most else 1.0
-
-    for place, doc_id in enumerate(order):
-        text, following = texts[doc_id], texts[order[(place + 1) % len(order)]]
-        half = len(text) // 2
-        edited, row = text[:len(text) - half] + following[:half], found[doc_id]
-        assert (row.n_chars, row.edited_sha256) == (len(text), sha(edited))
-        if place % 25 == 0:
-            own = codes(text)
-            assert (row.near_edited, row.near_next) == pytest.approx((alike(own, codes(edited)), alike(own, codes(following))))
-    marks = {(texts[i], row.fingerprint) for i, row in found.items()}
-    assert len(marks) == len(set(texts.values()))
-
-
 def test_document_shards(spark, root, texts):
     found = by_id(sharding.document_shards(spark, root))
     assert {i: (row.size, row.text_crc32, row.law, row.grown_shard) for i, row in found.items()} == {

@@ -95,17 +95,11 @@ def test_digests_of_equal_near_and_other_texts():
     assert fingerprints.likeness(fingerprints.digest(""), fingerprints.digest("")) == 1.0
 
 
-def test_each_document_meets_the_next(spark, tmp_path):
-    texts = {9: "first of all", 5: None, 4: "", 1: "last words here"}
-    spark.createDataFrame(list(texts.items()), "doc_id long, text string").write.parquet(str(tmp_path / "documents.parquet"))
-    found = {row.doc_id: row for row in fingerprints.edit_likeness(spark, str(tmp_path)).collect()}
-    import hashlib
-    order = [9, 5, 4, 1, 9]
-    for own, following in zip(order, order[1:]):
-        text, half = texts[own] or "", len(texts[own] or "") // 2
-        edited = text[:len(text) - half] + (texts[following] or "")[:half]
-        assert found[own].edited_sha256 == hashlib.sha256(edited.encode()).hexdigest()
-        assert found[own].n_chars == len(text)
+def test_fingerprints_of_a_table(spark):
+    rows = spark.createDataFrame([(1, "abc", "x"), (2, None, "x"), (2, None, "x"), (3, "é" * 700_000, "x")], "id long, text string, fingerprint string")
+    found = sorted((row.id, row.fingerprint) for row in fingerprints.fingerprints(rows, "id").collect())
+    assert found == [(1, fingerprints.digest("abc")), *[(2, fingerprints.digest(""))] * 2, (3, fingerprints.digest("é" * 700_000))]
+    assert fingerprints.fingerprints(rows.limit(0), "id").collect() == []
 
 
 def test_languages_of_held_out_texts(spark):
