@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tessera.session import run_folder
 from tessera.sources.tables import stream_location
+from tessera.streaming import heavy_hosts as heavy
 from tessera.streaming import live_run, log_monitor, request_archive as archiving
 
 
@@ -45,3 +46,11 @@ def request_archive(spark: SparkSession, root: str, archive: str | None = None)
     log_monitor.drain_and_stop([archiving.start(lines, archive)])
     return archiving.read_archive(spark, archive).drop("request", archiving.DAY).select(
         "idx", "hostname", "request_time", "method", "resource", "responsecode", "bytes")
+
+
+def heavy_hosts(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
+    """Read the line table as a stream; return the hosts that sent at least one percent of its records."""
+    out = out or run_folder(spark, "heavy_hosts")
+    lines = log_monitor.read_line_files(spark, stream_location(spark, root, "log_lines"))
+    log_monitor.drain_and_stop([heavy.start(lines, out)])
+    return heavy.read_heavy_hosts(spark, out)

@@ -7,7 +7,8 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from tessera import schemas
-from tessera.plans import cab_waits, taxi
+from tessera.operators.duplicates import repeated_rows
+from tessera.plans import cab_waits, shared_rides, taxi, tip_upkeep
 from tessera.plans import tip_forecast as tips
 from tessera.session import run_folder
 from tessera.sources.csv_files import read_csv, write_csv
@@ -116,6 +117,21 @@ def zone_cab_waits(spark: SparkSession, root: str) -> DataFrame:
     return cab_waits.zone_cab_waits(_yellow(spark, root))
 
 
+def shared_ride_potential(spark: SparkSession, root: str) -> DataFrame:
+    return shared_rides.shared_ride_potential(_yellow(spark, root))
+
+
+def route_tips_upkeep(spark: SparkSession, root: str, store: str | None = None) -> DataFrame:
+    """Record all yellow trips in the store of route tip statistics, then take the surplus copies of
+    repeated rows back out; return the stored statistics."""
+    store = store or run_folder(spark, "route_tips_upkeep")
+    trips, zones = _yellow(spark, root), _zones(spark, root)
+    tip_upkeep.apply_batch(trips.withColumn("change", F.lit(1)), zones, store, 0)
+    surplus = repeated_rows(trips).withColumn("change", 1 - F.col("copies"))
+    tip_upkeep.apply_batch(surplus, zones, store, 1)
+    return tip_upkeep.read_stats(spark, store)
+
+
 def trip_quarantine(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
     """Split yellow trips into quarantined and clean rows with one scan and one write.
 

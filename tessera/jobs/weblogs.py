@@ -8,6 +8,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tessera.plans import next_requests as navigation
 from tessera.plans import weblogs
 from tessera.session import run_folder
 from tessera.sources.tables import load
@@ -58,6 +59,11 @@ def host_sessions(spark: SparkSession, root: str) -> DataFrame:
     return weblogs.host_sessions(weblogs.parse(load(spark, root, "month_log_lines")))
 
 
+def next_requests(spark: SparkSession, root: str) -> DataFrame:
+    """What hosts ask for after each resource, over the month of lines."""
+    return navigation.next_requests(load(spark, root, "month_log_lines"))
+
+
 def line_record_totals(spark: SparkSession, root: str) -> DataFrame:
     return weblogs.line_record_totals(_lines(spark, root))
 
