taxi_tip_report: deal trips to months before the zone names widen them

Symptom: the job shuffled 185 MB for 41 MB of trips, as the rows written by month already carried six zone texts and the route.
Evidence: one stage wrote all 185 MB (1.6 million rows, 115 bytes each); the trips alone need 59 bytes each.
Fix: rebalance the trips by month first, then join the broadcast zone lookup in the tasks that write the files.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 351 -> 348 s, shuffle 1.87 -> 0.96 GB, spill 0.00 -> 0.00 GB, read 0.58 -> 0.58 GB, longest task 12 -> 16 s, peak JVM execution memory of a task 235 -> 470 MB; at 6 GB of input CPU 1124 -> 1078 s, shuffle 11.33 -> 5.74 GB, spill 0.00 -> 0.00 GB, read 3.50 -> 3.49 GB, longest task 16 -> 12 s, peak JVM execution memory of a task 638 -> 570 MB; with hot keys, at 1 GB of input CPU 364 -> 289 s, shuffle 1.85 -> 0.95 GB, spill 0.00 -> 0.00 GB, read 0.58 -> 0.58 GB, longest task 12 -> 11 s, peak JVM execution memory of a task 235 -> 436 MB.

@@ -189,9 +189,8 @@ def taxi_tip_report(spark: SparkSession, root: str, out: str | None = None) -> D
 
     taxi.row_count(trips).write.parquet(f"{out}/trip_count")
     taxi.short_expensive_trips_daily(trips).write.parquet(f"{out}/short_expensive_trips_daily")
-    enriched = taxi.with_route(taxi.with_zones(trips, zones))
-    # Few tasks then write each month, and adaptive execution splits a busy one.
-    enriched.hint("rebalance", "month").write.partitionBy("month").parquet(f"{out}/trips_with_route")
+    enriched = taxi.routed_by_month(trips, zones)
+    enriched.write.partitionBy("month").parquet(f"{out}/trips_with_route")
 
     routed = spark.read.schema(enriched.schema).parquet(f"{out}/trips_with_route").select("month", "route", "tip_amount")
     taxi.route_month_tips(routed).write.parquet(f"{out}/route_month_tips")

@@ -86,6 +86,16 @@ def with_route(enriched: DataFrame, pickup: str = YELLOW_PICKUP) -> DataFrame:
     return enriched.withColumns({"route": route_label(), "month": F.month(F.col(pickup))})
 
 
+def routed_by_month(trips: DataFrame, zones: DataFrame, pickup: str = YELLOW_PICKUP) -> DataFrame:
+    """Trips with zones, route and month, ready to be written by month.
+
+    Few tasks hold each month, and adaptive execution splits a busy one.  Trips are dealt
+    out before the zone names widen them.
+    """
+    dealt = trips.withColumn("month", F.month(F.col(pickup))).hint("rebalance", "month")
+    return with_route(with_zones(dealt, zones), pickup)
+
+
 def route_month_tips(routed: DataFrame) -> DataFrame:
     """Per (month, route): trip count, exact tip total and average tip per trip (double).
 

@@ -1,6 +1,8 @@
 """Physical plans: broadcast dimension joins, top-k without a full sort, pushed filters, no Python."""
 
 from tessera.jobs import ledger, taxi
+from tessera.plans import taxi as taxi_plans
+from tessera.sources.tables import load
 from tests.sqlcheck import data_dir
 
 
@@ -13,6 +15,13 @@ def test_zone_joins_are_broadcast(spark):
     assert p.count("BroadcastHashJoin") == 2 and "SortMergeJoin" not in p
 
 
+def test_trips_are_dealt_to_months_before_zone_names_widen_them(spark):
+    trips, zones = (load(spark, data_dir("sf0.001"), name) for name in ("yellow_trips", "taxi_zones"))
+    p = plan(taxi_plans.routed_by_month(trips, zones))
+    assert p.count("Exchange hashpartitioning(month") == 1
+    assert p.rindex("BroadcastHashJoin") < p.index("Exchange hashpartitioning(month")  # the plan's last step comes first
+
+
 def test_top_k_uses_take_ordered(spark):
     for df in (taxi.top_tip_routes(spark, data_dir("sf0.001")), ledger.largest_blocks(spark, data_dir("sf0.001"))):
         assert "TakeOrderedAndProject" in plan(df)

@@ -52,6 +52,19 @@ def test_zone_join_drops_unknown_and_null_ids(spark):
     assert out[0].route == "A" and out[0].dropoff_borough is None and out[0].month == 3
 
 
+def test_trips_dealt_by_month_are_the_same_rows(spark):
+    z = zones(spark, [(1, "A", "z1", "S"), (2, None, "z2", None), (3, "B", "z3", "S"), (3, "B", "z3 again", "S"),
+                      (None, "C", "z4", "S")])
+    t = trips(spark, [(T(2023, 3, 1), None, 1, 2, 5.0, 1.0, 1.0), (T(2023, 3, 1), None, 1, 2, 5.0, 1.0, 1.0),  # repeated
+                      (None, None, 2, 2, 5.0, 1.0, None), (T(2022, 12, 31), None, 1, 3, 5.0, 1.0, 1.0),
+                      (T(2023, 4, 1), None, 1, 99, 5.0, 1.0, 1.0), (T(2023, 4, 1), None, None, 1, 5.0, 1.0, 1.0)])
+    for rows in (t, t.limit(0)):
+        want = taxi.with_route(taxi.with_zones(rows, z))
+        found = taxi.routed_by_month(rows, z).select(want.columns)
+        assert sorted(map(str, found.collect())) == sorted(map(str, want.collect()))
+    assert want.columns[-2:] == ["route", "month"]
+
+
 def test_route_skips_null_boroughs(spark):
     df = spark.createDataFrame([(None, "B"), (None, None), ("A", "B")], "pickup_borough string, dropoff_borough string")
     assert [r[0] for r in df.select(taxi.route_label()).collect()] == ["B", "", "A to B"]
