account_statement: deal transactions to tasks once

Symptom: the job shuffled 136 MB for 39 MB of blocks and transactions.
Evidence: transactions moved whole twice, 61 MB to drop copies by (hash, block_hash) and 40 MB to join their blocks by block_hash.
Fix: deal transactions by block_hash once, then drop copies, sorted, right where the join needs them. A block of more than 250,000 transactions is divided by transaction hash, so it can't fill one task; finding such blocks takes one more scan of one column.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 258 -> 247 s, shuffle 1.42 -> 0.78 GB, spill 0.00 -> 0.00 GB, read 0.43 -> 0.42 GB, longest task 4 -> 6 s, peak JVM execution memory of a task 147 -> 180 MB; at 6 GB of input CPU 632 -> 553 s, shuffle 8.88 -> 4.95 GB, spill 0.00 -> 0.00 GB, read 2.57 -> 2.48 GB, longest task 6 -> 8 s, peak JVM execution memory of a task 252 -> 277 MB; with hot keys, at 1 GB of input CPU 339 -> 241 s, shuffle 1.40 -> 0.77 GB, spill 0.00 -> 0.00 GB, read 0.43 -> 0.42 GB, longest task 9 -> 7 s, peak JVM execution memory of a task 147 -> 180 MB.

@@ -1,13 +1,18 @@
-"""Joins against small dimension tables, broadcast only behind a row-count check."""
+"""Joins against small dimension tables, broadcast only behind a row-count check, and joins of
+large tables whose rows are grouped afterwards."""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tessera.operators.lineage import cut
+
 # A dimension with at most this many rows is shipped to every task instead of shuffling
 # the fact table.  The zone lookup has a few hundred rows and never grows.
 MAX_BROADCAST_ROWS = 200_000
+# A key of more rows than this is divided among several tasks.
+MAX_ROWS_OF_A_KEY = 250_000
 
 
 def has_at_most(df: DataFrame, max_rows: int) -> bool:
@@ -27,3 +32,25 @@ def sized_for_broadcast(df: DataFrame, max_rows: int | None = None) -> DataFrame
     to a broadcast at run time from the measured size.
     """
     return F.broadcast(df) if has_at_most(df, max_rows or MAX_BROADCAST_ROWS) else df
+
+
+def dealt_by_key(rows: DataFrame, others: DataFrame, key: str, within: str,
+                 max_rows: int | None = None) -> tuple[DataFrame, DataFrame]:
+    """Both tables dealt to tasks by ``key`` and ``part``, a new column.
+
+    Joining them on the two, and grouping ``rows`` by the two and ``within``, then needs no
+    further shuffle.  ``part`` is 0, except that a key of more than ``max_rows`` rows (default
+    :data:`MAX_ROWS_OF_A_KEY`) has a part for every ``max_rows`` of them.  Its ``rows`` are
+    divided by ``within``, whose equal values stay together; its ``others`` go to every part.
+    """
+    max_rows = max_rows or MAX_ROWS_OF_A_KEY
+    # Keys are counted by a 64-bit hash: a collision can only divide a key without need.
+    key_hash = F.xxhash64(key)
+    sizes = rows.groupBy(key_hash.alias("_key")).agg(F.count(F.lit(1)).alias("_rows")).where(F.col("_rows") > max_rows)
+    busy = sized_for_broadcast(cut(sizes.select("_key", F.ceil(F.col("_rows") / max_rows).alias("_parts"))))
+    parts = F.coalesce("_parts", F.lit(1))
+
+    def dealt(df: DataFrame, part: Column) -> DataFrame:
+        return df.join(busy, key_hash == F.col("_key"), "left").select(*df.columns, part.alias("part")).repartition(key, "part")
+
+    return dealt(rows, F.pmod(F.xxhash64(within), parts)), dealt(others, F.explode(F.sequence(F.lit(0), parts - 1)))

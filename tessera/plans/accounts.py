@@ -12,6 +12,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tessera.functions.money import WEI, exact_wei_sum, wei_product
+from tessera.operators.joins import dealt_by_key
 
 AMOUNTS = ["sent", "received", "fees_paid", "fees_earned"]
 
@@ -32,13 +33,15 @@ def settled(blocks: DataFrame) -> DataFrame:
 def statement(txs: DataFrame, standing: DataFrame) -> DataFrame:
     """Per address: amounts sent and received, fees paid and earned, and the change of its balance.
 
-    ``standing`` has one block for each height.  Copies of a transaction row count once.  A
-    busy address costs one partial row per task, as postings are added up before they move.
+    ``standing`` has one block for each height.  Copies of a transaction row count once; they are
+    dropped where their block is joined, so transactions move once.  A busy address costs one
+    partial row per task, as postings are added up before they move.
     """
-    once = txs.groupBy("hash", "block_hash").agg(
+    blocks = standing.select(F.col("hash").alias("block_hash"), "miner").distinct()
+    dealt, miners = dealt_by_key(txs, blocks, "block_hash", "hash")
+    once = dealt.groupBy("block_hash", "part", "hash").agg(
         *[F.first(name).alias(name) for name in ("from_address", "to_address", "value", "gas", "gas_price")])
-    miners = standing.select(F.col("hash").alias("block_hash"), "miner").distinct()
-    counted = once.join(miners, "block_hash").withColumn("fee", wei_product("gas", "gas_price"))
+    counted = once.join(miners, ["block_hash", "part"]).withColumn("fee", wei_product("gas", "gas_price"))
 
     def posting(address: str, **amounts: str) -> Column:
         zero = F.lit(0).cast(WEI)

@@ -2,6 +2,9 @@
 
 from decimal import Decimal
 
+import pytest
+
+from tessera.operators import joins
 from tessera.plans import accounts
 
 BLOCKS = "number long, hash string, miner string, total_difficulty decimal(38,0), timestamp long"
@@ -29,3 +32,26 @@ def test_every_role_of_an_address_counts(spark):
     found = accounts.statement(spark.createDataFrame(txs, TXS), blocks)
     assert {row[0]: tuple(map(int, row[1:])) for row in found.collect()} == {
         "x": (most + 5, 5, 31, 0, -most - 31), "y": (0, most, 0, 0, most), "pool": (7, 0, 4, 35, 24)}
+
+
+@pytest.mark.parametrize("most", [2, joins.MAX_ROWS_OF_A_KEY])
+def test_a_busy_block_and_odd_rows_count_the_same(spark, monkeypatch, most):
+    monkeypatch.setattr(joins, "MAX_ROWS_OF_A_KEY", most)  # at 2, three blocks are divided among tasks
+    blocks = [(1, "b", "pool", Decimal(1), 1), (1, "b", "pool", Decimal(1), 1), (2, "c", "c pool", None, 1),
+              (3, "d", None, None, 1), (4, None, "nobody", None, 1), (5, "empty", "idle", None, 1)]
+    txs = [(f"t{i % 20}", "b", f"a{i % 3}", "y", 1, 2, 3) for i in range(40)]                    # every row twice
+    txs += [(f"t{i}", "c", "x", None, 5, 1, 1) for i in range(4)] + [(None, "c", "x", "y", 5, 1, 1)] * 2
+    txs += [("u", "d", None, "y", None, None, 1)] * 3 + [("v", None, "z", "z", 1, 1, 1), ("w", "gone", "z", "z", 1, 1, 1)]
+    txs = [(*row[:4], None if row[4] is None else Decimal(row[4]), *row[5:]) for row in txs]
+    standing, rows = spark.createDataFrame(blocks, BLOCKS), spark.createDataFrame(txs, TXS)
+    found = {row[0]: tuple(map(int, row[1:])) for row in accounts.statement(rows, standing).collect()}
+    assert found == {"a0": (7, 0, 42, 0, -49), "a1": (7, 0, 42, 0, -49), "a2": (6, 0, 36, 0, -42), "x": (25, 0, 5, 0, -30),
+                     "y": (0, 25, 0, 0, 25), "pool": (0, 0, 0, 120, 120), "c pool": (0, 0, 0, 5, 5)}
+    assert accounts.statement(rows.limit(0), standing).count() == 0
+
+
+def test_transactions_are_dealt_to_tasks_once(spark):
+    rows = spark.createDataFrame([("t", "b", "x", "y", Decimal(1), 1, 1)], TXS)
+    found = accounts.statement(rows, spark.createDataFrame([(1, "b", "pool", Decimal(1), 1)], BLOCKS))
+    plan = found._jdf.queryExecution().executedPlan().toString()
+    assert "Exchange hashpartitioning(block_hash" in plan and "Exchange hashpartitioning(hash" not in plan

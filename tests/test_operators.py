@@ -3,7 +3,7 @@
 from pyspark.sql import functions as F
 
 from tessera.operators.duplicates import repeated_rows
-from tessera.operators.joins import has_at_most
+from tessera.operators.joins import dealt_by_key, has_at_most
 from tessera.operators.rules import first_broken_rule
 
 
@@ -32,6 +32,16 @@ def test_broadcast_check_reads_no_more_than_needed(spark):
     assert has_at_most(df, 100) and not has_at_most(df, 99)
 
 
+def test_only_a_busy_key_is_divided_and_equal_rows_stay_together(spark):
+    rows = spark.createDataFrame([("busy", i % 50) for i in range(100)] + [("quiet", 1), (None, 1)], "k string, v int")
+    others = spark.createDataFrame([("busy", "x"), ("quiet", "y"), ("alone", "z"), (None, "n")], "k string, w string")
+    dealt, met = dealt_by_key(rows, others, "k", "v", max_rows=25)
+    assert dealt.count() == 102 and dealt.groupBy("k", "v").agg(F.count_distinct("part").alias("n")).where("n > 1").count() == 0
+    assert dealt.where("k = 'busy'").select("part").distinct().count() > 1
+    assert sorted((r.w, r.part) for r in met.collect()) == [("n", 0), *[("x", part) for part in range(4)], ("y", 0), ("z", 0)]
+    assert dealt.join(met, ["k", "part"]).count() == 101
+
+
 def test_dimension_join_falls_back_to_a_shuffle_join_beyond_the_bound(spark, monkeypatch, test_data):
     from tessera.jobs import taxi as jobs
     from tessera.operators import joins
