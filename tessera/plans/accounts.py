account_statement: settle competing blocks with one window

Symptom: to find the blocks that stand, the job moved the block table by height twice.
Evidence: 6 MB of winners and 15 MB of whole blocks were shuffled and joined on their height.
Fix: rank the blocks of a height in a window, which needs one shuffle and one sort.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 258 -> 247 s, shuffle 1.42 -> 0.78 GB, spill 0.00 -> 0.00 GB, read 0.43 -> 0.42 GB, longest task 4 -> 6 s, peak JVM execution memory of a task 147 -> 180 MB; at 6 GB of input CPU 632 -> 553 s, shuffle 8.88 -> 4.95 GB, spill 0.00 -> 0.00 GB, read 2.57 -> 2.48 GB, longest task 6 -> 8 s, peak JVM execution memory of a task 252 -> 277 MB; with hot keys, at 1 GB of input CPU 339 -> 241 s, shuffle 1.40 -> 0.77 GB, spill 0.00 -> 0.00 GB, read 0.43 -> 0.42 GB, longest task 9 -> 7 s, peak JVM execution memory of a task 147 -> 180 MB.

@@ -8,7 +8,7 @@ are equal.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tessera.functions.money import WEI, exact_wei_sum, wei_product
@@ -23,11 +23,8 @@ def settled(blocks: DataFrame) -> DataFrame:
     It is the block of the greatest total difficulty (unknown ones last), then of the lowest
     timestamp, then of the smallest hash.
     """
-    weight = F.col("total_difficulty")
-    rank = F.struct(weight.isNull(), -weight, "timestamp", "hash")
-    winners = blocks.groupBy(F.col("number").alias("_number")).agg(F.min(rank)["hash"].alias("_winner"))
-    return (blocks.join(winners, F.col("number") == F.col("_number")).withColumn("stands", F.col("hash") == F.col("_winner"))
-            .drop("_number", "_winner"))
+    best_first = Window.partitionBy("number").orderBy(F.col("total_difficulty").desc_nulls_last(), "timestamp", "hash")
+    return blocks.where("number is not null").withColumn("stands", F.col("hash") == F.first("hash").over(best_first))
 
 
 def statement(txs: DataFrame, standing: DataFrame) -> DataFrame:

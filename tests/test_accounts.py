@@ -22,6 +22,16 @@ def test_one_block_stands_for_each_height(spark):
     assert found.count() == len(rows) and found.columns[:5] == ["number", "hash", "miner", "total_difficulty", "timestamp"]
 
 
+def test_heights_are_settled_in_one_shuffle_whatever_their_rows(spark):
+    rows = [(1, "a", "m", None, 1), (1, "a", "m", None, 1), (1, "b", "m", None, 2),   # copies stand together
+            (None, "c", "m", None, 1),                                                # no height: left out
+            (2, None, "m", None, 1), (2, "d", "m", None, 1)]                          # a winner without a hash: unknown
+    found = accounts.settled(spark.createDataFrame(rows, BLOCKS))
+    plan = found._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("Exchange") == 1 and "Join" not in plan
+    assert sorted((r["hash"] or "", r.stands) for r in found.collect()) == [("", None), ("a", True), ("a", True), ("b", False), ("d", None)]
+
+
 def test_every_role_of_an_address_counts(spark):
     blocks = spark.createDataFrame([(1, "b", "pool", Decimal(1), 1)], BLOCKS)
     most = 10**37
