@@ -1,6 +1,7 @@
 """Physical plans: broadcast dimension joins, top-k without a full sort, pushed filters, no Python."""
 
 from tessera.jobs import ledger, taxi
+from tessera.plans import ledger as ledger_plans
 from tessera.plans import taxi as taxi_plans
 from tessera.sources.tables import load
 from tests.sqlcheck import data_dir
@@ -22,6 +23,12 @@ def test_trips_are_dealt_to_months_before_zone_names_widen_them(spark):
     assert p.rindex("BroadcastHashJoin") < p.index("Exchange hashpartitioning(month")  # the plan's last step comes first
 
 
+def test_fees_are_computed_after_transactions_are_placed_and_sorted_by_date(spark):
+    txs, blocks = (load(spark, data_dir("sf0.001"), name) for name in ("eth_transactions", "eth_blocks"))
+    p = plan(ledger_plans.transactions_with_blocks(txs, blocks))  # the last step comes first
+    assert p.index("AS fee") < p.index("Sort [block_date") < p.index("Exchange hashpartitioning(block_date")
+
+
 def test_top_k_uses_take_ordered(spark):
     for df in (taxi.top_tip_routes(spark, data_dir("sf0.001")), ledger.largest_blocks(spark, data_dir("sf0.001"))):
         assert "TakeOrderedAndProject" in plan(df)
