taxi_tip_report: sort trips by month before their route is added

Symptom: tasks that write a month hold more trips since trips move without their zone names, so each sorts more data.
Evidence: with 19 million trips the largest write task took 371 MB of memory, against 218 MB when wide rows were moved.
Fix: sort by month before the route is computed; the write then needs no sort of its own.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 351 -> 348 s, shuffle 1.87 -> 0.96 GB, spill 0.00 -> 0.00 GB, read 0.58 -> 0.58 GB, longest task 12 -> 16 s, peak JVM execution memory of a task 235 -> 470 MB; at 6 GB of input CPU 1124 -> 1078 s, shuffle 11.33 -> 5.74 GB, spill 0.00 -> 0.00 GB, read 3.50 -> 3.49 GB, longest task 16 -> 12 s, peak JVM execution memory of a task 638 -> 570 MB; with hot keys, at 1 GB of input CPU 364 -> 289 s, shuffle 1.85 -> 0.95 GB, spill 0.00 -> 0.00 GB, read 0.58 -> 0.58 GB, longest task 12 -> 11 s, peak JVM execution memory of a task 235 -> 436 MB.

@@ -90,10 +90,11 @@ def routed_by_month(trips: DataFrame, zones: DataFrame, pickup: str = YELLOW_PIC
     """Trips with zones, route and month, ready to be written by month.
 
     Few tasks hold each month, and adaptive execution splits a busy one.  Trips are dealt
-    out before the zone names widen them.
+    out before the zone names widen them, and sorted before their route does.
     """
-    dealt = trips.withColumn("month", F.month(F.col(pickup))).hint("rebalance", "month")
-    return with_route(with_zones(dealt, zones), pickup)
+    month = F.month(F.col(pickup))
+    dealt = trips.withColumn("month", month).hint("rebalance", "month")
+    return with_route(with_zones(dealt, zones).sortWithinPartitions(month), pickup)
 
 
 def route_month_tips(routed: DataFrame) -> DataFrame:

@@ -21,6 +21,7 @@ def test_trips_are_dealt_to_months_before_zone_names_widen_them(spark):
     p = plan(taxi_plans.routed_by_month(trips, zones))
     assert p.count("Exchange hashpartitioning(month") == 1
     assert p.rindex("BroadcastHashJoin") < p.index("Exchange hashpartitioning(month")  # the plan's last step comes first
+    assert p.index("AS route") < p.index("Sort [month(") < p.index("BroadcastHashJoin")
 
 
 def test_fees_are_computed_after_transactions_are_placed_and_sorted_by_date(spark):
